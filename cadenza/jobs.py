@@ -89,3 +89,65 @@ def catalog_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of gold tracks and artists."""
     cat = Catalog(spark, tables_dir)
     return gold.catalog_totals(cat.dim_tracks, cat.dim_artists)
+
+
+# --- quality and contracts ---------------------------------------------------------
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls per required column of silver tracks."""
+    from cadenza.plans import checks
+    return checks.null_counts(Catalog(spark, tables_dir))
+
+
+def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed track rows beyond the first per id."""
+    from cadenza.plans import checks
+    return checks.duplicate_count(Catalog(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quality record per silver table."""
+    from cadenza.plans import checks
+    return checks.quality_reports(Catalog(spark, tables_dir))
+
+
+def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact contract validation of each silver table."""
+    from cadenza.plans import checks
+    return checks.validate_contracts(Catalog(spark, tables_dir))
+
+
+def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract violation of the silver tables, one row per broken check."""
+    from cadenza.plans import checks
+    return checks.contract_violations(Catalog(spark, tables_dir))
+
+
+def test_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated non-null ids in silver and gold tables."""
+    from cadenza.plans import data_tests
+    return data_tests.test_unique(Catalog(spark, tables_dir))
+
+
+def test_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of required gold columns."""
+    from cadenza.plans import data_tests
+    return data_tests.test_not_null(Catalog(spark, tables_dir))
+
+
+def test_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-range counts of bounded gold columns."""
+    from cadenza.plans import data_tests
+    return data_tests.test_accepted_range(Catalog(spark, tables_dir))
+
+
+def test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All declared staging and gold data tests."""
+    from cadenza.plans import data_tests
+    return data_tests.test_suite(Catalog(spark, tables_dir))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between the silver and gold tables and their contracts."""
+    from cadenza.plans import checks
+    return checks.schema_drift(Catalog(spark, tables_dir))

@@ -151,3 +151,98 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences between the silver and gold tables and their contracts."""
     from cadenza.plans import checks
     return checks.schema_drift(Catalog(spark, tables_dir))
+
+
+# --- features, model and recommendations ------------------------------------------------
+
+def _feature_matrix(cat: Catalog) -> DataFrame:
+    from cadenza.operators import features
+    return features.feature_matrix(cat.fact_audio_features, cat.dim_tracks)
+
+
+def _content_vectors(cat: Catalog) -> DataFrame:
+    from cadenza.operators import features
+    return features.content_vectors(_feature_matrix(cat))
+
+
+def _fit(cat: Catalog):
+    from cadenza.plans import model
+    return model.fit(cat.spark, cat.fact_audio_features, cat.dim_tracks, cat.landed.taste_weights)
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 22-value feature vector per track."""
+    return _feature_matrix(Catalog(spark, tables_dir))
+
+
+def content_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scored content vectors."""
+    return _content_vectors(Catalog(spark, tables_dir))
+
+
+def user_item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min-max scaled affinity of every listener to every track."""
+    from cadenza.operators import collab
+    cat = Catalog(spark, tables_dir)
+    return collab.user_item_scores(collab.taste_vectors(cat.landed.taste_weights), _feature_matrix(cat))
+
+
+def collab_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank-k reconstruction of the listener-by-track matrix."""
+    from cadenza.operators import collab
+    cat = Catalog(spark, tables_dir)
+    fm = _feature_matrix(cat)
+    users, items, info = collab.collab_model(collab.taste_vectors(cat.landed.taste_weights), fm)
+    return collab.reconstruction(users, items, info["listeners"], info["tracks"])
+
+
+def prepare_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated and normalized recommendation requests."""
+    from cadenza.operators import recommend
+    return recommend.prepare_requests(Landed(spark, tables_dir).rec_requests)
+
+
+def seed_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean content vector of each request's known liked tracks."""
+    from cadenza.operators import features, recommend
+    cat = Catalog(spark, tables_dir)
+    prepared = recommend.prepare_requests(cat.landed.rec_requests)
+    return recommend.seed_centroids(prepared.where("accepted"), _content_vectors(cat), features.N_FEATURES)
+
+
+def content_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content-similarity pool per request."""
+    from cadenza.operators import features, recommend
+    cat = Catalog(spark, tables_dir)
+    vectors = _content_vectors(cat)
+    prepared = recommend.prepare_requests(cat.landed.rec_requests)
+    centroids = recommend.seed_centroids(prepared.where("accepted"), vectors, features.N_FEATURES)
+    return recommend.content_scores(prepared, centroids, vectors)
+
+
+def collab_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collaborative pool per request of a known listener."""
+    from cadenza.operators import recommend
+    cat = Catalog(spark, tables_dir)
+    m = _fit(cat)
+    prepared = recommend.prepare_requests(cat.landed.rec_requests)
+    return recommend.collab_scores(prepared, m.user_factors, m.item_factors)
+
+
+def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid recommendations for every accepted request."""
+    from cadenza.plans import serving
+    cat = Catalog(spark, tables_dir)
+    return serving.score_requests(_fit(cat), cat.landed.rec_requests).recommendations
+
+
+def all_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collaborative top ten for every model listener."""
+    from cadenza.plans import serving
+    return serving.all_listener_recommendations(_fit(Catalog(spark, tables_dir)))
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ten nearest tracks per track by content cosine."""
+    from cadenza.operators import recommend
+    return recommend.similar_tracks(_content_vectors(Catalog(spark, tables_dir)))

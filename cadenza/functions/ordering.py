@@ -32,3 +32,26 @@ def rank_score(col: Column) -> Column:
     """Scores are ranked after rounding to nine places, so that summation order
     (which differs between partitionings) cannot flip near-ties."""
     return F.round(col, RANK_DIGITS)
+
+
+def global_positions(df: DataFrame, order_col: str, name: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in ascending ``order_col`` order, computed
+    without funnelling all rows through one task.
+
+    Rows are range-partitioned on the ordering column and saved with a
+    checkpoint (so both passes below see the same partitioning), numbered
+    inside their range partition, and offset by the running total of the row
+    counts of all earlier partitions.  Only one count per partition passes
+    through the single ordered running sum.
+    """
+    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    tagged = (df.repartitionByRange(parts, F.col(order_col))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(F.col(order_col))
+    return (tagged.withColumn("_i", F.row_number().over(within)).join(offsets, "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_i")).cast("int"))
+            .drop("_part", "_i", "_offset"))

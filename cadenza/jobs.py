@@ -118,9 +118,13 @@ def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every contract violation of the silver tables, one row per broken check."""
+    """Every contract violation of the silver tables, one row per broken check,
+    written to the quarantine table and read back."""
     from cadenza.plans import checks
-    return checks.contract_violations(Catalog(spark, tables_dir))
+    from cadenza.session import join_path, warehouse_dir
+    out = join_path(warehouse_dir(spark), "quarantine")
+    checks.contract_violations(Catalog(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def test_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,3 +250,108 @@ def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ten nearest tracks per track by content cosine."""
     from cadenza.operators import recommend
     return recommend.similar_tracks(_content_vectors(Catalog(spark, tables_dir)))
+
+
+def _enriched(cat: Catalog, model=None):
+    from cadenza.operators import recommend
+    from cadenza.plans import serving
+    model = model or _fit(cat)
+    scored = serving.score_requests(model, cat.landed.rec_requests)
+    return recommend.enrich(scored.recommendations, scored.prepared, cat.dim_tracks), scored, model
+
+
+def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the gold tables, store the model, and describe the stored model."""
+    from cadenza.plans import model as model_plan
+    from cadenza.session import join_path, warehouse_dir
+    cat = Catalog(spark, tables_dir)
+    path = join_path(warehouse_dir(spark), "model")
+    model_plan.save(_fit(cat), path)
+    return model_plan.model_summary(model_plan.load(spark, path))
+
+
+def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve all requests from a stored model; write results and rejected requests."""
+    from cadenza.plans import model as model_plan
+    from cadenza.plans import serving
+    from cadenza.session import join_path, warehouse_dir
+    cat = Catalog(spark, tables_dir)
+    base = warehouse_dir(spark)
+    model_path = join_path(base, "model")
+    model_plan.save(_fit(cat), model_path)
+    enriched, scored, _ = _enriched(cat, model_plan.load(spark, model_path))
+    out = join_path(base, "recommendations")
+    enriched.write.mode("overwrite").parquet(out)
+    serving.rejected(scored.prepared).write.mode("overwrite").parquet(join_path(base, "rejected_requests"))
+    return spark.read.parquet(out)
+
+
+def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON document of enriched recommendations per request."""
+    from cadenza.operators import recommend
+    enriched, _, _ = _enriched(Catalog(spark, tables_dir))
+    return recommend.export_json(enriched)
+
+
+def recommendation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision at k, genre variety and vector coverage of a batch of recommendations."""
+    from cadenza.operators import recommend
+    cat = Catalog(spark, tables_dir)
+    enriched, scored, model = _enriched(cat)
+    return recommend.recommendation_metrics(enriched, scored.prepared, cat.landed.held_out_likes,
+                                            cat.dim_tracks, model.content_vectors)
+
+
+# --- reports and lookups ------------------------------------------------------------------
+
+DEFAULT_FRESHNESS_AT = "2026-09-01T00:00:00+00:00"
+
+
+def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of each scaled audio feature over the fact table."""
+    from cadenza.operators import reports
+    return reports.feature_histogram(Catalog(spark, tables_dir).fact_audio_features)
+
+
+def approx_feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of each scaled audio feature."""
+    from cadenza.operators import reports
+    return reports.approx_feature_quantiles(Catalog(spark, tables_dir).fact_audio_features)
+
+
+def approx_distinct_tracks_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct searched tracks per seed genre."""
+    from cadenza.operators import reports
+    return reports.approx_distinct_tracks_per_genre(Landed(spark, tables_dir).track_records)
+
+
+def data_freshness(spark: SparkSession, tables_dir: str, at: str = DEFAULT_FRESHNESS_AT) -> DataFrame:
+    """Latest landing time and age per data type."""
+    import datetime as dt
+
+    from cadenza.operators import reports
+    landed = Landed(spark, tables_dir)
+    sources = [(landed.track_records, "data_type"), (landed.artist_records, "data_type"),
+               (landed.feature_records, "audio_features"), (landed.provider_matches, "provider_lookup"),
+               (landed.provider_features, "provider_features"), (landed.listener_profiles, "user_profile")]
+    return reports.data_freshness(sources, dt.datetime.fromisoformat(at))
+
+
+def artist_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows of the followed artists."""
+    from cadenza.operators import reports
+    cat = Catalog(spark, tables_dir)
+    return reports.artist_detail(reports.followed_artist_ids(cat.landed.artist_records), cat.dim_artists)
+
+
+def artists_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followed artist ids that the gold artist table lacks."""
+    from cadenza.operators import reports
+    cat = Catalog(spark, tables_dir)
+    return reports.artists_not_found(reports.followed_artist_ids(cat.landed.artist_records), cat.dim_artists)
+
+
+def model_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners known to the collaborative model, sorted."""
+    from cadenza.operators import reports
+    return reports.model_users(Landed(spark, tables_dir).taste_weights)

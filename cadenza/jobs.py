@@ -355,3 +355,118 @@ def model_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listeners known to the collaborative model, sorted."""
     from cadenza.operators import reports
     return reports.model_users(Landed(spark, tables_dir).taste_weights)
+
+
+# --- ingest --------------------------------------------------------------------------------
+
+DEFAULT_RUN_TIME = "2026-09-01T00:00:00+00:00"
+
+
+def merge_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One artist row per ingest run from its listener lists."""
+    from cadenza.operators import ingest
+    return ingest.merge_artists(Landed(spark, tables_dir).artist_records)
+
+
+def seed_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search seed genres per ingest run."""
+    from cadenza.operators import ingest
+    return ingest.seed_genres(Landed(spark, tables_dir).artist_records)
+
+
+def expand_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tracks found by genre search per ingest run."""
+    from cadenza.operators import ingest
+    return ingest.expand_catalog(Landed(spark, tables_dir).track_records).select(*ingest.EXPAND_CATALOG_COLUMNS)
+
+
+def merge_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search hits and top tracks merged per ingest run."""
+    from cadenza.operators import ingest
+    return ingest.merge_tracks(Landed(spark, tables_dir).track_records)
+
+
+def new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed track and artist ids missing from the manifest."""
+    from cadenza.operators import ingest
+    landed = Landed(spark, tables_dir)
+    return ingest.new_ids(landed.track_records, landed.artist_records, landed.catalog_manifest)
+
+
+def update_manifest(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """The manifest grown by the new ids; the new ids are appended to the stored manifest."""
+    import datetime as dt
+
+    from cadenza.operators import ingest
+    from cadenza.plans.ingest import ManifestStore
+    from cadenza.session import ensure_checkpoint_dir, join_path, warehouse_dir
+    ensure_checkpoint_dir(spark)
+    at = dt.datetime.fromisoformat(run_time)
+    landed = Landed(spark, tables_dir)
+    store = ManifestStore(spark, join_path(warehouse_dir(spark), "manifest"))
+    store.initialize(landed.catalog_manifest)
+    before = store.read().checkpoint(eager=True)
+    fresh = ingest.new_ids(landed.track_records, landed.artist_records, before)
+    result = ingest.update_manifest(before, fresh, at).checkpoint(eager=True)
+    store.append(fresh, at)
+    return result
+
+
+def artist_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New artists per ingest run, payload held or to look up."""
+    from cadenza.operators import ingest
+    landed = Landed(spark, tables_dir)
+    return ingest.artist_worklist(landed.track_records, landed.artist_records, landed.catalog_manifest)
+
+
+def resolve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-provider features for every landed track id."""
+    from cadenza.operators import ingest
+    landed = Landed(spark, tables_dir)
+    from pyspark.sql import functions as F
+    requested = landed.track_records.where(ingest.non_empty_id()).select(F.col("id").alias("track_id"))
+    return ingest.resolve_features(requested, landed.provider_matches, landed.provider_features)
+
+
+def backfill_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve and land features for manifest tracks that have none."""
+    from pyspark.sql import functions as F
+
+    from cadenza.operators import ingest
+    from cadenza.session import ensure_checkpoint_dir, join_path, warehouse_dir
+    from cadenza.sources import bronze
+    ensure_checkpoint_dir(spark)
+    landed = Landed(spark, tables_dir)
+    missing = ingest.missing_feature_ids(landed.catalog_manifest, landed.feature_records)
+    resolved = ingest.resolve_features(missing, landed.provider_matches, landed.provider_features
+                                       ).checkpoint(eager=True)
+    batch = resolved.withColumn("batch_id", F.lit(-1).cast("bigint")).withColumn("fetched_at", F.current_timestamp())
+    written = bronze.write_bronze(batch, join_path(warehouse_dir(spark), "bronze", "backfill"), "audio_features")
+    spark.conf.set("cadenza.backfill.written", str(written))
+    return resolved
+
+
+def ingest_run(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Whole incremental ingest: land new records per run and grow the manifest."""
+    import datetime as dt
+
+    from cadenza.plans.ingest import run_ingest
+    from cadenza.session import ensure_checkpoint_dir, scratch_dir
+    ensure_checkpoint_dir(spark)
+    return run_ingest(spark, tables_dir, scratch_dir(spark, "ingest"), dt.datetime.fromisoformat(run_time))
+
+
+def write_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the personal top-track lists as bronze files and summarize what a reader finds."""
+    from pyspark.sql import functions as F
+
+    from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir
+    from cadenza.sources import bronze
+    from cadenza.sources.landed import TRACK_PAYLOAD
+    ensure_checkpoint_dir(spark)
+    root = join_path(scratch_dir(spark, "bronze"), "user_top_tracks")
+    tops = Landed(spark, tables_dir).track_records.where(F.col("data_type") == "user_top_tracks")
+    bronze.write_bronze(tops.select("data_type", "time_range", "batch_id", "fetched_at", *TRACK_PAYLOAD.fieldNames()),
+                        root, "data_type", "time_range")
+    back = bronze.read_bronze_files(spark, root, TRACK_PAYLOAD)
+    return bronze.landed_summary(back)

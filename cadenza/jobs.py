@@ -470,3 +470,23 @@ def write_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
                         root, "data_type", "time_range")
     back = bronze.read_bronze_files(spark, root, TRACK_PAYLOAD)
     return bronze.landed_summary(back)
+
+
+# --- layer jobs ----------------------------------------------------------------------------
+
+def silver_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze-to-silver job with quality and contract gates."""
+    from cadenza.plans.layers import run_silver
+    from cadenza.session import join_path, warehouse_dir
+    status, _ = run_silver(spark, tables_dir, join_path(warehouse_dir(spark), "silver"))
+    return status
+
+
+def gold_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver-to-gold job with quality gates, named tables and the declared tests."""
+    from cadenza.plans.layers import run_gold
+    from cadenza.session import join_path, warehouse_dir
+    cat = Catalog(spark, tables_dir)
+    status, _ = run_gold(spark, cat.silver_tracks, cat.silver_artists, cat.silver_audio_features,
+                         join_path(warehouse_dir(spark), "gold"))
+    return status

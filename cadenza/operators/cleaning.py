@@ -83,16 +83,14 @@ FROM (SELECT DISTINCT album.release_date AS raw FROM track_records WHERE album.r
 """
 
 
-def clean_tracks(track_records: DataFrame) -> DataFrame:
-    """Silver tracks: one row per track id, the earliest valid landed record.
+def valid_tracks(track_records: DataFrame) -> DataFrame:
+    return track_records.where(non_empty("id") & F.col("name").isNotNull())
 
-    Invalid records (null or empty id, null name) are dropped *before* picking
-    the first record, so a bad early record never hides a good later one.
-    """
-    valid = track_records.where(non_empty("id") & F.col("name").isNotNull())
-    first = first_per_key(valid, ["id"], [F.col(c) for c in ARRIVAL_ORDER])
+
+def project_tracks(rows: DataFrame, *keep: str) -> DataFrame:
+    """Silver track columns of landed track rows (plus any ``keep`` columns)."""
     primary = F.get(F.col("artists"), 0)
-    return first.select(
+    return rows.select(*keep,
         F.col("id").alias("track_id"),
         "name",
         F.col("popularity").try_cast("int").alias("popularity"),
@@ -106,6 +104,16 @@ def clean_tracks(track_records: DataFrame) -> DataFrame:
     )
 
 
+def clean_tracks(track_records: DataFrame) -> DataFrame:
+    """Silver tracks: one row per track id, the earliest valid landed record.
+
+    Invalid records (null or empty id, null name) are dropped *before* picking
+    the first record, so a bad early record never hides a good later one.
+    """
+    first = first_per_key(valid_tracks(track_records), ["id"], [F.col(c) for c in ARRIVAL_ORDER])
+    return project_tracks(first)
+
+
 CLEAN_TRACKS_SQL = f"""
 SELECT id AS track_id, name, try_cast(popularity AS INTEGER) AS popularity, duration_ms, explicit,
        nullif(artists[1].id, '') AS primary_artist_id, artists[1].name AS primary_artist_name,
@@ -118,12 +126,14 @@ FROM (
 """
 
 
-def clean_artists(artist_records: DataFrame) -> DataFrame:
-    """Silver artists: earliest valid record per id, tags joined, genre category added."""
-    valid = artist_records.where(non_empty("id") & F.col("name").isNotNull())
-    first = first_per_key(valid, ["id"], [F.col(c) for c in ARRIVAL_ORDER])
+def valid_artists(artist_records: DataFrame) -> DataFrame:
+    return artist_records.where(non_empty("id") & F.col("name").isNotNull())
+
+
+def project_artists(rows: DataFrame, *keep: str) -> DataFrame:
+    """Silver artist columns of landed artist rows (plus any ``keep`` columns)."""
     tags = F.coalesce(F.col("genres"), F.array().cast("array<string>"))
-    return first.select(
+    return rows.select(*keep,
         F.col("id").alias("artist_id"),
         "name",
         F.col("popularity").try_cast("int").alias("popularity"),
@@ -133,6 +143,12 @@ def clean_artists(artist_records: DataFrame) -> DataFrame:
     )
 
 
+def clean_artists(artist_records: DataFrame) -> DataFrame:
+    """Silver artists: earliest valid record per id, tags joined, genre category added."""
+    first = first_per_key(valid_artists(artist_records), ["id"], [F.col(c) for c in ARRIVAL_ORDER])
+    return project_artists(first)
+
+
 CLEAN_ARTISTS_SQL = f"""
 SELECT id AS artist_id, name, try_cast(popularity AS INTEGER) AS popularity,
        followers.total AS followers,
@@ -159,9 +175,8 @@ def _first_valid_features(feature_records: DataFrame) -> DataFrame:
     return first_per_key(_valid_features(feature_records), ["id"], [F.col(c) for c in ARRIVAL_ORDER])
 
 
-def clean_audio_features(feature_records: DataFrame) -> DataFrame:
-    """Silver audio features: earliest complete record per track, scaled to [0, 1]."""
-    first = _first_valid_features(feature_records)
+def project_features(rows: DataFrame, *keep: str) -> DataFrame:
+    """Scaled and clipped silver feature columns of valid feature rows."""
     out = {"track_id": F.col("id")}
     for c in SILVER_FEATURE_COLUMNS[1:]:
         if c in FEATURE_RANGES:
@@ -171,7 +186,16 @@ def clean_audio_features(feature_records: DataFrame) -> DataFrame:
             out[c] = clip_unit(F.col(c))
         else:
             out[c] = F.col(c)
-    return first.select([v.alias(k) for k, v in out.items()])
+    return rows.select(*keep, *[v.alias(k) for k, v in out.items()])
+
+
+def valid_features(feature_records: DataFrame) -> DataFrame:
+    return _valid_features(feature_records)
+
+
+def clean_audio_features(feature_records: DataFrame) -> DataFrame:
+    """Silver audio features: earliest complete record per track, scaled to [0, 1]."""
+    return project_features(_first_valid_features(feature_records))
 
 
 def _scale_sql(c: str) -> str:

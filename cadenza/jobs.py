@@ -490,3 +490,9 @@ def gold_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     status, _ = run_gold(spark, cat.silver_tracks, cat.silver_artists, cat.silver_audio_features,
                          join_path(warehouse_dir(spark), "gold"))
     return status
+
+
+def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ten nearest tracks per track (hashing), with exact cosines."""
+    from cadenza.operators import similarity
+    return similarity.approx_similar_tracks(_content_vectors(Catalog(spark, tables_dir)))

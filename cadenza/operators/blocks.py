@@ -25,8 +25,16 @@ RIGHT_BLOCK = "_rb"
 DEFAULT_BLOCK_ROWS = 4096
 
 
-def block_count(rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    return max(1, math.ceil(rows / block_rows))
+# Smallest block worth a task of its own: below this, splitting only adds overhead.
+MIN_BLOCK_ROWS = 256
+
+
+def block_count(rows: int, block_rows: int = DEFAULT_BLOCK_ROWS, parallelism: int = 1) -> int:
+    """Blocks for ``rows`` rows: at most ``block_rows`` per block, and up to
+    ``parallelism`` blocks while each still holds ``MIN_BLOCK_ROWS`` rows."""
+    by_size = math.ceil(rows / block_rows)
+    by_tasks = min(parallelism, math.ceil(rows / MIN_BLOCK_ROWS))
+    return max(1, by_size, by_tasks)
 
 
 def _hash_block(key: str, blocks: int):
@@ -61,6 +69,31 @@ def unit_rows(m: np.ndarray) -> np.ndarray:
     return out
 
 
+def top_candidates_rows(scores: np.ndarray, ks: np.ndarray, slack: float = 2e-9):
+    """Row and column indices of a superset of each row's top ``ks[row]`` entries.
+
+    Vectorized over the block: one partial sort per row gives each row's
+    k-th largest score, and everything within ``slack`` of it is kept (see
+    :func:`top_candidates`).  Rows with ``k <= 0`` keep nothing.
+    """
+    n_rows, n_cols = scores.shape
+    if n_rows == 0 or n_cols == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    ks = np.minimum(np.asarray(ks, dtype=np.int64), n_cols)
+    kmax = int(ks.max(initial=0))
+    if kmax <= 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    finite = np.where(np.isfinite(scores), scores, -np.inf)
+    if kmax < n_cols:
+        part = -np.partition(-finite, kmax - 1, axis=1)[:, :kmax]
+        part = -np.sort(-part, axis=1)
+    else:
+        part = -np.sort(-finite, axis=1)
+    kth = part[np.arange(n_rows), np.maximum(ks, 1) - 1]
+    keep = (finite >= (kth - slack)[:, None]) & (ks > 0)[:, None] & np.isfinite(finite)
+    return np.nonzero(keep)
+
+
 def top_candidates(scores: np.ndarray, k: int, slack: float = 2e-9) -> np.ndarray:
     """Indices of a superset of the top ``k`` entries of a 1-D score array.
 

@@ -172,6 +172,9 @@ FROM ({DIM_TRACKS_SQL}) GROUP BY primary_genre
 """
 
 
+GENRE_COUNTS_TOP5_SQL = f"SELECT * FROM ({GENRE_COUNTS_SQL}) WHERE rank <= 5"
+
+
 def catalog_totals(dim_tracks_df: DataFrame, dim_artists_df: DataFrame) -> DataFrame:
     """Row counts of the two dimensions."""
     return (dim_tracks_df.agg(F.count(F.lit(1)).alias("total")).select(F.lit("tracks").alias("entity"), "total")

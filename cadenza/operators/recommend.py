@@ -9,13 +9,19 @@ each block's best candidates to the final per-request ranking.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.ordering import rank_score
-from cadenza.operators.blocks import block_count, block_pairs, matrix, top_candidates, unit_rows
+from cadenza.operators.blocks import block_count, block_pairs, matrix, top_candidates_rows, unit_rows
+
+def _parallelism(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
 
 DEFAULT_N = 10
 MAX_N = 100
@@ -57,22 +63,13 @@ def seed_centroids(accepted: DataFrame, vectors: DataFrame, dim: int) -> DataFra
 
 
 def _content_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({"request_id": pd.Series([], dtype=np.int64), "track_id": pd.Series([], dtype=object),
-                          "cosine": pd.Series([], dtype=np.float64)})
     if len(lpdf) == 0 or len(rpdf) == 0:
-        return empty
+        return pd.DataFrame({"request_id": pd.Series([], dtype=np.int64), "track_id": pd.Series([], dtype=object),
+                             "cosine": pd.Series([], dtype=np.float64)})
     sims = unit_rows(matrix(lpdf["centroid"])) @ unit_rows(matrix(rpdf["vector"])).T
-    ids = rpdf["track_id"].to_numpy()
-    out_r, out_t, out_s = [], [], []
-    for i, (rid, k) in enumerate(zip(lpdf["request_id"].to_numpy(), lpdf["k"].to_numpy())):
-        idx = top_candidates(sims[i], int(k))
-        out_r.append(np.full(idx.shape[0], rid, dtype=np.int64))
-        out_t.append(ids[idx])
-        out_s.append(sims[i, idx])
-    if not out_r:
-        return empty
-    return pd.DataFrame({"request_id": np.concatenate(out_r), "track_id": np.concatenate(out_t),
-                         "cosine": np.concatenate(out_s)})
+    rows, cols = top_candidates_rows(sims, lpdf["k"].to_numpy())
+    return pd.DataFrame({"request_id": lpdf["request_id"].to_numpy()[rows],
+                         "track_id": rpdf["track_id"].to_numpy()[cols], "cosine": sims[rows, cols]})
 
 
 def content_scores(prepared: DataFrame, centroids: DataFrame, vectors: DataFrame,
@@ -88,7 +85,8 @@ def content_scores(prepared: DataFrame, centroids: DataFrame, vectors: DataFrame
                                     F.lit(tracks_count)).cast("int")))
     requests_count = requests_count if requests_count is not None else req.count()
     cands = block_pairs(req.select("request_id", "centroid", "k"), vectors.select("track_id", "vector"),
-                        "request_id", "track_id", block_count(requests_count), block_count(tracks_count),
+                        "request_id", "track_id", block_count(requests_count),
+                        block_count(tracks_count, parallelism=_parallelism(vectors)),
                         _content_fn, "request_id long, track_id string, cosine double")
     w = Window.partitionBy("request_id").orderBy(rank_score(F.col("cosine")).desc(), F.col("track_id"))
     ranked = (cands.join(req.select("request_id", "k", "liked_ids"), "request_id")
@@ -108,26 +106,17 @@ def _approx_range_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _collab_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({"user_id": pd.Series([], dtype=object), "track_id": pd.Series([], dtype=object),
-                          "cf": pd.Series([], dtype=np.float64)})
     if len(lpdf) == 0 or len(rpdf) == 0:
-        return empty
+        return pd.DataFrame({"user_id": pd.Series([], dtype=object), "track_id": pd.Series([], dtype=object),
+                             "cf": pd.Series([], dtype=np.float64)})
     approx = matrix(lpdf["factors"]) @ matrix(rpdf["factors"]).T
     lo = lpdf["lo"].to_numpy(dtype=np.float64)[:, None]
     hi = lpdf["hi"].to_numpy(dtype=np.float64)[:, None]
     spread = hi - lo
     cf = np.where(spread > 0, (approx - lo) / np.where(spread > 0, spread, 1.0), 0.0)
-    ids = rpdf["track_id"].to_numpy()
-    out_u, out_t, out_s = [], [], []
-    for i, (uid, k) in enumerate(zip(lpdf["user_id"].to_numpy(), lpdf["k"].to_numpy())):
-        idx = top_candidates(cf[i], int(k))
-        out_u.append(np.full(idx.shape[0], uid, dtype=object))
-        out_t.append(ids[idx])
-        out_s.append(cf[i, idx])
-    if not out_u:
-        return empty
-    return pd.DataFrame({"user_id": np.concatenate(out_u), "track_id": np.concatenate(out_t),
-                         "cf": np.concatenate(out_s)})
+    rows, cols = top_candidates_rows(cf, lpdf["k"].to_numpy())
+    return pd.DataFrame({"user_id": lpdf["user_id"].to_numpy()[rows], "track_id": rpdf["track_id"].to_numpy()[cols],
+                         "cf": cf[rows, cols]})
 
 
 def top_collab(wanted: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
@@ -141,7 +130,7 @@ def top_collab(wanted: DataFrame, user_factors: DataFrame, item_factors: DataFra
     tracks_count = tracks_count if tracks_count is not None else item_factors.count()
     users = wanted.join(user_factors, "user_id", "inner")
     users_count = users.count()
-    ub, tb = block_count(users_count), block_count(tracks_count)
+    ub, tb = block_count(users_count), block_count(tracks_count, parallelism=_parallelism(item_factors))
     ranges = (block_pairs(users.select("user_id", "factors"), item_factors, "user_id", "track_id", ub, tb,
                           _approx_range_fn, "user_id string, lo double, hi double")
               .groupBy("user_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
@@ -241,34 +230,22 @@ def recommendation_metrics(enriched: DataFrame, prepared: DataFrame, held_out: D
 
 def _similar_fn_factory(k: int):
     def fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"track_id": pd.Series([], dtype=object), "neighbor_id": pd.Series([], dtype=object),
-                              "similarity": pd.Series([], dtype=np.float64)})
         if len(lpdf) == 0 or len(rpdf) == 0:
-            return empty
+            return pd.DataFrame({"track_id": pd.Series([], dtype=object), "neighbor_id": pd.Series([], dtype=object),
+                                 "similarity": pd.Series([], dtype=np.float64)})
         sims = unit_rows(matrix(lpdf["vector"])) @ unit_rows(matrix(rpdf["neighbor_vector"])).T
         qids = lpdf["track_id"].to_numpy()
         nids = rpdf["neighbor_id"].to_numpy()
-        same = qids[:, None] == nids[None, :]
-        sims = np.where(same, -np.inf, sims)
-        out_q, out_n, out_s = [], [], []
-        for i in range(sims.shape[0]):
-            row = sims[i]
-            idx = top_candidates(row, k)
-            idx = idx[np.isfinite(row[idx])]
-            out_q.append(np.full(idx.shape[0], qids[i], dtype=object))
-            out_n.append(nids[idx])
-            out_s.append(row[idx])
-        if not out_q:
-            return empty
-        return pd.DataFrame({"track_id": np.concatenate(out_q), "neighbor_id": np.concatenate(out_n),
-                             "similarity": np.concatenate(out_s)})
+        sims = np.where(qids[:, None] == nids[None, :], -np.inf, sims)
+        rows, cols = top_candidates_rows(sims, np.full(len(qids), k))
+        return pd.DataFrame({"track_id": qids[rows], "neighbor_id": nids[cols], "similarity": sims[rows, cols]})
     return fn
 
 
 def similar_tracks(vectors: DataFrame, k: int = 10, tracks_count: int | None = None) -> DataFrame:
     """Exact top-``k`` other tracks per track by cosine of content vectors."""
     n = tracks_count if tracks_count is not None else vectors.count()
-    b = block_count(n)
+    b = block_count(n, parallelism=math.isqrt(_parallelism(vectors)) + 1)
     v = vectors.select("track_id", "vector")
     # The candidate side is a renamed projection, so the self-pairing is unambiguous.
     other = vectors.select(F.col("track_id").alias("neighbor_id"), F.col("vector").alias("neighbor_vector"))

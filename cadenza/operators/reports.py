@@ -142,5 +142,14 @@ def _reference_sql():
 
 
 FEATURE_HISTOGRAM_SQL, ARTIST_DETAIL_SQL = _reference_sql()
+
+
+def _not_found_sql():
+    from cadenza.operators.gold import DIM_ARTISTS_SQL
+    return ("SELECT DISTINCT id AS artist_id FROM artist_records WHERE data_type = 'followed_artists' "
+            f"AND id IS NOT NULL AND id <> '' AND id NOT IN (SELECT artist_id FROM ({DIM_ARTISTS_SQL}))")
+
+
+ARTISTS_NOT_FOUND_SQL = _not_found_sql()
 # Freshness at the default report time used by the named query.
 DATA_FRESHNESS_SQL = DATA_FRESHNESS_SQL_TEMPLATE.format(at="2026-09-01 00:00:00+00")

@@ -70,7 +70,7 @@ def test_four_signal_cases(spark):
     vectors = features.standardize(fm, stats)
     tastes = collab.taste_vectors(weights)
     users, items, _ = collab.collab_model(tastes, fm)
-    meta = spark.createDataFrame([], "trained_at timestamp")
+    meta = spark.createDataFrame([(len(tracks),)], "tracks bigint")
     m = model_plan.Model(stats, vectors, users, items, meta)
     requests = spark.createDataFrame(
         [(1, "u1", None, 5, None), (2, "nobody", tracks[0], 5, None), (3, "u2", tracks[0], 5, 0.5),

@@ -34,24 +34,32 @@ def rank_score(col: Column) -> Column:
     return F.round(col, RANK_DIGITS)
 
 
-def global_positions(df: DataFrame, order_col: str, name: str = "position",
-                     partitions: int | None = None) -> DataFrame:
-    """1-based position of each row in ascending ``order_col`` order, computed
-    without funnelling all rows through one task.
-
-    Rows are range-partitioned on the ordering column and saved with a
-    checkpoint (so both passes below see the same partitioning), numbered
-    inside their range partition, and offset by the running total of the row
-    counts of all earlier partitions.  Only one count per partition passes
-    through the single ordered running sum.
+def ordered_offsets(counts: DataFrame, order_col: str, count_col: str, name: str = "offset",
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the sum of ``count_col`` over all rows ordered before each row.
+
+    A running sum in global order without funnelling the rows through one
+    task: rows are range-partitioned on ``order_col`` and checkpointed (so both
+    passes see the same partitioning), each range partition gets the total of
+    all earlier partitions -- one number per partition goes through the only
+    single ordered sum -- and rows add the running sum within their partition.
     """
-    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    tagged = (df.repartitionByRange(parts, F.col(order_col))
+    parts = partitions or counts.sparkSession.sparkContext.defaultParallelism
+    tagged = (counts.repartitionByRange(parts, F.col(order_col))
               .withColumn("_part", F.spark_partition_id()).checkpoint())
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(F.col(order_col))
-    return (tagged.withColumn("_i", F.row_number().over(within)).join(offsets, "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_i")).cast("int"))
-            .drop("_part", "_i", "_offset"))
+    totals = tagged.groupBy("_part").agg(F.sum(count_col).alias("_pn"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_offsets = totals.select("_part", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_poff"))
+    within = Window.partitionBy("_part").orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn("_woff", F.coalesce(F.sum(count_col).over(within), F.lit(0)))
+            .join(part_offsets, "_part")
+            .withColumn(name, (F.col("_poff") + F.col("_woff")).cast("bigint"))
+            .drop("_part", "_poff", "_woff"))
+
+
+def global_positions(df: DataFrame, order_col: str, name: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in ascending ``order_col`` order (values unique)."""
+    ones = df.withColumn("_one", F.lit(1))
+    return (ordered_offsets(ones, order_col, "_one", "_offset", partitions)
+            .withColumn(name, (F.col("_offset") + 1).cast("int")).drop("_one", "_offset"))

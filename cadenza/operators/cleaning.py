@@ -10,7 +10,8 @@ from cadenza.functions.dates import parse_release_date as parse_date_expr
 from cadenza.functions.dates import release_date_sql
 from cadenza.functions.genres import tag_category, tag_category_sql, tags_category, tags_category_sql
 from cadenza.functions.numeric import FEATURE_RANGES, UNIT_FEATURES, clip_unit, nan_to_null, outside, scale_range
-from cadenza.functions.ordering import first_per_key
+from cadenza.functions.ordering import first_per_key, ordered_offsets
+from cadenza.session import ensure_checkpoint_dir
 from cadenza.sources.landed import ARRIVAL_ORDER, PAYLOAD_COLUMNS
 
 FEATURE_DOUBLES = ["danceability", "energy", "loudness", "speechiness", "acousticness",
@@ -47,16 +48,14 @@ def read_bronze(track_records: DataFrame) -> DataFrame:
 
     ``arrival`` is the 1-based position among kept rows in ``(file_path, pos)``
     order.  It is computed without a global sort of all rows: rows are numbered
-    inside their file (one landed array, a bounded size), and each file gets the
-    running total of the kept rows of all earlier files.  Only the small table of
-    per-file counts goes through the single ordered running sum.
+    inside their file (one landed array, a bounded size), and each file is
+    offset by the kept rows of all earlier files, a running sum over one row
+    per file (see :func:`ordered_offsets`).
     """
+    ensure_checkpoint_dir(track_records.sparkSession)
     kept = drop_null_elements(track_records, PAYLOAD_COLUMNS["track_records"]).select("file_path", "pos", "id")
     per_file = kept.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
-        "file_path",
-        F.coalesce(F.sum("_n").over(Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
+    offsets = ordered_offsets(per_file, "file_path", "_n", "_offset").select("file_path", "_offset")
     within = Window.partitionBy("file_path").orderBy("pos")
     return (kept.withColumn("_i", F.row_number().over(within))
             .join(offsets, "file_path")

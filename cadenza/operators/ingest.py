@@ -145,7 +145,7 @@ def update_manifest(manifest: DataFrame, new: DataFrame, run_time) -> DataFrame:
                 .join(fresh.groupBy("data_type").agg(F.count(F.lit(1)).alias("_new")), "data_type", "full")
                 .select("data_type", F.when(F.col("_new") > 0, t).otherwise(F.col("_stored_last"))
                         .alias("last_updated")))
-    return rows.join(F.broadcast(per_type), "data_type").select("data_type", "id", "added_at", "last_updated")
+    return rows.join(per_type, "data_type").select("data_type", "id", "added_at", "last_updated")
 
 
 def _chosen_track_artists(track_records: DataFrame, chosen: DataFrame) -> DataFrame:

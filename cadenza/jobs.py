@@ -496,3 +496,26 @@ def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten nearest tracks per track (hashing), with exact cosines."""
     from cadenza.operators import similarity
     return similarity.approx_similar_tracks(_content_vectors(Catalog(spark, tables_dir)))
+
+
+def _liked_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return Landed(spark, tables_dir).held_out_likes.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+
+
+def track_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Details with nested audio features for every track listeners later liked."""
+    from cadenza.operators import reports
+    cat = Catalog(spark, tables_dir)
+    return reports.track_detail(_liked_ids(spark, tables_dir), cat.dim_tracks, cat.fact_audio_features)
+
+
+def tracks_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Liked track ids that the gold track table lacks."""
+    from cadenza.operators import reports
+    return reports.tracks_not_found(_liked_ids(spark, tables_dir), Catalog(spark, tables_dir).dim_tracks)
+
+
+def track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track id of the gold track dimension."""
+    return Catalog(spark, tables_dir).dim_tracks.select("track_id")

@@ -153,3 +153,21 @@ def _not_found_sql():
 ARTISTS_NOT_FOUND_SQL = _not_found_sql()
 # Freshness at the default report time used by the named query.
 DATA_FRESHNESS_SQL = DATA_FRESHNESS_SQL_TEMPLATE.format(at="2026-09-01 00:00:00+00")
+
+
+TRACK_KEY_COLUMNS = ["track_id", "primary_artist_id", "album_id"]
+
+
+def track_detail(ids: DataFrame, dim_tracks: DataFrame, fact: DataFrame) -> DataFrame:
+    """Track rows for the requested ids with a nested ``audio_features`` struct.
+
+    The struct omits the key columns and is null when the track has no features.
+    """
+    feats = [c for c in fact.columns if c not in TRACK_KEY_COLUMNS]
+    f = fact.select("track_id", F.struct(*feats).alias("audio_features"), F.lit(True).alias("_has"))
+    rows = dim_tracks.join(ids, "track_id", "left_semi").join(f, "track_id", "left")
+    return rows.select(*dim_tracks.columns, F.when(F.col("_has"), F.col("audio_features")).alias("audio_features"))
+
+
+def tracks_not_found(ids: DataFrame, dim_tracks: DataFrame) -> DataFrame:
+    return ids.join(dim_tracks.select("track_id"), "track_id", "left_anti")

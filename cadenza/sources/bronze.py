@@ -97,3 +97,33 @@ WRITE_BRONZE_SQL = """
 SELECT data_type, time_range AS partition, CAST(fetched_at AS DATE) AS day, count(*) AS records
 FROM track_records WHERE data_type = 'user_top_tracks' GROUP BY ALL
 """
+
+
+# Response envelopes of the ingest client: where the records sit in each response.
+ENVELOPES = {
+    "top_items": "items",
+    "followed_artists": "artists.items",
+    "search": "tracks.items",
+    "artist_lookup": "artists",
+    "provider_lookup": "content",
+}
+
+
+def unwrap_responses(responses: DataFrame, envelope: str, element_schema: T.StructType,
+                     body_col: str = "body") -> DataFrame:
+    """Pull the records out of raw JSON response bodies, one row per record.
+
+    ``envelope`` names where the array sits (for example ``tracks.items``).
+    Null entries are dropped; ``pos`` is the record's position in its array.
+    """
+    path = ENVELOPES.get(envelope, envelope)
+    schema: T.DataType = T.ArrayType(element_schema)
+    for part in reversed(path.split(".")):
+        schema = T.StructType([T.StructField(part, schema)])
+    parsed = responses.withColumn("_body", F.from_json(F.col(body_col), schema))
+    items = F.col("_body")
+    for part in path.split("."):
+        items = items.getField(part)
+    return (parsed.select(*[c for c in responses.columns if c != body_col],
+                          F.posexplode_outer(items).alias("pos", "_r"))
+            .where(F.col("_r").isNotNull()).select("*", "_r.*").drop("_r"))

@@ -83,3 +83,35 @@ def test_bronze_round_trip_and_retry(spark, tmp_path):
         ("user_top_tracks", "medium_term", "2026-03-01", 1), ("user_top_tracks", "short_term", "2026-03-01", 2)]
     assert bronze.write_bronze(df.limit(0), str(tmp_path / "empty"), "user_top_tracks", "time_range") == 0
     assert not (tmp_path / "empty").exists()
+
+
+def test_unwrap_envelopes(spark):
+    # made-up response bodies for the test
+    bodies = spark.createDataFrame(
+        [("f1", '{"tracks": {"items": [{"id": "t1", "name": "A"}, null, {"id": "t2"}]}}'),
+         ("f2", '{"tracks": {"items": []}}'), ("f3", "not json")],
+        "file string, body string")
+    got = bronze.unwrap_responses(bodies, "search", TRACK_PAYLOAD)
+    assert sorted((r["file"], r["pos"], r["id"]) for r in got.collect()) == [("f1", 0, "t1"), ("f1", 2, "t2")]
+    follows = spark.createDataFrame([("g", '{"artists": {"items": [{"id": "a1"}]}}')], "file string, body string")
+    schema = T.StructType([T.StructField("id", T.StringType())])
+    assert [r["id"] for r in bronze.unwrap_responses(follows, "followed_artists", schema).collect()] == ["a1"]
+
+
+def test_optional_table(spark, tmp_path):
+    from cadenza.sources.tables import read_table, write_table
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    assert read_table(spark, str(tmp_path / "missing"), schema, optional=True).count() == 0
+    with pytest.raises(Exception):
+        read_table(spark, str(tmp_path / "missing"), schema)
+    write_table(spark.range(3).withColumnRenamed("id", "x"), str(tmp_path / "t"))
+    assert read_table(spark, str(tmp_path / "t"), schema).count() == 3
+
+
+def test_arrival_ignores_partitioning(spark, sf001):
+    from cadenza.operators.cleaning import read_bronze
+    from cadenza.sources.landed import Landed
+    tr = Landed(spark, sf001).track_records
+    a = sorted(tuple(r) for r in read_bronze(tr).collect())
+    b = sorted(tuple(r) for r in read_bronze(tr.repartition(7, "id")).collect())
+    assert a == b and [r[2] for r in sorted(a, key=lambda r: (r[0].encode(), r[1]))] == list(range(1, len(a) + 1))

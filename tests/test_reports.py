@@ -95,3 +95,16 @@ def test_metrics_shape(spark, sf001):
     assert len(rows) == 1
     r = rows[0]
     assert 0 <= r["precision_at_k"] <= 1 and 0 < r["vector_coverage"] <= 1 and r["requests"] > 0
+
+
+def test_track_detail_nests_features(spark, sf001):
+    from cadenza.operators import reports as rep
+    rows = jobs.track_detail(spark, sf001).collect()
+    assert rows
+    with_features = [r for r in rows if r["audio_features"] is not None]
+    assert with_features
+    assert "track_id" not in with_features[0]["audio_features"].asDict()
+    assert set(rep.TRACK_KEY_COLUMNS).isdisjoint(with_features[0]["audio_features"].asDict())
+    found = {r["track_id"] for r in rows}
+    missing = {r["track_id"] for r in jobs.tracks_not_found(spark, sf001).collect()}
+    assert found.isdisjoint(missing)

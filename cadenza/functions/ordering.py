@@ -34,32 +34,36 @@ def rank_score(col: Column) -> Column:
     return F.round(col, RANK_DIGITS)
 
 
-def ordered_offsets(counts: DataFrame, order_col: str, count_col: str, name: str = "offset",
+def ordered_offsets(counts: DataFrame, order_cols: str | Sequence[str], count_col: str, name: str = "offset",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = the sum of ``count_col`` over all rows ordered before each row.
 
     A running sum in global order without funnelling the rows through one
-    task: rows are range-partitioned on ``order_col`` and checkpointed (so both
-    passes see the same partitioning), each range partition gets the total of
-    all earlier partitions -- one number per partition goes through the only
-    single ordered sum -- and rows add the running sum within their partition.
+    task: rows are range-partitioned on the ordering columns and checkpointed
+    (so both passes see the same partitioning), each range partition gets the
+    total of all earlier partitions -- one number per partition goes through
+    the only single ordered sum -- and rows add the running sum within their
+    partition.  A run of rows sharing a leading ordering value (one large file,
+    say) is split across range partitions by the later columns.
     """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     parts = partitions or counts.sparkSession.sparkContext.defaultParallelism
-    tagged = (counts.repartitionByRange(parts, F.col(order_col))
+    tagged = (counts.repartitionByRange(parts, *[F.col(c) for c in cols])
               .withColumn("_part", F.spark_partition_id()).checkpoint())
     totals = tagged.groupBy("_part").agg(F.sum(count_col).alias("_pn"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     part_offsets = totals.select("_part", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_poff"))
-    within = Window.partitionBy("_part").orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, -1)
+    within = (Window.partitionBy("_part").orderBy(*[F.col(c) for c in cols])
+              .rowsBetween(Window.unboundedPreceding, -1))
     return (tagged.withColumn("_woff", F.coalesce(F.sum(count_col).over(within), F.lit(0)))
             .join(part_offsets, "_part")
             .withColumn(name, (F.col("_poff") + F.col("_woff")).cast("bigint"))
             .drop("_part", "_poff", "_woff"))
 
 
-def global_positions(df: DataFrame, order_col: str, name: str = "position",
+def global_positions(df: DataFrame, order_cols: str | Sequence[str], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
-    """1-based position of each row in ascending ``order_col`` order (values unique)."""
+    """1-based position of each row in ascending order of ``order_cols`` (a unique ordering)."""
     ones = df.withColumn("_one", F.lit(1))
-    return (ordered_offsets(ones, order_col, "_one", "_offset", partitions)
+    return (ordered_offsets(ones, order_cols, "_one", "_offset", partitions)
             .withColumn(name, (F.col("_offset") + 1).cast("int")).drop("_one", "_offset"))

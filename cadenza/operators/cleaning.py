@@ -3,14 +3,14 @@ earliest record per id, parse dates, scale and clip audio features."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import parse_release_date as parse_date_expr
 from cadenza.functions.dates import release_date_sql
 from cadenza.functions.genres import tag_category, tag_category_sql, tags_category, tags_category_sql
 from cadenza.functions.numeric import FEATURE_RANGES, UNIT_FEATURES, clip_unit, nan_to_null, outside, scale_range
-from cadenza.functions.ordering import first_per_key, ordered_offsets
+from cadenza.functions.ordering import first_per_key, global_positions
 from cadenza.session import ensure_checkpoint_dir
 from cadenza.sources.landed import ARRIVAL_ORDER, PAYLOAD_COLUMNS
 
@@ -47,19 +47,14 @@ def read_bronze(track_records: DataFrame) -> DataFrame:
     """Landed track records in arrival order, null elements dropped.
 
     ``arrival`` is the 1-based position among kept rows in ``(file_path, pos)``
-    order.  It is computed without a global sort of all rows: rows are numbered
-    inside their file (one landed array, a bounded size), and each file is
-    offset by the kept rows of all earlier files, a running sum over one row
-    per file (see :func:`ordered_offsets`).
+    order, computed as a range-partitioned running count (see
+    :func:`ordered_offsets`): no task sorts more than its range of rows, even
+    when one file holds a large share of them.
     """
     ensure_checkpoint_dir(track_records.sparkSession)
     kept = drop_null_elements(track_records, PAYLOAD_COLUMNS["track_records"]).select("file_path", "pos", "id")
-    per_file = kept.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = ordered_offsets(per_file, "file_path", "_n", "_offset").select("file_path", "_offset")
-    within = Window.partitionBy("file_path").orderBy("pos")
-    return (kept.withColumn("_i", F.row_number().over(within))
-            .join(offsets, "file_path")
-            .select("file_path", "pos", (F.col("_offset") + F.col("_i")).cast("bigint").alias("arrival"), "id"))
+    numbered = global_positions(kept, list(ARRIVAL_ORDER), "arrival")
+    return numbered.select("file_path", "pos", F.col("arrival").cast("bigint"), "id")
 
 
 READ_BRONZE_SQL = """

@@ -4,7 +4,6 @@ the silver tables of one catalog (plus the gold tables for drift)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cadenza import contracts
 from cadenza.operators import quality
@@ -141,5 +140,3 @@ def stored_schema_drift(cat: Catalog, stored: dict[str, DataFrame]) -> DataFrame
     registry = {c.name: c for c in contracts.REGISTRY.values()}
     return quality.schema_differences(cat.spark, {n: (df.schema, registry[n]) for n, df in stored.items()})
 
-
-__all__ = ["F"]

@@ -111,3 +111,40 @@ def test_stored_model_scores_the_same(spark, sf001, tmp_path):
 def test_top_candidates_keeps_ties():
     scores = np.array([0.5, 0.9, 0.9, 0.9, 0.1])
     assert set(top_candidates(scores, 2)) == {1, 2, 3}
+
+
+def _long(spark, a):
+    rows = [(f"u{i}", f"t{j:03d}", float(a[i, j])) for i in range(a.shape[0]) for j in range(a.shape[1])
+            if a[i, j] != 0]
+    return spark.createDataFrame(rows, "user_id string, track_id string, score double")
+
+
+def _rebuild(users, items, shape):
+    u = {r["user_id"]: r["factors"] for r in users.collect()}
+    v = {r["track_id"]: r["factors"] for r in items.collect()}
+    out = np.zeros(shape)
+    for i in range(shape[0]):
+        for j in range(shape[1]):
+            if f"u{i}" in u and f"t{j:03d}" in v:
+                out[i, j] = np.dot(u[f"u{i}"], v[f"t{j:03d}"])
+    return out
+
+
+def test_long_table_svd_exact_for_low_rank(spark):
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=(15, 4)) @ rng.normal(size=(4, 40))
+    a[rng.uniform(size=a.shape) < 0.05] = 0.0  # sparse entries are absent rows
+    users, items, sigma = collab.truncated_svd(_long(spark, a), k=3, oversample=12, power_iterations=2)
+    u, s, vt = np.linalg.svd(a, full_matrices=False)
+    assert np.allclose(sigma, s[:3], rtol=1e-6)
+    assert np.abs(_rebuild(users, items, a.shape) - (u[:, :3] * s[:3]) @ vt[:3]).max() < 1e-6
+
+
+def test_long_table_svd_near_optimal_for_full_rank(spark):
+    rng = np.random.default_rng(5)
+    a = rng.uniform(size=(20, 30))
+    users, items, _ = collab.truncated_svd(_long(spark, a), k=2, oversample=6, power_iterations=4)
+    u, s, vt = np.linalg.svd(a, full_matrices=False)
+    best = np.linalg.norm(a - (u[:, :2] * s[:2]) @ vt[:2])
+    got = np.linalg.norm(a - _rebuild(users, items, a.shape))
+    assert got <= best * 1.01

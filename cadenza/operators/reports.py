@@ -135,13 +135,13 @@ FROM l WHERE data_type IS NOT NULL GROUP BY data_type
 """
 
 
-def _reference_sql():
+def _duckdb_sql():
     from cadenza.operators.gold import DIM_ARTISTS_SQL, FACT_AUDIO_FEATURES_SQL
     hist = FEATURE_HISTOGRAM_SQL_TEMPLATE.format(cols=", ".join(HISTOGRAM_FEATURES), fact=FACT_AUDIO_FEATURES_SQL)
     return hist, ARTIST_DETAIL_SQL_TEMPLATE.format(dim=DIM_ARTISTS_SQL)
 
 
-FEATURE_HISTOGRAM_SQL, ARTIST_DETAIL_SQL = _reference_sql()
+FEATURE_HISTOGRAM_SQL, ARTIST_DETAIL_SQL = _duckdb_sql()
 
 
 def _not_found_sql():

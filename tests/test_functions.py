@@ -47,6 +47,7 @@ def test_scaling_keeps_nulls(spark):
 
 
 def test_json_array_files(spark, tmp_path):
+    # made-up landed files for the test, including a corrupt one and a non-array one
     folder = tmp_path / "tracks" / "2026-03-01"
     folder.mkdir(parents=True)
     good = [{"id": "t1", "name": "Track One", "popularity": 70}, None, {"id": "t2", "name": "Two"}]

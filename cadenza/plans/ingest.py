@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import ingest
-from cadenza.session import join_path
+from cadenza.session import join_path, path_exists
 from cadenza.sources import bronze
 from cadenza.sources.landed import Landed
 
@@ -24,11 +24,7 @@ class ManifestStore:
         self.path = path
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(1).count()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.path)
 
     def initialize(self, manifest: DataFrame) -> None:
         if not self.exists():

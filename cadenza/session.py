@@ -95,3 +95,10 @@ def is_local_path(path: str) -> bool:
 
 def local_exists(path: str) -> bool:
     return is_local_path(path) and os.path.exists(path.replace("file://", ""))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))

@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from cadenza.session import path_exists
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                optional: bool = False) -> DataFrame:
     """Scan a Parquet table.  A missing optional table is an empty typed frame;
     a missing required table raises."""
+    if optional and schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        df = reader.parquet(path)
-        df.schema  # resolves the file listing
-        return df
-    except AnalysisException:
-        if optional and schema is not None:
-            return spark.createDataFrame([], schema)
-        raise
+    return reader.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, table_name: str | None = None) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.session import join_path
+from cadenza.session import join_path, path_exists
 
 EPOCH = "epoch"
 
@@ -29,11 +29,9 @@ def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
 def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Everything the epoch sink holds (optionally only epochs before ``before``)."""
     full = f"{schema}, {EPOCH} long"
-    try:
-        df = spark.read.schema(full).parquet(path)
-        df.limit(1).count()
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(path)
     return df.where(F.col(EPOCH) < before) if before is not None else df
 
 

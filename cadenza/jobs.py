@@ -3,11 +3,21 @@ the landed tables as ``<name>.parquet``, and returns a DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cadenza.operators import cleaning, gold
+from cadenza.operators import cleaning, collab, features, gold, ingest, reports, similarity
+from cadenza.operators import recommend as rec
+from cadenza.plans import checks, data_tests, serving
+from cadenza.plans import model as model_plan
 from cadenza.plans.catalog import Catalog
-from cadenza.sources.landed import Landed
+from cadenza.plans.ingest import ManifestStore, run_ingest
+from cadenza.plans.layers import run_gold, run_silver
+from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir, warehouse_dir
+from cadenza.sources import bronze
+from cadenza.sources.landed import Landed, TRACK_PAYLOAD
 
 
 # --- bronze and silver -------------------------------------------------------
@@ -95,33 +105,27 @@ def catalog_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per required column of silver tracks."""
-    from cadenza.plans import checks
     return checks.null_counts(Catalog(spark, tables_dir))
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed track rows beyond the first per id."""
-    from cadenza.plans import checks
     return checks.duplicate_count(Catalog(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One quality record per silver table."""
-    from cadenza.plans import checks
     return checks.quality_reports(Catalog(spark, tables_dir))
 
 
 def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact contract validation of each silver table."""
-    from cadenza.plans import checks
     return checks.validate_contracts(Catalog(spark, tables_dir))
 
 
 def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contract violation of the silver tables, one row per broken check,
     written to the quarantine table and read back."""
-    from cadenza.plans import checks
-    from cadenza.session import join_path, warehouse_dir
     out = join_path(warehouse_dir(spark), "quarantine")
     checks.contract_violations(Catalog(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -129,49 +133,41 @@ def contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def test_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated non-null ids in silver and gold tables."""
-    from cadenza.plans import data_tests
     return data_tests.test_unique(Catalog(spark, tables_dir))
 
 
 def test_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of required gold columns."""
-    from cadenza.plans import data_tests
     return data_tests.test_not_null(Catalog(spark, tables_dir))
 
 
 def test_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-range counts of bounded gold columns."""
-    from cadenza.plans import data_tests
     return data_tests.test_accepted_range(Catalog(spark, tables_dir))
 
 
 def test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared staging and gold data tests."""
-    from cadenza.plans import data_tests
     return data_tests.test_suite(Catalog(spark, tables_dir))
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences between the silver and gold tables and their contracts."""
-    from cadenza.plans import checks
     return checks.schema_drift(Catalog(spark, tables_dir))
 
 
 # --- features, model and recommendations ------------------------------------------------
 
 def _feature_matrix(cat: Catalog) -> DataFrame:
-    from cadenza.operators import features
     return features.feature_matrix(cat.fact_audio_features, cat.dim_tracks)
 
 
 def _content_vectors(cat: Catalog) -> DataFrame:
-    from cadenza.operators import features
     return features.content_vectors(_feature_matrix(cat))
 
 
 def _fit(cat: Catalog):
-    from cadenza.plans import model
-    return model.fit(cat.spark, cat.fact_audio_features, cat.dim_tracks, cat.landed.taste_weights)
+    return model_plan.fit(cat.spark, cat.fact_audio_features, cat.dim_tracks, cat.landed.taste_weights)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,14 +182,12 @@ def content_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Min-max scaled affinity of every listener to every track."""
-    from cadenza.operators import collab
     cat = Catalog(spark, tables_dir)
     return collab.user_item_scores(collab.taste_vectors(cat.landed.taste_weights), _feature_matrix(cat))
 
 
 def collab_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-k reconstruction of the listener-by-track matrix."""
-    from cadenza.operators import collab
     cat = Catalog(spark, tables_dir)
     fm = _feature_matrix(cat)
     users, items, info = collab.collab_model(collab.taste_vectors(cat.landed.taste_weights), fm)
@@ -202,68 +196,57 @@ def collab_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated and normalized recommendation requests."""
-    from cadenza.operators import recommend
-    return recommend.prepare_requests(Landed(spark, tables_dir).rec_requests)
+    return rec.prepare_requests(Landed(spark, tables_dir).rec_requests)
 
 
 def seed_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean content vector of each request's known liked tracks."""
-    from cadenza.operators import features, recommend
     cat = Catalog(spark, tables_dir)
-    prepared = recommend.prepare_requests(cat.landed.rec_requests)
-    return recommend.seed_centroids(prepared.where("accepted"), _content_vectors(cat), features.N_FEATURES)
+    prepared = rec.prepare_requests(cat.landed.rec_requests)
+    return rec.seed_centroids(prepared.where("accepted"), _content_vectors(cat), features.N_FEATURES)
 
 
 def content_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content-similarity pool per request."""
-    from cadenza.operators import features, recommend
     cat = Catalog(spark, tables_dir)
     vectors = _content_vectors(cat)
-    prepared = recommend.prepare_requests(cat.landed.rec_requests)
-    centroids = recommend.seed_centroids(prepared.where("accepted"), vectors, features.N_FEATURES)
-    return recommend.content_scores(prepared, centroids, vectors)
+    prepared = rec.prepare_requests(cat.landed.rec_requests)
+    centroids = rec.seed_centroids(prepared.where("accepted"), vectors, features.N_FEATURES)
+    return rec.content_scores(prepared, centroids, vectors)
 
 
 def collab_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collaborative pool per request of a known listener."""
-    from cadenza.operators import recommend
     cat = Catalog(spark, tables_dir)
     m = _fit(cat)
-    prepared = recommend.prepare_requests(cat.landed.rec_requests)
-    return recommend.collab_scores(prepared, m.user_factors, m.item_factors)
+    prepared = rec.prepare_requests(cat.landed.rec_requests)
+    return rec.collab_scores(prepared, m.user_factors, m.item_factors)
 
 
 def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hybrid recommendations for every accepted request."""
-    from cadenza.plans import serving
     cat = Catalog(spark, tables_dir)
     return serving.score_requests(_fit(cat), cat.landed.rec_requests).recommendations
 
 
 def all_user_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collaborative top ten for every model listener."""
-    from cadenza.plans import serving
     return serving.all_listener_recommendations(_fit(Catalog(spark, tables_dir)))
 
 
 def similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ten nearest tracks per track by content cosine."""
-    from cadenza.operators import recommend
-    return recommend.similar_tracks(_content_vectors(Catalog(spark, tables_dir)))
+    return rec.similar_tracks(_content_vectors(Catalog(spark, tables_dir)))
 
 
 def _enriched(cat: Catalog, model=None):
-    from cadenza.operators import recommend
-    from cadenza.plans import serving
     model = model or _fit(cat)
     scored = serving.score_requests(model, cat.landed.rec_requests)
-    return recommend.enrich(scored.recommendations, scored.prepared, cat.dim_tracks), scored, model
+    return rec.enrich(scored.recommendations, scored.prepared, cat.dim_tracks), scored, model
 
 
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the gold tables, store the model, and describe the stored model."""
-    from cadenza.plans import model as model_plan
-    from cadenza.session import join_path, warehouse_dir
     cat = Catalog(spark, tables_dir)
     path = join_path(warehouse_dir(spark), "model")
     model_plan.save(_fit(cat), path)
@@ -272,9 +255,6 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve all requests from a stored model; write results and rejected requests."""
-    from cadenza.plans import model as model_plan
-    from cadenza.plans import serving
-    from cadenza.session import join_path, warehouse_dir
     cat = Catalog(spark, tables_dir)
     base = warehouse_dir(spark)
     model_path = join_path(base, "model")
@@ -288,17 +268,15 @@ def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON document of enriched recommendations per request."""
-    from cadenza.operators import recommend
     enriched, _, _ = _enriched(Catalog(spark, tables_dir))
-    return recommend.export_json(enriched)
+    return rec.export_json(enriched)
 
 
 def recommendation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision at k, genre variety and vector coverage of a batch of recommendations."""
-    from cadenza.operators import recommend
     cat = Catalog(spark, tables_dir)
     enriched, scored, model = _enriched(cat)
-    return recommend.recommendation_metrics(enriched, scored.prepared, cat.landed.held_out_likes,
+    return rec.recommendation_metrics(enriched, scored.prepared, cat.landed.held_out_likes,
                                             cat.dim_tracks, model.content_vectors)
 
 
@@ -309,27 +287,22 @@ DEFAULT_FRESHNESS_AT = "2026-09-01T00:00:00+00:00"
 
 def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-bin histogram of each scaled audio feature over the fact table."""
-    from cadenza.operators import reports
     return reports.feature_histogram(Catalog(spark, tables_dir).fact_audio_features)
 
 
 def approx_feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of each scaled audio feature."""
-    from cadenza.operators import reports
     return reports.approx_feature_quantiles(Catalog(spark, tables_dir).fact_audio_features)
 
 
 def approx_distinct_tracks_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct searched tracks per seed genre."""
-    from cadenza.operators import reports
     return reports.approx_distinct_tracks_per_genre(Landed(spark, tables_dir).track_records)
 
 
 def data_freshness(spark: SparkSession, tables_dir: str, at: str = DEFAULT_FRESHNESS_AT) -> DataFrame:
     """Latest landing time and age per data type."""
-    import datetime as dt
 
-    from cadenza.operators import reports
     landed = Landed(spark, tables_dir)
     sources = [(landed.track_records, "data_type"), (landed.artist_records, "data_type"),
                (landed.feature_records, "audio_features"), (landed.provider_matches, "provider_lookup"),
@@ -339,21 +312,18 @@ def data_freshness(spark: SparkSession, tables_dir: str, at: str = DEFAULT_FRESH
 
 def artist_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows of the followed artists."""
-    from cadenza.operators import reports
     cat = Catalog(spark, tables_dir)
     return reports.artist_detail(reports.followed_artist_ids(cat.landed.artist_records), cat.dim_artists)
 
 
 def artists_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Followed artist ids that the gold artist table lacks."""
-    from cadenza.operators import reports
     cat = Catalog(spark, tables_dir)
     return reports.artists_not_found(reports.followed_artist_ids(cat.landed.artist_records), cat.dim_artists)
 
 
 def model_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listeners known to the collaborative model, sorted."""
-    from cadenza.operators import reports
     return reports.model_users(Landed(spark, tables_dir).taste_weights)
 
 
@@ -364,42 +334,33 @@ DEFAULT_RUN_TIME = "2026-09-01T00:00:00+00:00"
 
 def merge_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One artist row per ingest run from its listener lists."""
-    from cadenza.operators import ingest
     return ingest.merge_artists(Landed(spark, tables_dir).artist_records)
 
 
 def seed_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search seed genres per ingest run."""
-    from cadenza.operators import ingest
     return ingest.seed_genres(Landed(spark, tables_dir).artist_records)
 
 
 def expand_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tracks found by genre search per ingest run."""
-    from cadenza.operators import ingest
     return ingest.expand_catalog(Landed(spark, tables_dir).track_records).select(*ingest.EXPAND_CATALOG_COLUMNS)
 
 
 def merge_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search hits and top tracks merged per ingest run."""
-    from cadenza.operators import ingest
     return ingest.merge_tracks(Landed(spark, tables_dir).track_records)
 
 
 def new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed track and artist ids missing from the manifest."""
-    from cadenza.operators import ingest
     landed = Landed(spark, tables_dir)
     return ingest.new_ids(landed.track_records, landed.artist_records, landed.catalog_manifest)
 
 
 def update_manifest(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """The manifest grown by the new ids; the new ids are appended to the stored manifest."""
-    import datetime as dt
 
-    from cadenza.operators import ingest
-    from cadenza.plans.ingest import ManifestStore
-    from cadenza.session import ensure_checkpoint_dir, join_path, warehouse_dir
     ensure_checkpoint_dir(spark)
     at = dt.datetime.fromisoformat(run_time)
     landed = Landed(spark, tables_dir)
@@ -414,27 +375,20 @@ def update_manifest(spark: SparkSession, tables_dir: str, run_time: str = DEFAUL
 
 def artist_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New artists per ingest run, payload held or to look up."""
-    from cadenza.operators import ingest
     landed = Landed(spark, tables_dir)
     return ingest.artist_worklist(landed.track_records, landed.artist_records, landed.catalog_manifest)
 
 
 def resolve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-provider features for every landed track id."""
-    from cadenza.operators import ingest
     landed = Landed(spark, tables_dir)
-    from pyspark.sql import functions as F
     requested = landed.track_records.where(ingest.non_empty_id()).select(F.col("id").alias("track_id"))
     return ingest.resolve_features(requested, landed.provider_matches, landed.provider_features)
 
 
 def backfill_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve and land features for manifest tracks that have none."""
-    from pyspark.sql import functions as F
 
-    from cadenza.operators import ingest
-    from cadenza.session import ensure_checkpoint_dir, join_path, warehouse_dir
-    from cadenza.sources import bronze
     ensure_checkpoint_dir(spark)
     landed = Landed(spark, tables_dir)
     missing = ingest.missing_feature_ids(landed.catalog_manifest, landed.feature_records)
@@ -448,21 +402,14 @@ def backfill_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_run(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Whole incremental ingest: land new records per run and grow the manifest."""
-    import datetime as dt
 
-    from cadenza.plans.ingest import run_ingest
-    from cadenza.session import ensure_checkpoint_dir, scratch_dir
     ensure_checkpoint_dir(spark)
     return run_ingest(spark, tables_dir, scratch_dir(spark, "ingest"), dt.datetime.fromisoformat(run_time))
 
 
 def write_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the personal top-track lists as bronze files and summarize what a reader finds."""
-    from pyspark.sql import functions as F
 
-    from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir
-    from cadenza.sources import bronze
-    from cadenza.sources.landed import TRACK_PAYLOAD
     ensure_checkpoint_dir(spark)
     root = join_path(scratch_dir(spark, "bronze"), "user_top_tracks")
     tops = Landed(spark, tables_dir).track_records.where(F.col("data_type") == "user_top_tracks")
@@ -476,16 +423,12 @@ def write_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze-to-silver job with quality and contract gates."""
-    from cadenza.plans.layers import run_silver
-    from cadenza.session import join_path, warehouse_dir
     status, _ = run_silver(spark, tables_dir, join_path(warehouse_dir(spark), "silver"))
     return status
 
 
 def gold_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver-to-gold job with quality gates, named tables and the declared tests."""
-    from cadenza.plans.layers import run_gold
-    from cadenza.session import join_path, warehouse_dir
     cat = Catalog(spark, tables_dir)
     status, _ = run_gold(spark, cat.silver_tracks, cat.silver_artists, cat.silver_audio_features,
                          join_path(warehouse_dir(spark), "gold"))
@@ -494,25 +437,21 @@ def gold_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten nearest tracks per track (hashing), with exact cosines."""
-    from cadenza.operators import similarity
     return similarity.approx_similar_tracks(_content_vectors(Catalog(spark, tables_dir)))
 
 
 def _liked_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     return Landed(spark, tables_dir).held_out_likes.select("track_id").where(F.col("track_id").isNotNull()).distinct()
 
 
 def track_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Details with nested audio features for every track listeners later liked."""
-    from cadenza.operators import reports
     cat = Catalog(spark, tables_dir)
     return reports.track_detail(_liked_ids(spark, tables_dir), cat.dim_tracks, cat.fact_audio_features)
 
 
 def tracks_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liked track ids that the gold track table lacks."""
-    from cadenza.operators import reports
     return reports.tracks_not_found(_liked_ids(spark, tables_dir), Catalog(spark, tables_dir).dim_tracks)
 
 

@@ -349,7 +349,7 @@ def expand_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search hits and top tracks merged per ingest run."""
-    return ingest.merge_tracks(Landed(spark, tables_dir).track_records)
+    return ingest.merge_tracks(Landed(spark, tables_dir).track_records).select(*ingest.MERGE_TRACKS_COLUMNS)
 
 
 def new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

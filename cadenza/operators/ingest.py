@@ -90,12 +90,13 @@ def expand_catalog(track_records: DataFrame, tracks_per_genre: int = TRACKS_PER_
     the last payload (greatest file and position) wins."""
     hits = track_records.where((F.col("data_type") == "search_results") & non_empty_id()
                                & (F.col("list_rank") < tracks_per_genre))
-    last = F.max(F.struct("file_path", "pos", "name", "popularity", "seed_genre")).alias("last")
+    last = F.max(F.struct("file_path", "pos", "name", "popularity", "seed_genre", "artists")).alias("last")
     return (hits.groupBy("batch_id", F.col("id").alias("track_id"))
             .agg(last, F.count(F.lit(1)).alias("hits"))
             .select("batch_id", "track_id", F.col("last.name").alias("name"),
                     F.col("last.popularity").alias("popularity"), F.col("last.seed_genre").alias("seed_genre"),
-                    "hits", F.col("last.file_path").alias("file_path"), F.col("last.pos").alias("pos")))
+                    "hits", F.col("last.file_path").alias("file_path"), F.col("last.pos").alias("pos"),
+                    F.col("last.artists").alias("artists")))
 
 
 EXPAND_CATALOG_COLUMNS = ["batch_id", "track_id", "name", "popularity", "seed_genre", "hits"]
@@ -109,16 +110,21 @@ def merge_tracks(track_records: DataFrame, expanded: DataFrame | None = None) ->
     """
     expanded = expanded if expanded is not None else expand_catalog(track_records)
     search = expanded.select("batch_id", "track_id", F.lit("search").alias("source"), "file_path", "pos", "name",
-                             F.lit(0).alias("_p"), F.lit(0).alias("_t"))
+                             "artists", F.lit(0).alias("_p"), F.lit(0).alias("_t"))
     tr = F.col("time_range")
     top = (track_records.where((F.col("data_type") == "user_top_tracks") & non_empty_id())
            .select("batch_id", F.col("id").alias("track_id"),
                    F.concat(F.lit("top_"), F.coalesce(tr, F.lit("unknown"))).alias("source"),
-                   "file_path", "pos", "name", F.lit(1).alias("_p"),
+                   "file_path", "pos", "name", "artists", F.lit(1).alias("_p"),
                    F.when(tr == "short_term", 0).when(tr == "medium_term", 1).otherwise(2).alias("_t")))
     both = search.unionByName(top)
     first = first_per_key(both, ["batch_id", "track_id"], ["_p", "_t", "pos", "file_path"])
-    return first.select("batch_id", "track_id", "source", "file_path", "pos", "name")
+    # The chosen row's credited artists travel along, so later steps need not
+    # join back to the landed records.
+    return first.select("batch_id", "track_id", "source", "file_path", "pos", "name", "artists")
+
+
+MERGE_TRACKS_COLUMNS = ["batch_id", "track_id", "source", "file_path", "pos", "name"]
 
 
 def landed_ids(track_records: DataFrame, artist_records: DataFrame) -> DataFrame:
@@ -148,13 +154,11 @@ def update_manifest(manifest: DataFrame, new: DataFrame, run_time) -> DataFrame:
     return rows.join(per_type, "data_type").select("data_type", "id", "added_at", "last_updated")
 
 
-def _chosen_track_artists(track_records: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Credited artist ids of the chosen landed row of each (run, track)."""
-    rows = track_records.select("file_path", "pos", "artists")
-    return (chosen.join(rows, ["file_path", "pos"])
-            .select("batch_id", F.explode(F.coalesce("artists", F.array().cast(
-                "array<struct<id:string,name:string>>"))).alias("a"))
-            .select("batch_id", F.col("a.id").alias("artist_id")))
+def _credited_artists(chosen: DataFrame) -> DataFrame:
+    """``(batch_id, artist_id)`` for every credited artist of the chosen rows."""
+    return (chosen.select("batch_id", F.explode(F.coalesce(
+        "artists", F.array().cast("array<struct<id:string,name:string>>"))).alias("a"))
+        .select("batch_id", F.col("a.id").alias("artist_id")))
 
 
 def artist_worklist(track_records: DataFrame, artist_records: DataFrame, manifest: DataFrame,
@@ -166,7 +170,7 @@ def artist_worklist(track_records: DataFrame, artist_records: DataFrame, manifes
     known_tracks = manifest.where(F.col("data_type") == "tracks").select(F.col("id").alias("track_id"))
     new_tracks = merged_tracks.join(known_tracks, "track_id", "left_anti")
     runs = new_tracks.select("batch_id").distinct()
-    credited = _chosen_track_artists(track_records, new_tracks.select("batch_id", "file_path", "pos"))
+    credited = _credited_artists(new_tracks)
     listener = merged_artists.join(runs, "batch_id", "left_semi").select("batch_id", "artist_id")
     known_artists = manifest.where(F.col("data_type") == "artists").select(F.col("id").alias("artist_id"))
     candidates = (credited.unionByName(listener).where(non_empty_id("artist_id")).distinct()
@@ -231,12 +235,13 @@ def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: D
     merged = merge_tracks(track_records).join(order, "batch_id")
     known_tracks = manifest.where(F.col("data_type") == "tracks").select(F.col("id").alias("track_id"))
     first_run = (merged.join(known_tracks, "track_id", "left_anti")
-                 .groupBy("track_id").agg(F.min(F.struct("stamp", "batch_id", "file_path", "pos")).alias("r")))
+                 .groupBy("track_id").agg(F.min(F.struct("stamp", "batch_id", "file_path", "pos", "artists"))
+                                          .alias("r")))
     tracks = first_run.select("track_id", F.col("r.batch_id").alias("batch_id"),
                               F.col("r.stamp").alias("stamp"), F.col("r.file_path").alias("file_path"),
-                              F.col("r.pos").alias("pos"))
+                              F.col("r.pos").alias("pos"), F.col("r.artists").alias("artists"))
     runs = tracks.select("batch_id", "stamp").distinct()
-    credited = _chosen_track_artists(track_records, tracks.select("batch_id", "file_path", "pos"))
+    credited = _credited_artists(tracks)
     listener = merge_artists(artist_records).join(runs.select("batch_id"), "batch_id", "left_semi")
     known_artists = manifest.where(F.col("data_type") == "artists").select(F.col("id").alias("artist_id"))
     candidates = (credited.unionByName(listener.select("batch_id", "artist_id"))

@@ -46,7 +46,7 @@ def land_run_outputs(landed: Landed, plan: dict[str, DataFrame], bronze_root: st
     """Write the records a plan lands, per run, under the bronze root."""
     tr = landed.track_records
     counts = {}
-    chosen_tracks = plan["tracks"].select("file_path", "pos", "batch_id")
+    chosen_tracks = plan["tracks"].select("file_path", "pos", "batch_id")  # rows to land, by position
     track_rows = tr.drop("batch_id").join(chosen_tracks, ["file_path", "pos"])
     counts["tracks"] = bronze.write_bronze(track_rows, join_path(bronze_root, "catalog"), "tracks")
     counts["audio_features"] = bronze.write_bronze(

@@ -221,7 +221,8 @@ def run_order(track_records: DataFrame, artist_records: DataFrame) -> DataFrame:
 
 
 def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: DataFrame,
-                provider_matches: DataFrame, provider_features: DataFrame) -> dict[str, DataFrame]:
+                provider_matches: DataFrame, provider_features: DataFrame,
+                materialize=None) -> dict[str, DataFrame]:
     """What a sequence of ingest runs lands, computed without a loop over runs.
 
     Runs are ordered by (earliest landing stamp, batch_id).  A run's new tracks
@@ -230,27 +231,32 @@ def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: D
     nothing else.  An artist is landed by the first run with new tracks whose
     worklist names it (unless the manifest holds it).  Features are resolved
     for each landed track.  Each step is a ``min`` over runs per id.
+
+    ``materialize`` (for example ``lambda df: df.checkpoint()``) is applied to
+    the intermediate tables that several later steps read, so a job that
+    writes every part computes each of them once.
     """
+    keep = materialize or (lambda df: df)
     order = run_order(track_records, artist_records)
     merged = merge_tracks(track_records).join(order, "batch_id")
     known_tracks = manifest.where(F.col("data_type") == "tracks").select(F.col("id").alias("track_id"))
     first_run = (merged.join(known_tracks, "track_id", "left_anti")
                  .groupBy("track_id").agg(F.min(F.struct("stamp", "batch_id", "file_path", "pos", "artists"))
                                           .alias("r")))
-    tracks = first_run.select("track_id", F.col("r.batch_id").alias("batch_id"),
-                              F.col("r.stamp").alias("stamp"), F.col("r.file_path").alias("file_path"),
-                              F.col("r.pos").alias("pos"), F.col("r.artists").alias("artists"))
+    tracks = keep(first_run.select("track_id", F.col("r.batch_id").alias("batch_id"),
+                                   F.col("r.stamp").alias("stamp"), F.col("r.file_path").alias("file_path"),
+                                   F.col("r.pos").alias("pos"), F.col("r.artists").alias("artists")))
     runs = tracks.select("batch_id", "stamp").distinct()
     credited = _credited_artists(tracks)
-    listener = merge_artists(artist_records).join(runs.select("batch_id"), "batch_id", "left_semi")
+    listener = keep(merge_artists(artist_records).join(runs.select("batch_id"), "batch_id", "left_semi"))
     known_artists = manifest.where(F.col("data_type") == "artists").select(F.col("id").alias("artist_id"))
     candidates = (credited.unionByName(listener.select("batch_id", "artist_id"))
                   .where(non_empty_id("artist_id")).distinct()
                   .join(known_artists, "artist_id", "left_anti").join(runs, "batch_id"))
-    artists = (candidates.groupBy("artist_id").agg(F.min(F.struct("stamp", "batch_id")).alias("r"))
-               .select("artist_id", F.col("r.batch_id").alias("batch_id")))
-    features = resolve_features(tracks.select("track_id"), provider_matches, provider_features).join(
-        tracks.select("track_id", "batch_id"), "track_id")
+    artists = keep(candidates.groupBy("artist_id").agg(F.min(F.struct("stamp", "batch_id")).alias("r"))
+                   .select("artist_id", F.col("r.batch_id").alias("batch_id")))
+    features = keep(resolve_features(tracks.select("track_id"), provider_matches, provider_features).join(
+        tracks.select("track_id", "batch_id"), "track_id"))
     landed = (tracks.select(F.lit("tracks").alias("data_type"), F.col("track_id").alias("id"), "batch_id")
               .unionByName(features.select(F.lit("audio_features").alias("data_type"),
                                            F.col("track_id").alias("id"), "batch_id"))

@@ -42,29 +42,36 @@ class ManifestStore:
         rows.write.mode("append").parquet(self.path)
 
 
-def land_run_outputs(landed: Landed, plan: dict[str, DataFrame], bronze_root: str) -> dict[str, int]:
-    """Write the records a plan lands, per run, under the bronze root."""
+def land_run_outputs(landed: Landed, plan: dict[str, DataFrame], bronze_root: str) -> int:
+    """Write everything one ingest pass lands, as one bronze write.
+
+    New tracks (their chosen landed rows), resolved features and new artists
+    go under their run; listener profiles and personal lists are landed for
+    every run.  All record types are written together (JSON omits the fields
+    a type does not have), so the whole landing is a single job and a single
+    commit, and a retried pass overwrites the folders of its runs.
+    """
     tr = landed.track_records
-    counts = {}
-    chosen_tracks = plan["tracks"].select("file_path", "pos", "batch_id")  # rows to land, by position
-    track_rows = tr.drop("batch_id").join(chosen_tracks, ["file_path", "pos"])
-    counts["tracks"] = bronze.write_bronze(track_rows, join_path(bronze_root, "catalog"), "tracks")
-    counts["audio_features"] = bronze.write_bronze(
-        plan["features"].withColumn("fetched_at", F.current_timestamp()),
-        join_path(bronze_root, "catalog"), "audio_features")
-    artist_rows = plan["artists"].join(plan["listener"], ["batch_id", "artist_id"], "left")
-    counts["artists"] = bronze.write_bronze(artist_rows.withColumn("fetched_at", F.current_timestamp()),
-                                            join_path(bronze_root, "catalog"), "artists")
-    # Listener profiles and personal lists are landed for every run.
-    personal = tr.where(F.col("data_type") == "user_top_tracks")
-    bronze.write_bronze(personal, join_path(bronze_root, "personal"), "data_type", "time_range")
+    now = F.current_timestamp()
+    tracks = (tr.drop("batch_id", "data_type", "time_range")
+              .join(plan["tracks"].select("file_path", "pos", "batch_id"), ["file_path", "pos"])
+              .withColumn("data_type", F.lit("tracks")).withColumn("time_range", F.lit(None).cast("string")))
+    features = (plan["features"].withColumnRenamed("track_id", "id").withColumn("fetched_at", now)
+                .withColumn("data_type", F.lit("audio_features")).withColumn("time_range", F.lit(None).cast("string")))
+    artists = (plan["artists"].join(plan["listener"], ["batch_id", "artist_id"], "left")
+               .select(F.col("artist_id").alias("id"), "batch_id", "name", "popularity",
+                       F.struct(F.col("followers").alias("total")).alias("followers"), "genres")
+               .withColumn("fetched_at", now).withColumn("data_type", F.lit("artists"))
+               .withColumn("time_range", F.lit(None).cast("string")))
+    personal_tracks = tr.where(F.col("data_type") == "user_top_tracks")
     ar = landed.artist_records
-    bronze.write_bronze(ar.where(F.col("data_type") == "user_top_artists"), join_path(bronze_root, "personal"),
-                        "data_type", "time_range")
-    bronze.write_bronze(ar.where(F.col("data_type") == "followed_artists"), join_path(bronze_root, "personal"),
-                        "data_type")
-    bronze.write_bronze(landed.listener_profiles, join_path(bronze_root, "personal"), "user_profile")
-    return counts
+    personal_artists = ar.where(F.col("data_type").isin("user_top_artists", "followed_artists"))
+    profiles = (landed.listener_profiles.withColumn("data_type", F.lit("user_profile"))
+                .withColumn("time_range", F.lit(None).cast("string")))
+    everything = tracks
+    for part in (features, artists, personal_tracks, personal_artists, profiles):
+        everything = everything.unionByName(part, allowMissingColumns=True)
+    return bronze.write_bronze(everything, bronze_root, "data_type", "time_range")
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, warehouse: str, run_time) -> DataFrame:
@@ -77,10 +84,13 @@ def run_ingest(spark: SparkSession, tables_dir: str, warehouse: str, run_time) -
     store = ManifestStore(spark, join_path(warehouse, "manifest"))
     store.initialize(landed.catalog_manifest)
     manifest = store.read()
+    # Intermediate tables are checkpointed once: the landing write, the ledger
+    # and the manifest append all read them.
     plan = ingest.ingest_plan(landed.track_records, landed.artist_records, manifest,
-                              landed.provider_matches, landed.provider_features)
+                              landed.provider_matches, landed.provider_features,
+                              materialize=lambda df: df.checkpoint(eager=True))
     ledger_path = join_path(warehouse, "ingest_ledger")
-    ledger = plan["landed"].checkpoint(eager=True)
+    ledger = plan["landed"]
     land_run_outputs(landed, plan, join_path(warehouse, "bronze"))
     ledger.write.mode("overwrite").parquet(ledger_path)
     store.append(ledger.where(F.col("data_type") != "audio_features"), run_time)

@@ -39,23 +39,27 @@ def write_bronze(records: DataFrame, root: str, data_type, partition: str | None
         "_data_type": dt_col, "_partition": part_col,
         "_day": F.to_date(F.col(time_col)), "_batch": F.col(batch_col),
     })
-    names = [r[0] for r in staged.select("_partition").distinct().collect()]
-    for name in names:
-        check_partition(name)
+    # One small aggregate gives both the names to validate and the row count.
+    groups = staged.groupBy("_data_type", "_partition").agg(F.count(F.lit(1)).alias("_n")).collect()
+    for g in groups:
+        check_partition(g["_data_type"])
+        check_partition(g["_partition"])
     if isinstance(data_type, str) and data_type not in records.columns:
         check_partition(data_type)
-    else:
-        for (name,) in staged.select("_data_type").distinct().collect():
-            check_partition(name)
     # Layout columns replace any payload column of the same name.
     dropped = {c for c in (data_type, partition, batch_col) if c and c in records.columns} | set(PARTITION_COLUMNS)
     payload = [c for c in records.columns if c not in dropped]
     out = staged.select(*payload, F.col("_data_type").alias("data_type"), F.col("_partition").alias("partition"),
                         F.col("_day").alias("day"), F.col("_batch").alias("batch_id"))
-    count = out.count()
+    count = sum(g["_n"] for g in groups)
     if count == 0:
         return 0
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one output folder meet in one task, so each batch folder gets one
+    # file instead of one from every upstream task; the folders spread over
+    # as many tasks as the cluster runs at once.
+    tasks = max(1, min(len(groups) * 64, records.sparkSession.sparkContext.defaultParallelism * 2))
+    (out.repartition(tasks, *[F.col(c) for c in PARTITION_COLUMNS])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).json(root))
     return count
 

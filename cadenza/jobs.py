@@ -458,3 +458,14 @@ def tracks_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every track id of the gold track dimension."""
     return Catalog(spark, tables_dir).dim_tracks.select("track_id")
+
+
+def listener_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest landed profile of every listener."""
+    return reports.latest_profiles(Landed(spark, tables_dir).listener_profiles)
+
+
+def request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused recommendation requests per reason and day."""
+    requests = Landed(spark, tables_dir).rec_requests
+    return reports.request_rejections(rec.prepare_requests(requests), requests)

@@ -326,3 +326,10 @@ WHERE rk <= 10
 
 
 SIMILAR_TRACKS_SQL = _similar_tracks_sql()
+
+
+REQUEST_REJECTIONS_SQL = f"""
+SELECT p.reason, CAST(r.requested_at AS DATE) AS day, count(*) AS requests
+FROM ({PREPARE_REQUESTS_SQL}) p JOIN rec_requests r USING (request_id)
+WHERE NOT p.accepted GROUP BY ALL
+"""

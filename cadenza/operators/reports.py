@@ -171,3 +171,26 @@ def track_detail(ids: DataFrame, dim_tracks: DataFrame, fact: DataFrame) -> Data
 
 def tracks_not_found(ids: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     return ids.join(dim_tracks.select("track_id"), "track_id", "left_anti")
+
+
+def latest_profiles(listener_profiles: DataFrame) -> DataFrame:
+    """The most recently fetched profile of each listener (ties: latest landed file and position)."""
+    from cadenza.functions.ordering import first_per_key
+    latest = first_per_key(listener_profiles.where(F.col("id").isNotNull()), ["id"],
+                           [F.col("fetched_at").desc(), F.col("file_path").desc(), F.col("pos").desc()])
+    return latest.select(F.col("id").alias("user_id"), "display_name", "country", "product",
+                         F.col("followers.total").alias("followers"), "fetched_at")
+
+
+LATEST_PROFILES_SQL = """
+SELECT id AS user_id, display_name, country, product, followers.total AS followers, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, file_path DESC, pos DESC) AS rn
+  FROM listener_profiles WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+
+def request_rejections(prepared: DataFrame, requests: DataFrame) -> DataFrame:
+    """Refused recommendation requests per reason and request day."""
+    days = requests.select("request_id", F.to_date("requested_at").alias("day"))
+    return (prepared.where(~F.col("accepted")).join(days, "request_id")
+            .groupBy("reason", "day").agg(F.count(F.lit(1)).alias("requests")))

@@ -108,3 +108,12 @@ def test_track_detail_nests_features(spark, sf001):
     found = {r["track_id"] for r in rows}
     missing = {r["track_id"] for r in jobs.tracks_not_found(spark, sf001).collect()}
     assert found.isdisjoint(missing)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profiles_and_rejections_match_sql(spark, request, which):
+    from cadenza.operators import recommend as rec
+    folder = request.getfixturevalue(which)
+    duck = request.getfixturevalue("duck001" if which == "sf001" else "duck_odd")
+    assert_same(jobs.listener_profile_latest(spark, folder), duck, reports.LATEST_PROFILES_SQL)
+    assert_same(jobs.request_rejections(spark, folder), duck, rec.REQUEST_REJECTIONS_SQL)

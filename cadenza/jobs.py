@@ -469,3 +469,11 @@ def request_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused recommendation requests per reason and day."""
     requests = Landed(spark, tables_dir).rec_requests
     return reports.request_rejections(rec.prepare_requests(requests), requests)
+
+
+def catalog_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New tracks, artists and features an ingest pass lands, per landing day."""
+    landed = Landed(spark, tables_dir)
+    plan = ingest.ingest_plan(landed.track_records, landed.artist_records, landed.catalog_manifest,
+                              landed.provider_matches, landed.provider_features)
+    return ingest.growth_by_day(plan["landed"], ingest.run_order(landed.track_records, landed.artist_records))

@@ -265,6 +265,16 @@ def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: D
     return {"tracks": tracks, "artists": artists, "features": features, "landed": landed, "listener": listener}
 
 
+def growth_by_day(landed: DataFrame, order: DataFrame) -> DataFrame:
+    """Ids newly landed per landing day (the day of each run's earliest landing stamp)."""
+    day = F.to_date(F.to_timestamp(F.col("stamp"), "yyyyMMdd'T'HHmmss'Z'")).alias("day")
+    return (landed.join(order.select("batch_id", day), "batch_id")
+            .groupBy("day").agg(
+                F.count_if(F.col("data_type") == "tracks").alias("tracks"),
+                F.count_if(F.col("data_type") == "artists").alias("artists"),
+                F.count_if(F.col("data_type") == "audio_features").alias("audio_features")))
+
+
 def batch_counts(landed: DataFrame) -> DataFrame:
     """Per run: numbers of new tracks, features and artists landed."""
     return landed.groupBy("batch_id").agg(
@@ -424,3 +434,16 @@ UNION ALL SELECT 'audio_features', f.track_id, t.batch_id FROM f JOIN t USING (t
 
 # The manifest update at the default run time of the named query.
 UPDATE_MANIFEST_SQL = UPDATE_MANIFEST_SQL_TEMPLATE.format(at="2026-09-01 00:00:00+00")
+
+CATALOG_GROWTH_DAILY_SQL = f"""
+WITH l AS ({INGEST_RUN_SQL}),
+ord AS (
+  SELECT batch_id, min(regexp_extract(file_path, '(\\d{{8}}T\\d{{6}}Z)\\.json$', 1)) AS stamp
+  FROM (SELECT batch_id, file_path FROM track_records UNION ALL SELECT batch_id, file_path FROM artist_records)
+  GROUP BY batch_id)
+SELECT CAST(strptime(stamp, '%Y%m%dT%H%M%SZ') AS DATE) AS day,
+       count(*) FILTER (WHERE data_type = 'tracks') AS tracks,
+       count(*) FILTER (WHERE data_type = 'artists') AS artists,
+       count(*) FILTER (WHERE data_type = 'audio_features') AS audio_features
+FROM l JOIN ord USING (batch_id) GROUP BY ALL
+"""

@@ -152,3 +152,7 @@ def test_seed_genres_counts_and_fallback(spark):
     assert got[:3] == [(1, 1, "pop", 3), (1, 2, "indie pop", 1), (1, 3, "rock", 1)]
     assert [g for b, _, g, _ in got if b == 2] == ingest.FALLBACK_SEED_GENRES
     assert [g for b, _, g, _ in got if b == 3] == ingest.FALLBACK_SEED_GENRES
+
+
+def test_catalog_growth_matches_sql(spark, sf001, duck001):
+    assert_same(jobs.catalog_growth_daily(spark, sf001), duck001, ingest.CATALOG_GROWTH_DAILY_SQL)

@@ -89,6 +89,11 @@ def run_gold(spark: SparkSession, tracks: DataFrame | None, artists: DataFrame |
     ensure_checkpoint_dir(spark)
     if tracks is None or tracks.limit(1).count() == 0:
         return spark.createDataFrame([(n, "skipped", None) for n, _ in GOLD_TABLES], RUN_SCHEMA), None
+    # Each silver input feeds several gold tables (and the median subquery of
+    # the track dimension); checkpointing computes each one once.
+    tracks = tracks.checkpoint(eager=True)
+    artists = artists.checkpoint(eager=True) if artists is not None else None
+    features = features.checkpoint(eager=True) if features is not None else None
     has_artists = artists is not None and artists.limit(1).count() > 0
     has_features = features is not None and features.limit(1).count() > 0
     built = {

@@ -280,6 +280,14 @@ def recommendation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             cat.dim_tracks, model.content_vectors)
 
 
+
+def rec_coverage_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each genre among a batch of recommendations versus its share of the catalog."""
+    cat = Catalog(spark, tables_dir)
+    enriched, _, _ = _enriched(cat)
+    return rec.genre_coverage(enriched, cat.dim_tracks)
+
+
 # --- reports and lookups ------------------------------------------------------------------
 
 DEFAULT_FRESHNESS_AT = "2026-09-01T00:00:00+00:00"

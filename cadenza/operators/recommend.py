@@ -226,6 +226,34 @@ def recommendation_metrics(enriched: DataFrame, prepared: DataFrame, held_out: D
                     F.max("requests").cast("bigint").alias("requests"))
 
 
+
+def genre_coverage(enriched: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per primary genre: its share of all recommended items against its share of the catalog.
+
+    ``lift`` is the ratio of the two shares (above 1: the genre is recommended
+    more often than the catalog holds it).  Recommended tracks missing from the
+    catalog count under a null genre, as do catalog tracks without one; genres
+    on only one side get 0 on the other.  Both sides aggregate partially per
+    task before one shuffle on the genre, and the totals enter as scalar
+    subqueries, so no step gathers more than one row per genre.
+    """
+    none = F.lit(0).cast("bigint")
+    counts = (enriched.select("primary_genre", F.lit(1).cast("bigint").alias("recommended"),
+                              none.alias("catalog_tracks"))
+              .unionByName(dim.select("primary_genre", none.alias("recommended"),
+                                      F.lit(1).cast("bigint").alias("catalog_tracks")))
+              .groupBy("primary_genre").agg(F.sum("recommended").alias("recommended"),
+                                            F.sum("catalog_tracks").alias("catalog_tracks")))
+    rec_total = enriched.agg(F.count(F.lit(1))).scalar()
+    cat_total = dim.agg(F.count(F.lit(1))).scalar()
+    rec_share = F.when(rec_total > 0, F.col("recommended") / rec_total)
+    cat_share = F.when(cat_total > 0, F.col("catalog_tracks") / cat_total)
+    return (counts.select("primary_genre", "recommended", rec_share.alias("recommended_share"),
+                          "catalog_tracks", cat_share.alias("catalog_share"))
+            .withColumn("lift", F.when(F.col("catalog_share") > 0,
+                                       F.col("recommended_share") / F.col("catalog_share"))))
+
+
 # --- nearest neighbours ------------------------------------------------------------------
 
 def _similar_fn_factory(k: int):

@@ -117,3 +117,42 @@ def test_profiles_and_rejections_match_sql(spark, request, which):
     duck = request.getfixturevalue("duck001" if which == "sf001" else "duck_odd")
     assert_same(jobs.listener_profile_latest(spark, folder), duck, reports.LATEST_PROFILES_SQL)
     assert_same(jobs.request_rejections(spark, folder), duck, rec.REQUEST_REJECTIONS_SQL)
+
+
+def test_genre_coverage_counts_both_sides(spark):
+    from cadenza.operators import recommend as rec
+    enriched = spark.createDataFrame(
+        [("pop",), ("pop",), ("rock",), (None,), ("jazz",), ("pop",)], "primary_genre string")
+    dim = spark.createDataFrame(
+        [("pop",), ("rock",), ("rock",), ("rock",), ("classical",), (None,), ("unknown",), ("pop",)],
+        "primary_genre string")
+    got = {r["primary_genre"]: r.asDict() for r in rec.genre_coverage(enriched, dim).collect()}
+    recs = enriched.toPandas()["primary_genre"].tolist()
+    cat = dim.toPandas()["primary_genre"].tolist()
+    assert set(got) == set(recs) | set(cat)
+    for genre, row in got.items():
+        r, c = recs.count(genre), cat.count(genre)
+        assert (row["recommended"], row["catalog_tracks"]) == (r, c)
+        assert row["recommended_share"] == pytest.approx(r / len(recs))
+        assert row["catalog_share"] == pytest.approx(c / len(cat))
+        if c:
+            assert row["lift"] == pytest.approx((r / len(recs)) / (c / len(cat)))
+        else:
+            assert row["lift"] is None
+
+
+def test_genre_coverage_of_empty_batch(spark):
+    from cadenza.operators import recommend as rec
+    enriched = spark.createDataFrame([], "primary_genre string")
+    dim = spark.createDataFrame([("pop",), ("rock",)], "primary_genre string")
+    rows = rec.genre_coverage(enriched, dim).collect()
+    assert {r["primary_genre"] for r in rows} == {"pop", "rock"}
+    assert all(r["recommended"] == 0 and r["recommended_share"] is None for r in rows)
+
+
+def test_rec_coverage_by_genre_totals(spark, sf001):
+    rows = jobs.rec_coverage_by_genre(spark, sf001).collect()
+    assert rows
+    assert sum(r["recommended_share"] for r in rows) == pytest.approx(1.0)
+    assert sum(r["catalog_share"] for r in rows) == pytest.approx(1.0)
+    assert sum(r["recommended"] for r in rows) == jobs.recommend(spark, sf001).count()

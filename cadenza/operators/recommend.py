@@ -77,7 +77,8 @@ def content_scores(prepared: DataFrame, centroids: DataFrame, vectors: DataFrame
     """Per request, the top ``min(3n + len(liked), tracks)`` tracks by cosine, minus liked tracks.
 
     Ranking uses the cosine rounded to nine places, then ``track_id``; the score
-    is ``max(0, cosine)``.
+    is ``max(0, cosine)``.  ``requests_count`` only sizes the blocks, so an
+    upper bound of the requests with a centroid will do.
     """
     tracks_count = tracks_count if tracks_count is not None else vectors.count()
     req = (centroids.join(prepared.select("request_id", "n", "liked_ids"), "request_id")
@@ -120,16 +121,17 @@ def _collab_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def top_collab(wanted: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-               tracks_count: int | None = None) -> DataFrame:
+               tracks_count: int | None = None, users_count: int | None = None) -> DataFrame:
     """Per listener in ``wanted (user_id, k)``, its top ``k`` tracks by scaled affinity.
 
     Two blocked passes: the first finds each listener's min and max over all
     tracks, the second scales and keeps only each block's candidates.  Returns
-    ``(user_id, track_id, cf, rank)``.
+    ``(user_id, track_id, cf, rank)``.  ``users_count`` only sizes the blocks,
+    so an upper bound of the matched listeners will do.
     """
     tracks_count = tracks_count if tracks_count is not None else item_factors.count()
     users = wanted.join(user_factors, "user_id", "inner")
-    users_count = users.count()
+    users_count = users_count if users_count is not None else users.count()
     ub, tb = block_count(users_count), block_count(tracks_count, parallelism=_parallelism(item_factors))
     ranges = (block_pairs(users.select("user_id", "factors"), item_factors, "user_id", "track_id", ub, tb,
                           _approx_range_fn, "user_id string, lo double, hi double")
@@ -144,12 +146,12 @@ def top_collab(wanted: DataFrame, user_factors: DataFrame, item_factors: DataFra
 
 
 def collab_scores(prepared: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                  tracks_count: int | None = None) -> DataFrame:
+                  tracks_count: int | None = None, users_count: int | None = None) -> DataFrame:
     """Per accepted request of a known listener, the top ``3n`` tracks by scaled affinity."""
     acc = prepared.where("accepted").select("request_id", "user_id",
                                             (F.lit(POOL_FACTOR) * F.col("n")).alias("pool"))
     wanted = acc.groupBy("user_id").agg(F.max("pool").cast("int").alias("k"))
-    top = top_collab(wanted, user_factors, item_factors, tracks_count)
+    top = top_collab(wanted, user_factors, item_factors, tracks_count, users_count)
     return (acc.join(top, "user_id").where(F.col("rank") <= F.col("pool"))
             .select("request_id", "track_id", F.col("cf").alias("cf_score")))
 

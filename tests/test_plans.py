@@ -35,3 +35,14 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
 def test_first_record_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.clean_tracks(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_genre_coverage_joins_nothing_pairwise(spark):
+    from cadenza.operators import recommend as rec
+    enriched = spark.createDataFrame([("pop",), ("rock",)], "primary_genre string")
+    dim = spark.createDataFrame([("pop",), ("jazz",)], "primary_genre string")
+    plan = _plan(rec.genre_coverage(enriched, dim))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "Python" not in plan
+    # one shuffle on the genre, after a partial aggregate
+    assert "partial_sum" in plan

@@ -187,3 +187,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table over shingles of four words."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4)
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, without near-duplicates of a kept one. Rows without a doc_id stay."""
+    gone = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

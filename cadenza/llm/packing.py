@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cadenza.llm.words import row_slices, text_bytes
 from cadenza.session import ensure_checkpoint_dir
 
+#: File of the vocabulary that the packed corpus uses.
+RANKS = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
 END_ID = 1
 #: Documents that share one level array; the number of arrays grows with the input.
@@ -122,4 +124,4 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, with_ids: bool
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole documents table packed into sequences of 2048 tokens."""
     return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+                os.path.join(os.environ["TOKENIZER_DIR"], RANKS))

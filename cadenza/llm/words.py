@@ -13,12 +13,23 @@ import numpy as np
 import pyarrow as pa
 
 SLICE = 1 << 20
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
-# Byte values plus one, with A-Z mapped to a-z; white space counts as nothing.
-_VALUE = np.arange(1, 257, dtype=np.uint64)
-_VALUE[65:91] += np.uint64(32)
-_VALUE[_BLANK] = 0
+
+def _values(blank: np.ndarray) -> np.ndarray:
+    """What each byte adds to a word's hash: its value plus one, A-Z as a-z; zero separates words."""
+    values = np.arange(1, 257, dtype=np.uint64)
+    values[65:91] += np.uint64(32)
+    values[blank] = 0
+    return values
+
+
+_BYTES = np.arange(256)
+_ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+#: Words end at ASCII white space.
+WORDS = _values(np.isin(_BYTES, [9, 10, 11, 12, 13, 32]))
+#: Words without punctuation: runs of letters, digits and everything beyond ASCII.
+TERMS = _values(~_ALPHANUMERIC)
+#: Runs of ASCII punctuation.
+SYMBOLS = _values(_ALPHANUMERIC | np.isin(_BYTES, range(33)))
 _BASE = 0x9E3779B97F4A7C15
 _tables: dict[str, np.ndarray] = {}
 
@@ -56,13 +67,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the byte where it starts, and each row's bounds in the list of words."""
-    hashes, starts, at = [], [], 0
+    blank, hashes, starts, at = values == 0, [], [], 0
     while at < len(data):
         end = min(at + SLICE, len(data))
         while end < len(data):
-            blanks = np.flatnonzero(_BLANK[data[at:end]])
+            blanks = np.flatnonzero(blank[data[at:end]])
             row = offsets[np.searchsorted(offsets, end, "right") - 1]
             cut = max(at + blanks[-1] + 1 if len(blanks) else at, row)
             if cut > at:
@@ -70,14 +81,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
                 break
             end = min(2 * end - at, len(data))  # one word longer than the slice
         part = data[at:end]
-        first = ~_BLANK[part]
-        first[1:] &= _BLANK[part[:-1]]
+        first = ~blank[part]
+        first[1:] &= blank[part[:-1]]
         rows = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, end)] - at
-        first[rows] = ~_BLANK[part[rows]]
+        first[rows] = ~blank[part[rows]]
         begin = np.flatnonzero(first)
         if len(begin):
             up, down = _powers(max(len(part), SLICE))
-            hashes.append(mix64(np.add.reduceat(_VALUE[part] * up[: len(part)], begin) * down[begin]))
+            hashes.append(mix64(np.add.reduceat(values[part] * up[: len(part)], begin) * down[begin]))
             starts.append(begin + at)
         at = end
     starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)

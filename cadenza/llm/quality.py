@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.words import SLICE, SYMBOLS, TERMS, hash_words, mix64, row_slices, text_bytes
+from cadenza.llm.words import SLICE, SYMBOLS, TERMS, hash_words, mix64, row_slices, stems, text_bytes
 
 #: Grades of a rated document.
 TOXIC, POOR, GOOD = 0, 1, 2
@@ -32,16 +32,6 @@ def _feature(hashes: np.ndarray) -> np.ndarray:
     return (mix64(hashes) % np.uint64(FEATURES)).astype(np.int64)
 
 
-def _stems(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of the first ``STEM`` bytes of each term."""
-    stem, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
-    for k in range(STEM):
-        value = TERMS[data[np.minimum(starts + k, len(data) - 1)]]
-        inside &= value > 0
-        stem = stem * np.uint64(512) + np.where(inside, value, np.uint64(0))
-    return stem
-
-
 def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Row range, then the row and number of each distinct feature of a text.
 
@@ -57,7 +47,7 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
             row = np.repeat(np.arange(b - a), np.diff(bounds)) * FEATURES
             keys.append(row + _feature(words + np.uint64(len(keys))))
             if kind is TERMS:
-                keys.append(row + _feature(_stems(part, starts)))
+                keys.append(row + _feature(stems(part, own, starts, STEM, TERMS)))
                 if len(words) > RUN:
                     same = (words[1:] == words[:-1]) & (row[1:] == row[:-1])
                     run = np.lib.stride_tricks.sliding_window_view(same, RUN).all(axis=1)

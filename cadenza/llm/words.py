@@ -96,6 +96,19 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = WORDS
     return hashes, starts, np.searchsorted(starts, offsets)
 
 
+def stems(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, size: int, values: np.ndarray = WORDS) -> np.ndarray:
+    """The first ``size`` bytes of each word, packed into an integer."""
+    stem, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+    if not len(starts):
+        return stem
+    end = offsets[np.searchsorted(offsets, starts, "right")]
+    for k in range(size):
+        value = values[data[np.minimum(starts + k, len(data) - 1)]]
+        inside &= (value > 0) & (starts + k < end)
+        stem = stem * np.uint64(512) + np.where(inside, value, np.uint64(0))
+    return stem
+
+
 def row_slices(offsets: np.ndarray, most: int = 4 * SLICE) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``most`` bytes; a longer text stands alone."""
     at, rows = 0, len(offsets) - 1

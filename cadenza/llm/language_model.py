@@ -180,7 +180,8 @@ def log_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     scale = max(sizes, default=0) + 1
     while scale > 0 and sum(n for s, n in sizes.items() if s >= scale - 1) <= TABLE_WORDS:
         scale -= 1
-    table = counts.where(F.col("n") >= 2**scale).select("word", "n").toArrow()
+    held = (F.col("n") >= 2**scale) | (F.col("word") == int(END.astype(np.int64)))
+    table = counts.where(held).select("word", "n").toArrow()
     words = Vocabulary(table["word"].to_numpy().astype(np.int64).view(np.uint64), table["n"].to_numpy().astype(np.int64))
     kinds = {r.kind: (r.n, r.words) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     total, distinct = sum(n for n, _ in kinds.values()), sum(w for _, w in kinds.values())
@@ -226,7 +227,7 @@ def log_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     schema = docs.drop("text").select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
         ("_known", "long"), ("_tokens", "long"), ("_base", "double"), ("_score", "double"), ("_rare", "array<long>"))]).schema
     scored = docs.mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    rare = (scored.select("_row", F.explode("_rare").alias("word")).join(counts.where(F.col("n") < 2**scale), "word")
+    rare = (scored.select("_row", F.explode("_rare").alias("word")).join(counts.where(~held), "word")
             .groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_logs")))
     logs = F.coalesce("_logs", F.lit(0.0))
     return scored.join(rare, "_row", "left").select(

@@ -25,7 +25,7 @@ STEM, RUN = 4, 4
 #: Features in fewer rated documents than this have no weight.
 MIN_DOCUMENTS = 4
 MIN_TAIL = 0.5
-EPOCHS, BATCH, RATE, SHRINK = 10, 256, 0.1, 1e-3
+STEPS, BATCH, RATE, SHRINK = 600, 256, 0.1, 1e-3
 
 
 def _feature(hashes: np.ndarray) -> np.ndarray:
@@ -82,7 +82,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeModel:
     share = np.array([(grades > k).mean() for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
     thresholds = np.log((1 - share) / share)
     rng = np.random.default_rng(0)
-    for epoch in range(EPOCHS):
+    for _ in range(-(-STEPS * BATCH // len(rows))):
         order = rng.permutation(len(rows))
         for at in range(0, len(order), BATCH):
             own = order[at : at + BATCH]

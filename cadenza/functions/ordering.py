@@ -66,4 +66,4 @@ def global_positions(df: DataFrame, order_cols: str | Sequence[str], name: str =
     """1-based position of each row in ascending order of ``order_cols`` (a unique ordering)."""
     ones = df.withColumn("_one", F.lit(1))
     return (ordered_offsets(ones, order_cols, "_one", "_offset", partitions)
-            .withColumn(name, (F.col("_offset") + 1).cast("int")).drop("_one", "_offset"))
+            .withColumn(name, (F.col("_offset") + 1).cast("bigint")).drop("_one", "_offset"))

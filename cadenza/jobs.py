@@ -166,8 +166,10 @@ def _content_vectors(cat: Catalog) -> DataFrame:
     return features.content_vectors(_feature_matrix(cat))
 
 
-def _fit(cat: Catalog):
-    return model_plan.fit(cat.spark, cat.fact_audio_features, cat.dim_tracks, cat.landed.taste_weights)
+def _fit(cat: Catalog, content_only: bool = True):
+    """The model to serve from; serving makes do with the content signal if no listener model can be had."""
+    return model_plan.fit(cat.spark, cat.fact_audio_features, cat.dim_tracks, cat.landed.taste_weights,
+                          content_only=content_only)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the gold tables, store the model, and describe the stored model."""
     cat = Catalog(spark, tables_dir)
     path = join_path(warehouse_dir(spark), "model")
-    model_plan.save(_fit(cat), path)
+    model_plan.save(_fit(cat, content_only=False), path)
     return model_plan.model_summary(model_plan.load(spark, path))
 
 
@@ -402,7 +404,10 @@ def backfill_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = ingest.missing_feature_ids(landed.catalog_manifest, landed.feature_records)
     resolved = ingest.resolve_features(missing, landed.provider_matches, landed.provider_features
                                        ).checkpoint(eager=True)
-    batch = resolved.withColumn("batch_id", F.lit(-1).cast("bigint")).withColumn("fetched_at", F.current_timestamp())
+    # Ingest runs have positive numbers; a backfill's is its negative time, so no two share a folder.
+    now = dt.datetime.now(dt.timezone.utc)
+    batch = resolved.withColumns({"batch_id": F.lit(-int(now.timestamp() * 1e6)).cast("bigint"),
+                                  "fetched_at": F.lit(now).cast("timestamp")})
     written = bronze.write_bronze(batch, join_path(warehouse_dir(spark), "bronze", "backfill"), "audio_features")
     spark.conf.set("cadenza.backfill.written", str(written))
     return resolved
@@ -415,6 +420,34 @@ def ingest_run(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN
     return run_ingest(spark, tables_dir, scratch_dir(spark, "ingest"), dt.datetime.fromisoformat(run_time))
 
 
+def _ingest_plan(landed: Landed) -> dict[str, DataFrame]:
+    return ingest.ingest_plan(landed.track_records, landed.artist_records, landed.catalog_manifest,
+                              landed.provider_matches, landed.provider_features)
+
+
+def land_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every new artist with its payload under its ingest run."""
+    ensure_checkpoint_dir(spark)
+    landed = Landed(spark, tables_dir)
+    plan = _ingest_plan(landed)
+    artists = ingest.land_artists(plan["artists"], plan["listener"], landed.artist_records).checkpoint()
+    records = artists.drop("source").withColumnRenamed("artist_id", "id").withColumns({
+        "followers": F.struct(F.col("followers").alias("total")),
+        "fetched_at": F.lit(dt.datetime.fromisoformat(DEFAULT_RUN_TIME)).cast("timestamp")})
+    bronze.write_bronze(records, join_path(warehouse_dir(spark), "bronze"), "artists")
+    return artists
+
+
+def ingest_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new tracks, audio features and artists each ingest run lands."""
+    landed = Landed(spark, tables_dir)
+    plan = _ingest_plan(landed)
+    artists = ingest.land_artists(plan["artists"], plan["listener"], landed.artist_records)
+    rows = plan["landed"].where("data_type <> 'artists'").select("data_type", "batch_id").unionByName(
+        artists.select(F.lit("artists").alias("data_type"), "batch_id"))
+    return ingest.batch_counts(rows, ingest.run_order(landed.track_records, landed.artist_records))
+
+
 def write_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the personal top-track lists as bronze files and summarize what a reader finds."""
 

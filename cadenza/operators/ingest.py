@@ -265,6 +265,24 @@ def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: D
     return {"tracks": tracks, "artists": artists, "features": features, "landed": landed, "listener": listener}
 
 
+def land_artists(artists: DataFrame, listener: DataFrame, artist_records: DataFrame) -> DataFrame:
+    """New artists with their payload: the one merged for the introducing run, else one that was looked up.
+
+    Of several lookups the first in arrival order counts, whichever run made it.
+    Artists without any payload are left out.
+    """
+    lookups = first_per_key(artist_records.where((F.col("data_type") == "artists") & non_empty_id()), ["id"], ["file_path", "pos"])
+    payload = [F.col(c) for c in ("name", "popularity", "followers", "genres")]
+    held = listener.select("batch_id", "artist_id", F.struct(*payload).alias("held"))
+    found = lookups.select(F.col("id").alias("artist_id"), F.struct(
+        "name", "popularity", F.col("followers.total").alias("followers"), "genres").alias("lookup"))
+    both = artists.join(held, ["batch_id", "artist_id"], "left").join(found, "artist_id", "left")
+    chosen = both.select("artist_id", "batch_id", F.when(F.col("held").isNotNull(), "held").otherwise("lookup").alias("source"),
+                         F.coalesce("held", "lookup").alias("p")).where("p IS NOT NULL")
+    return chosen.select("artist_id", "batch_id", "source", "p.name", "p.popularity", "p.followers",
+                         F.coalesce("p.genres", F.array().cast("array<string>")).alias("genres"))
+
+
 def growth_by_day(landed: DataFrame, order: DataFrame) -> DataFrame:
     """Ids newly landed per landing day (the day of each run's earliest landing stamp)."""
     day = F.to_date(F.to_timestamp(F.col("stamp"), "yyyyMMdd'T'HHmmss'Z'")).alias("day")
@@ -275,9 +293,9 @@ def growth_by_day(landed: DataFrame, order: DataFrame) -> DataFrame:
                 F.count_if(F.col("data_type") == "audio_features").alias("audio_features")))
 
 
-def batch_counts(landed: DataFrame) -> DataFrame:
-    """Per run: numbers of new tracks, features and artists landed."""
-    return landed.groupBy("batch_id").agg(
+def batch_counts(landed: DataFrame, order: DataFrame) -> DataFrame:
+    """Numbers of new tracks, features and artists landed by every run of ``order``, zeros included."""
+    return order.select("batch_id").join(landed, "batch_id", "left").groupBy("batch_id").agg(
         F.count_if(F.col("data_type") == "tracks").alias("tracks"),
         F.count_if(F.col("data_type") == "audio_features").alias("audio_features"),
         F.count_if(F.col("data_type") == "artists").alias("artists"))
@@ -447,3 +465,25 @@ SELECT CAST(strptime(stamp, '%Y%m%dT%H%M%SZ') AS DATE) AS day,
        count(*) FILTER (WHERE data_type = 'audio_features') AS audio_features
 FROM l JOIN ord USING (batch_id) GROUP BY ALL
 """
+
+LAND_ARTISTS_SQL = f"""
+WITH new AS (SELECT id AS artist_id, batch_id FROM ({INGEST_RUN_SQL}) WHERE data_type = 'artists'),
+held AS (SELECT * FROM ({MERGE_ARTISTS_SQL})),
+found AS (SELECT id AS artist_id, name, popularity, followers.total AS followers, genres FROM artist_records
+          WHERE data_type = 'artists' QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_path, pos) = 1)
+SELECT artist_id, batch_id, 'held' AS source, name, popularity, followers, coalesce(genres, []) AS genres
+FROM new JOIN held USING (artist_id, batch_id)
+UNION ALL
+SELECT artist_id, batch_id, 'lookup', name, popularity, followers, coalesce(genres, [])
+FROM (SELECT * FROM new ANTI JOIN held USING (artist_id, batch_id)) JOIN found USING (artist_id)
+"""
+
+INGEST_RUN_COUNTS_SQL = f"""
+WITH landed AS (SELECT data_type, batch_id FROM ({INGEST_RUN_SQL}) WHERE data_type <> 'artists'
+                UNION ALL SELECT 'artists', batch_id FROM ({LAND_ARTISTS_SQL})),
+runs AS (SELECT batch_id FROM track_records UNION SELECT batch_id FROM artist_records)
+SELECT batch_id, count(*) FILTER (WHERE data_type = 'tracks') AS tracks,
+       count(*) FILTER (WHERE data_type = 'audio_features') AS audio_features,
+       count(*) FILTER (WHERE data_type = 'artists') AS artists
+FROM runs LEFT JOIN landed USING (batch_id) GROUP BY batch_id
+"""

@@ -42,7 +42,7 @@ class ManifestStore:
         rows.write.mode("append").parquet(self.path)
 
 
-def land_run_outputs(landed: Landed, plan: dict[str, DataFrame], bronze_root: str) -> int:
+def land_run_outputs(landed: Landed, plan: dict[str, DataFrame], bronze_root: str, run_time) -> int:
     """Write everything one ingest pass lands, as one bronze write.
 
     New tracks (their chosen landed rows), resolved features and new artists
@@ -52,13 +52,13 @@ def land_run_outputs(landed: Landed, plan: dict[str, DataFrame], bronze_root: st
     commit, and a retried pass overwrites the folders of its runs.
     """
     tr = landed.track_records
-    now = F.current_timestamp()
+    now = F.lit(run_time).cast("timestamp")  # a later retry writes to the same day's folders
     tracks = (tr.drop("batch_id", "data_type", "time_range")
               .join(plan["tracks"].select("file_path", "pos", "batch_id"), ["file_path", "pos"])
               .withColumn("data_type", F.lit("tracks")).withColumn("time_range", F.lit(None).cast("string")))
     features = (plan["features"].withColumnRenamed("track_id", "id").withColumn("fetched_at", now)
                 .withColumn("data_type", F.lit("audio_features")).withColumn("time_range", F.lit(None).cast("string")))
-    artists = (plan["artists"].join(plan["listener"], ["batch_id", "artist_id"], "left")
+    artists = (ingest.land_artists(plan["artists"], plan["listener"], landed.artist_records)
                .select(F.col("artist_id").alias("id"), "batch_id", "name", "popularity",
                        F.struct(F.col("followers").alias("total")).alias("followers"), "genres")
                .withColumn("fetched_at", now).withColumn("data_type", F.lit("artists"))
@@ -91,7 +91,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, warehouse: str, run_time) -
                               materialize=lambda df: df.checkpoint(eager=True))
     ledger_path = join_path(warehouse, "ingest_ledger")
     ledger = plan["landed"]
-    land_run_outputs(landed, plan, join_path(warehouse, "bronze"))
+    land_run_outputs(landed, plan, join_path(warehouse, "bronze"), run_time)
     ledger.write.mode("overwrite").parquet(ledger_path)
     store.append(ledger.where(F.col("data_type") != "audio_features"), run_time)
     return spark.read.parquet(ledger_path)

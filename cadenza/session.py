@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,13 +74,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Where job outputs go: ``cadenza.warehouse.dir`` or a run folder under the shared root."""
+    """Where a job's outputs go: ``cadenza.warehouse.dir``, or else a new folder under the shared root.
+
+    Without the setting every call gets a folder of its own, so that a job never
+    meets what another one wrote, and earlier results stay readable.
+    """
     configured = spark.conf.get("cadenza.warehouse.dir", None)
     if configured:
         return configured.rstrip("/")
-    path = scratch_dir(spark, "warehouse")
-    spark.conf.set("cadenza.warehouse.dir", path)
-    return path
+    return scratch_dir(spark, "warehouse")
 
 
 def join_path(base: str, *parts: str) -> str:
@@ -89,14 +90,6 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", ""))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

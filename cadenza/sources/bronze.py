@@ -54,11 +54,9 @@ def write_bronze(records: DataFrame, root: str, data_type, partition: str | None
     count = sum(g["_n"] for g in groups)
     if count == 0:
         return 0
-    # Rows of one output folder meet in one task, so each batch folder gets one
-    # file instead of one from every upstream task; the folders spread over
-    # as many tasks as the cluster runs at once.
-    tasks = max(1, min(len(groups) * 64, records.sparkSession.sparkContext.defaultParallelism * 2))
-    (out.repartition(tasks, *[F.col(c) for c in PARTITION_COLUMNS])
+    # Rows of one output folder meet, so a batch gets few files; rebalancing sizes
+    # the tasks by their data and splits a folder too large for one.
+    (out.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).json(root))
     return count

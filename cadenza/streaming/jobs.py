@@ -118,24 +118,9 @@ def current_silver(spark: SparkSession, sink: str, key: str, columns: list[str])
 LEDGER_SCHEMA = "data_type string, id string, batch_id bigint"
 MANIFEST_SCHEMA = "data_type string, id string, updated_at timestamp"
 
-# Up to this many runs in one trigger are named in the scan filter of the artist
-# records; beyond it the lookup is a semi-join on the run id.
-MAX_LISTED_RUNS = 10_000
 
-
-def records_of_runs(records: DataFrame, runs: DataFrame, max_listed: int = MAX_LISTED_RUNS) -> DataFrame:
-    """Rows of ``records`` whose ``batch_id`` is one of ``runs``.
-
-    A trigger usually carries few runs, so their ids (at most ``max_listed``,
-    fetched with a bounded ``limit``) become an ``IN`` filter that reaches the
-    Parquet scan: row-group statistics skip other runs, and a table stored by
-    run id reads only the folders of these runs.  More runs than that join as
-    a semi-join instead, so nothing unbounded reaches the driver.
-    """
-    listed = runs.select("batch_id").limit(max_listed + 1).collect()
-    if len(listed) <= max_listed:
-        ids = [r["batch_id"] for r in listed if r["batch_id"] is not None]
-        return records.where(F.col("batch_id").isin(ids))
+def records_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of ``records`` whose ``batch_id`` is one of ``runs``."""
     return records.join(runs.select("batch_id"), "batch_id", "left_semi")
 
 

@@ -156,3 +156,22 @@ def test_seed_genres_counts_and_fallback(spark):
 
 def test_catalog_growth_matches_sql(spark, sf001, duck001):
     assert_same(jobs.catalog_growth_daily(spark, sf001), duck001, ingest.CATALOG_GROWTH_DAILY_SQL)
+
+
+@pytest.mark.parametrize("name", ["land_artists", "ingest_run_counts"])
+def test_landed_artists_and_counts(spark, sf001, duck001, odd, duck_odd, name):
+    sql = getattr(ingest, f"{name.upper()}_SQL")
+    assert_same(getattr(jobs, name)(spark, sf001), duck001, sql)
+    assert_same(getattr(jobs, name)(spark, odd), duck_odd, sql)
+
+
+def test_a_manifest_belongs_to_its_input(spark, sf001, duck001, odd, duck_odd):
+    assert_same(jobs.update_manifest(spark, sf001), duck001, ingest.UPDATE_MANIFEST_SQL)
+    assert_same(jobs.update_manifest(spark, odd), duck_odd, ingest.UPDATE_MANIFEST_SQL)
+
+
+def test_an_earlier_result_stays_readable(spark, sf001, odd):
+    first = jobs.contract_violations(spark, sf001)
+    before = first.count()
+    jobs.contract_violations(spark, odd)
+    assert first.count() == before

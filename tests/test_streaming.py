@@ -93,18 +93,10 @@ def test_ingest_stream_in_one_trigger(spark, sf001, tmp_path):
     assert spark_rows(got) == spark_rows(plan["landed"])
 
 
-def test_records_of_runs_lists_few_runs_and_joins_many(spark, tmp_path):
-    records = spark.createDataFrame(
+def test_records_of_runs(spark):
+    stored = spark.createDataFrame(
         [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"), (4, "f")], "batch_id bigint, id string")
-    path = str(tmp_path / "records")
-    records.write.parquet(path)
-    stored = spark.read.parquet(path)
     runs = spark.createDataFrame([(1,), (3,), (None,), (9,)], "batch_id bigint")
-    expected = spark_rows(stored.join(runs, "batch_id", "left_semi"))
-    listed = streaming.records_of_runs(stored, runs)
-    assert spark_rows(listed) == expected
-    assert "In(batch_id" in listed._jdf.queryExecution().executedPlan().toString()
-    joined = streaming.records_of_runs(stored, runs, max_listed=2)
-    assert spark_rows(joined) == expected
+    assert spark_rows(streaming.records_of_runs(stored, runs)) == [(1, "a"), (1, "b"), (3, "d")]
     none = streaming.records_of_runs(stored, runs.where("batch_id > 100"))
     assert none.count() == 0

@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.ordering import RANK_DIGITS
+
 LEFT_BLOCK = "_lb"
 RIGHT_BLOCK = "_rb"
 
@@ -25,6 +27,9 @@ RIGHT_BLOCK = "_rb"
 DEFAULT_BLOCK_ROWS = 4096
 
 
+# Blocks of work whose result is every pair: a task then makes a million rows.
+PAIR_BLOCK_ROWS = 1024
+
 # Smallest block worth a task of its own: below this, splitting only adds overhead.
 MIN_BLOCK_ROWS = 256
 
@@ -69,12 +74,14 @@ def unit_rows(m: np.ndarray) -> np.ndarray:
     return out
 
 
-def top_candidates_rows(scores: np.ndarray, ks: np.ndarray, slack: float = 2e-9):
-    """Row and column indices of a superset of each row's top ``ks[row]`` entries.
+def top_candidates_rows(scores: np.ndarray, ks: np.ndarray, ids: np.ndarray, slack: float = 2e-9):
+    """Row and column indices of each row's top ``ks[row]`` entries.
 
-    Vectorized over the block: one partial sort per row gives each row's
-    k-th largest score, and everything within ``slack`` of it is kept (see
-    :func:`top_candidates`).  Rows with ``k <= 0`` keep nothing.
+    Scores count as the final ranking counts them, rounded to nine places; equal
+    ones go by ascending id, so a row full of ties still yields ``ks[row]``
+    entries.  One partial sort per row finds the k-th largest score, and only
+    what lies within ``slack`` of it or above is ordered.  Rows with ``k <= 0``
+    keep nothing.
     """
     n_rows, n_cols = scores.shape
     if n_rows == 0 or n_cols == 0:
@@ -91,20 +98,9 @@ def top_candidates_rows(scores: np.ndarray, ks: np.ndarray, slack: float = 2e-9)
         part = -np.sort(-finite, axis=1)
     kth = part[np.arange(n_rows), np.maximum(ks, 1) - 1]
     keep = (finite >= (kth - slack)[:, None]) & (ks > 0)[:, None] & np.isfinite(finite)
-    return np.nonzero(keep)
-
-
-def top_candidates(scores: np.ndarray, k: int, slack: float = 2e-9) -> np.ndarray:
-    """Indices of a superset of the top ``k`` entries of a 1-D score array.
-
-    Everything within ``slack`` of the k-th largest score is kept, so ties and
-    rounding to nine places in the final Spark ranking can never lose a row
-    that belongs to the exact top ``k``.
-    """
-    n = scores.shape[0]
-    if k <= 0 or n == 0:
-        return np.zeros(0, dtype=np.int64)
-    if k >= n:
-        return np.arange(n)
-    kth = np.partition(scores, n - k)[n - k]
-    return np.nonzero(scores >= kth - slack)[0]
+    rows, cols = np.nonzero(keep)
+    place = np.unique(ids.astype(str), return_inverse=True)[1]
+    order = np.lexsort((place[cols], -np.round(finite[rows, cols], RANK_DIGITS), rows))
+    rows, cols = rows[order], cols[order]
+    within = np.arange(len(rows)) - np.searchsorted(rows, rows) < ks[rows]
+    return rows[within], cols[within]

@@ -67,7 +67,7 @@ def _content_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"request_id": pd.Series([], dtype=np.int64), "track_id": pd.Series([], dtype=object),
                              "cosine": pd.Series([], dtype=np.float64)})
     sims = unit_rows(matrix(lpdf["centroid"])) @ unit_rows(matrix(rpdf["vector"])).T
-    rows, cols = top_candidates_rows(sims, lpdf["k"].to_numpy())
+    rows, cols = top_candidates_rows(sims, lpdf["k"].to_numpy(), rpdf["track_id"].to_numpy())
     return pd.DataFrame({"request_id": lpdf["request_id"].to_numpy()[rows],
                          "track_id": rpdf["track_id"].to_numpy()[cols], "cosine": sims[rows, cols]})
 
@@ -115,7 +115,7 @@ def _collab_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
     hi = lpdf["hi"].to_numpy(dtype=np.float64)[:, None]
     spread = hi - lo
     cf = np.where(spread > 0, (approx - lo) / np.where(spread > 0, spread, 1.0), 0.0)
-    rows, cols = top_candidates_rows(cf, lpdf["k"].to_numpy())
+    rows, cols = top_candidates_rows(cf, lpdf["k"].to_numpy(), rpdf["track_id"].to_numpy())
     return pd.DataFrame({"user_id": lpdf["user_id"].to_numpy()[rows], "track_id": rpdf["track_id"].to_numpy()[cols],
                          "cf": cf[rows, cols]})
 
@@ -267,7 +267,7 @@ def _similar_fn_factory(k: int):
         qids = lpdf["track_id"].to_numpy()
         nids = rpdf["neighbor_id"].to_numpy()
         sims = np.where(qids[:, None] == nids[None, :], -np.inf, sims)
-        rows, cols = top_candidates_rows(sims, np.full(len(qids), k))
+        rows, cols = top_candidates_rows(sims, np.full(len(qids), k), nids)
         return pd.DataFrame({"track_id": qids[rows], "neighbor_id": nids[cols], "similarity": sims[rows, cols]})
     return fn
 

@@ -5,7 +5,7 @@ import pytest
 
 from cadenza import jobs
 from cadenza.operators import collab, features
-from cadenza.operators.blocks import top_candidates
+from cadenza.operators.blocks import top_candidates_rows
 from cadenza.plans import model as model_plan
 from cadenza.plans import serving
 
@@ -108,9 +108,19 @@ def test_stored_model_scores_the_same(spark, sf001, tmp_path):
     assert a == b and len(a) > 0
 
 
-def test_top_candidates_keeps_ties():
-    scores = np.array([0.5, 0.9, 0.9, 0.9, 0.1])
-    assert set(top_candidates(scores, 2)) == {1, 2, 3}
+def test_ties_in_a_block_go_by_id_and_stay_within_k():
+    scores = np.array([[0.5, 0.9, 0.9 + 1e-12, 0.9, 0.1], [0.0] * 5, [1.0, 2.0, 3.0, 4.0, 5.0]])
+    rows, cols = top_candidates_rows(scores, np.array([2, 3, 0]), np.array(["e", "d", "c", "b", "a"], object))
+    assert list(zip(rows.tolist(), cols.tolist())) == [(0, 3), (0, 2), (1, 4), (1, 3), (1, 2)]
+
+
+def test_training_needs_two_listeners_unless_content_only(spark, data_root):
+    from cadenza.plans.catalog import Catalog
+    cat = Catalog(spark, f"{data_root}/sf0.001")
+    tables = cat.fact_audio_features, cat.dim_tracks, cat.landed.taste_weights.limit(0)
+    with pytest.raises(collab.TooFewListeners):
+        model_plan.fit(spark, *tables)
+    assert model_plan.fit(spark, *tables, content_only=True).metadata.first()["content_only"]
 
 
 def _long(spark, a):

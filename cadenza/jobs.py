@@ -17,7 +17,8 @@ from cadenza.plans.ingest import ManifestStore, run_ingest
 from cadenza.plans.layers import run_gold, run_silver
 from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir, warehouse_dir
 from cadenza.sources import bronze
-from cadenza.sources.landed import Landed, TRACK_PAYLOAD
+from cadenza.sources.landed import Landed, TRACK_PAYLOAD, table_path
+from cadenza.streaming import jobs as streaming
 
 
 # --- bronze and silver -------------------------------------------------------
@@ -518,3 +519,28 @@ def catalog_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = ingest.ingest_plan(landed.track_records, landed.artist_records, landed.catalog_manifest,
                               landed.provider_matches, landed.provider_features)
     return ingest.growth_by_day(plan["landed"], ingest.run_order(landed.track_records, landed.artist_records))
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+def _landing(tables_dir: str, *names: str) -> dict[str, str]:
+    """Where to stream landed tables from: patterns, since a stream takes a single file only by pattern."""
+    return {name: table_path(tables_dir, name) + "*" for name in names}
+
+
+def landing_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed track records per day, with how many came late and the longest lag."""
+    landing = _landing(tables_dir, "track_records")
+    return streaming.landing_lag_daily(spark, landing["track_records"], scratch_dir(spark, "landing-lag"))
+
+
+def silver_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver tracks, kept current together with silver audio features and artists as files land."""
+    landing = _landing(tables_dir, "track_records", "feature_records", "artist_records")
+    return streaming.silver_incremental(spark, landing, scratch_dir(spark, "silver-incremental"))["tracks"]
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """The incremental ingest, with all landed records read as streams."""
+    return streaming.ingest_stream(spark, _landing(tables_dir, *streaming.INGEST_SOURCES), Landed(spark, tables_dir).catalog_manifest,
+                                   scratch_dir(spark, "ingest-stream"), dt.datetime.fromisoformat(run_time))

@@ -13,7 +13,7 @@ EPOCH = "epoch"
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, oldest first."""
+    """Stream the Parquet files that land in ``folder`` (or match that pattern), oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -26,13 +26,11 @@ def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path))
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Everything the epoch sink holds (optionally only epochs before ``before``)."""
-    full = f"{schema}, {EPOCH} long"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
-    return df.where(F.col(EPOCH) < before) if before is not None else df
+def read_epochs(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Everything the epoch sink holds, with its ``epoch``."""
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    full = T.StructType([*declared.fields, T.StructField(EPOCH, T.LongType())])
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
 
 
 def run_available(query_builder, checkpoint: str, name: str):

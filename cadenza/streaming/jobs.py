@@ -117,6 +117,7 @@ def current_silver(spark: SparkSession, sink: str, key: str, columns: list[str])
 
 LEDGER_SCHEMA = "data_type string, id string, batch_id bigint"
 MANIFEST_SCHEMA = "data_type string, id string, updated_at timestamp"
+INGEST_SOURCES = ("track_records", "artist_records", "provider_matches", "provider_features")
 
 
 def records_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -124,34 +125,96 @@ def records_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     return records.join(runs.select("batch_id"), "batch_id", "left_semi")
 
 
-def ingest_stream(spark: SparkSession, track_landing: str, artist_records: DataFrame, manifest: DataFrame,
-                  provider_matches: DataFrame, provider_features: DataFrame, state: str,
-                  run_time: dt.datetime, files_per_trigger: int | None = None) -> DataFrame:
-    """The incremental ingest as a stream over landed track files.
+def complete_runs(track_records: DataFrame, artist_records: DataFrame, longest_run: dt.timedelta | None) -> DataFrame:
+    """Runs that no further file can join, with the version (run and record count) seen: batch_id, version.
 
-    Each trigger takes the runs whose track files arrived, looks up their
-    artist payloads and the provider responses, and applies the ingest plan
-    with the manifest as it stood after the previous trigger.  Landed ids are
-    written first (the ledger), then the manifest rows of the same epoch; both
-    replace their epoch on a retry, and a retried epoch reads the manifest
-    without its own rows, so a restart neither lands an id twice nor loses one.
+    Files land in time order, so a run is complete once the newest landing stamp
+    lies ``longest_run`` after its first one; with None every run is complete.
+    Runs are taken in the order of their first stamps, so complete runs always
+    come before those still open.
+    """
+    files = track_records.select("batch_id", "file_path").unionByName(artist_records.select("batch_id", "file_path"))
+    runs = files.groupBy("batch_id").agg(
+        F.min(ingest.landing_time(F.col("file_path"))).alias("first"),
+        F.max(ingest.landing_time(F.col("file_path"))).alias("last"), F.count(F.lit(1)).alias("records"))
+    if longest_run is not None:
+        newest = runs.agg(F.max("last")).first()[0]
+        runs = runs.where(F.col("first") + F.lit(longest_run) < F.lit(newest))
+    return runs.select("batch_id", F.concat_ws(":", "batch_id", "records").alias("version"))
+
+
+def ingest_stream(spark: SparkSession, landing: dict[str, str], manifest: DataFrame, state: str,
+                  run_time: dt.datetime, longest_run: dt.timedelta | None = None,
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """The incremental ingest over landed files, all four record types read as streams.
+
+    ``landing`` names the folder of each of ``INGEST_SOURCES``. Everything pending is
+    taken in first; then the runs that are complete (see ``complete_runs``) and not
+    ingested yet go through the ingest plan together, with the manifest as earlier
+    passes left it. A run whose files are still landing waits for a later call. Pass
+    ``longest_run`` while files keep landing, and None once they have all arrived.
+    Audio features whose provider responses come late join their track's run.
+
+    A pass writes the landed ids first (the ledger) and then its manifest rows, which
+    make it count: what an interrupted pass left in the ledger is ignored, and the
+    next call does its work again. So a restart lands no id twice and loses none.
     """
     ensure_checkpoint_dir(spark)
-    ledger = join_path(state, "ledger")
-    manifest_rows = join_path(state, "manifest")
-    base = manifest.select("data_type", "id", "updated_at")
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        tracks = batch.checkpoint(eager=True)
-        runs = tracks.select("batch_id").distinct()
-        artists = records_of_runs(artist_records, runs)
-        known = base.unionByName(read_epochs(spark, manifest_rows, MANIFEST_SCHEMA, before=epoch).drop(EPOCH))
-        plan = ingest.ingest_plan(tracks, artists, known, provider_matches, provider_features)
-        landed = plan["landed"].checkpoint(eager=True)
-        write_epoch(landed, epoch, ledger)
-        write_epoch(landed.where(F.col("data_type") != "audio_features").select(
-            "data_type", "id", F.lit(run_time).cast("timestamp").alias("updated_at")), epoch, manifest_rows)
-
-    stream = read_landing(spark, track_landing, SCHEMAS["track_records"], files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(process), join_path(state, "checkpoints"), "ingest")
-    return read_epochs(spark, ledger, LEDGER_SCHEMA).drop(EPOCH)
+    arrived = {}
+    for name in INGEST_SOURCES:
+        sink = join_path(state, "arrived", name)
+        stream = read_landing(spark, landing[name], SCHEMAS[name], files_per_trigger)
+        writer = stream.writeStream.foreachBatch(lambda df, e, path=sink: write_epoch(df, e, path))
+        run_available(writer, join_path(state, "checkpoints"), name)
+        arrived[name] = read_epochs(spark, sink, SCHEMAS[name]).drop(EPOCH)
+    _ingest_complete_runs(spark, arrived, manifest, state, run_time, longest_run)
+    return _ledger(spark, state).drop(EPOCH)
+
+
+def _ledger(spark: SparkSession, state: str) -> DataFrame:
+    """Landed ids of every finished pass."""
+    finished = read_epochs(spark, join_path(state, "manifest"), MANIFEST_SCHEMA).select(EPOCH).distinct()
+    return read_epochs(spark, join_path(state, "ledger"), LEDGER_SCHEMA).join(finished, EPOCH, "left_semi")
+
+
+def _ingest_complete_runs(spark: SparkSession, arrived: dict[str, DataFrame], manifest: DataFrame, state: str,
+                          run_time: dt.datetime, longest_run: dt.timedelta | None) -> None:
+    ledger_path, manifest_path = join_path(state, "ledger"), join_path(state, "manifest")
+    stored = read_epochs(spark, manifest_path, MANIFEST_SCHEMA)
+    done = stored.where("data_type = 'runs'").select(F.col("id").alias("version"))
+    runs = complete_runs(arrived["track_records"], arrived["artist_records"], longest_run).join(
+        done, "version", "left_anti").checkpoint()
+    known = manifest.select("data_type", "id", "updated_at").unionByName(stored.drop(EPOCH))
+    plan = ingest.ingest_plan(records_of_runs(arrived["track_records"], runs),
+                              records_of_runs(arrived["artist_records"], runs), known,
+                              arrived["provider_matches"], arrived["provider_features"])
+    catalog = plan["landed"].where("data_type <> 'audio_features'").checkpoint()
+    before = _ledger(spark, state).drop(EPOCH)
+    tracks = before.unionByName(catalog).where("data_type = 'tracks'").select(F.col("id").alias("track_id"), "batch_id")
+    waiting = tracks.join(before.where("data_type = 'audio_features'").select(F.col("id").alias("track_id")),
+                          "track_id", "left_anti")
+    features = ingest.resolve_features(waiting, arrived["provider_matches"], arrived["provider_features"]).join(
+        waiting, "track_id").select(F.lit("audio_features").alias("data_type"), F.col("track_id").alias("id"), "batch_id")
+    landed = catalog.unionByName(features).checkpoint()
+    if runs.isEmpty() and landed.isEmpty():
+        return
+    used = read_epochs(spark, ledger_path, LEDGER_SCHEMA).select(EPOCH).unionByName(stored.select(EPOCH))
+    this_pass = (used.agg(F.max(EPOCH)).first()[0] or 0) + 1
+    write_epoch(landed, this_pass, ledger_path)
+    marks = (catalog.select("data_type", "id")
+             .unionByName(runs.select(F.lit("runs").alias("data_type"), F.col("version").alias("id")))
+             .unionByName(spark.range(1).select(F.lit("passes").alias("data_type"), F.lit(str(this_pass)).alias("id"))))
+    write_epoch(marks.withColumn("updated_at", F.lit(run_time).cast("timestamp")), this_pass, manifest_path)
+
+
+# --- DuckDB form used to cross-check the landing lag -----------------------------------------
+
+LANDING_LAG_DAILY_SQL = r"""
+WITH r AS (
+  SELECT CAST(strptime(regexp_extract(file_path, '(\d{8}T\d{6}Z)\.json$', 1), '%Y%m%dT%H%M%SZ') AS TIMESTAMP) AS l,
+         fetched_at FROM track_records)
+SELECT CAST(l AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE floor((epoch_us(l) - epoch_us(fetched_at)) / 1000000) > 86400) AS late,
+       CAST(max(floor((epoch_us(l) - epoch_us(fetched_at)) / 1000000)) AS BIGINT) AS max_lag_seconds
+FROM r GROUP BY ALL
+"""

@@ -2,13 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cadenza import jobs
 from cadenza.operators import cleaning, ingest
-from cadenza.sources.landed import Landed
+from cadenza.sources.landed import SCHEMAS, Landed
 from cadenza.streaming import jobs as streaming
-from tests.compare import spark_rows
+from tests.compare import assert_same, spark_rows
 
 
 def _land(df, folder, stamp, chunks):
@@ -63,34 +65,76 @@ def test_silver_incremental_equals_rebuild_even_out_of_order(spark, sf001, tmp_p
     assert spark_rows(tables["artists"]) == spark_rows(cleaning.clean_artists(landed.artist_records))
 
 
-def test_ingest_stream_equals_batch_ingest(spark, sf001, tmp_path):
+RUN_TIME = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+
+
+def _batch(landed):
+    return spark_rows(ingest.ingest_plan(landed.track_records, landed.artist_records, landed.catalog_manifest,
+                                         landed.provider_matches, landed.provider_features)["landed"])
+
+
+def test_ingest_stream_equals_batch_ingest_over_several_calls(spark, sf001, tmp_path):
     landed = Landed(spark, sf001)
-    tr = landed.track_records
-    run_stamp = F.min(_file_stamp()).over(Window.partitionBy("batch_id"))
-    folder = str(tmp_path / "tracks")
-    _land(tr, folder, run_stamp, 5)
-    at = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
-    args = (landed.artist_records, landed.catalog_manifest, landed.provider_matches, landed.provider_features,
-            str(tmp_path / "state"), at)
-    got = streaming.ingest_stream(spark, folder, *args, files_per_trigger=2)
-    plan = ingest.ingest_plan(tr, landed.artist_records, landed.catalog_manifest, landed.provider_matches,
-                              landed.provider_features)
-    assert spark_rows(got) == spark_rows(plan["landed"])
-    # a second start with nothing new lands nothing more
-    again = streaming.ingest_stream(spark, folder, *args, files_per_trigger=2)
-    assert spark_rows(again) == spark_rows(plan["landed"])
-
-
-def test_ingest_stream_in_one_trigger(spark, sf001, tmp_path):
+    stamps = sorted(r[0] for r in landed.track_records.select(_file_stamp()).distinct().collect())
+    cut = stamps[len(stamps) // 2]
+    folders = {name: str(tmp_path / name) for name in streaming.INGEST_SOURCES}
+    state = str(tmp_path / "state")
+    runs = ingest.run_order(landed.track_records, landed.artist_records)
+    early = runs.where(F.col("stamp") <= cut).select("batch_id")
+    for part in ("left_semi", "left_anti"):
+        for name, folder in folders.items():
+            getattr(landed, name).join(early, "batch_id", part).write.mode("append").parquet(folder)
+        got = streaming.ingest_stream(spark, folders, landed.catalog_manifest, state, RUN_TIME, files_per_trigger=2)
+    assert spark_rows(got) == _batch(landed)
+    # a further start with nothing new lands nothing more
+    again = streaming.ingest_stream(spark, folders, landed.catalog_manifest, state, RUN_TIME)
+    assert spark_rows(again) == _batch(landed)
+
+
+def test_open_run_waits_for_its_last_file(spark, tmp_path):
+    """Run 1 has files 1 and 3, run 2 has file 2; the track of files 2 and 3 belongs to run 1."""
+    folders = {name: str(tmp_path / name) for name in streaming.INGEST_SOURCES}
+    for name, folder in folders.items():
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(folder)
+    manifest = spark.createDataFrame([], SCHEMAS["catalog_manifest"])
+
+    def land(minute, run, track):
+        row = {"file_path": f"top_20260301T00{minute:02d}00Z.json", "pos": 0, "data_type": "user_top_tracks",
+               "time_range": "short_term", "list_rank": 0, "user_id": "u", "batch_id": run, "fetched_at": RUN_TIME,
+               "id": track, "name": track}
+        values = tuple(row.get(f.name) for f in SCHEMAS["track_records"].fields)
+        spark.createDataFrame([values], SCHEMAS["track_records"]).write.mode("append").parquet(folders["track_records"])
+
+    def call(longest=dt.timedelta(minutes=10)):
+        got = streaming.ingest_stream(spark, folders, manifest, str(tmp_path / "state"), RUN_TIME, longest)
+        return spark_rows(got)
+
+    for minute, run, track in ((1, 1, "a"), (2, 2, "x"), (3, 1, "x")):
+        land(minute, run, track)
+        assert call() == []
+    land(12, 3, "c")
+    assert call() == [("tracks", "a", 1), ("tracks", "x", 1)]
+    assert call(None) == [("tracks", "a", 1), ("tracks", "c", 3), ("tracks", "x", 1)]
+
+
+def test_features_land_when_their_responses_come_late(spark, sf001, tmp_path):
     landed = Landed(spark, sf001)
-    folder = str(tmp_path / "tracks")
-    _land(landed.track_records, folder, _file_stamp(), 3)
-    got = streaming.ingest_stream(spark, folder, landed.artist_records, landed.catalog_manifest,
-                                  landed.provider_matches, landed.provider_features, str(tmp_path / "state"),
-                                  dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))
-    plan = ingest.ingest_plan(landed.track_records, landed.artist_records, landed.catalog_manifest,
-                              landed.provider_matches, landed.provider_features)
-    assert spark_rows(got) == spark_rows(plan["landed"])
+    folders = {name: str(tmp_path / name) for name in streaming.INGEST_SOURCES}
+    for name, folder in folders.items():
+        getattr(landed, name).where(F.lit(not name.startswith("provider"))).write.parquet(folder)
+    args = (folders, landed.catalog_manifest, str(tmp_path / "state"), RUN_TIME)
+    first = spark_rows(streaming.ingest_stream(spark, *args))
+    assert first == [r for r in _batch(landed) if r[0] != "audio_features"]
+    for name in ("provider_matches", "provider_features"):
+        getattr(landed, name).write.mode("append").parquet(folders[name])
+    assert spark_rows(streaming.ingest_stream(spark, *args)) == _batch(landed)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("landing_lag_daily", streaming.LANDING_LAG_DAILY_SQL), ("silver_incremental", cleaning.CLEAN_TRACKS_SQL),
+    ("ingest_stream", ingest.INGEST_RUN_SQL)])
+def test_streaming_queries_match_sql(spark, sf001, duck001, name, sql):
+    assert_same(getattr(jobs, name)(spark, sf001), duck001, sql)
 
 
 def test_records_of_runs(spark):

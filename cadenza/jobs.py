@@ -153,8 +153,10 @@ def test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Differences between the silver and gold tables and their contracts."""
-    return checks.schema_drift(Catalog(spark, tables_dir))
+    """Differences between the silver and gold tables, as stored, and their contracts."""
+    folder = join_path(warehouse_dir(spark), "tables")
+    checks.store_tables(Catalog(spark, tables_dir), folder)
+    return checks.schema_drift(spark, folder)
 
 
 # --- features, model and recommendations ------------------------------------------------
@@ -465,7 +467,7 @@ def write_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze-to-silver job with quality and contract gates."""
-    status, _ = run_silver(spark, tables_dir, join_path(warehouse_dir(spark), "silver"))
+    status, _ = run_silver(Catalog(spark, tables_dir), join_path(warehouse_dir(spark), "silver"))
     return status
 
 

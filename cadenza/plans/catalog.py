@@ -1,4 +1,4 @@
-"""Lazy silver and gold views over one folder of landed tables.
+"""Lazy silver and gold views over one folder of landed tables, or over bronze files.
 
 Nothing here runs a job: each property returns the DataFrame plan, so a query
 that needs, say, ``dim_tracks`` and ``dim_artists`` shares one definition of the
@@ -12,14 +12,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import cleaning, gold
+from cadenza.sources.bronze import BronzeRecords
 from cadenza.sources.landed import Landed
 
 
 class Catalog:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, landed: Landed | BronzeRecords | None = None):
         self.spark = spark
-        self.tables_dir = tables_dir
-        self.landed = Landed(spark, tables_dir)
+        self.landed = landed or Landed(spark, tables_dir)
 
     @cached_property
     def silver_tracks(self) -> DataFrame:

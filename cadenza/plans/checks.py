@@ -3,12 +3,13 @@ the silver tables of one catalog (plus the gold tables for drift)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cadenza import contracts
 from cadenza.operators import quality
 from cadenza.operators.cleaning import CLEAN_ARTISTS_SQL, CLEAN_AUDIO_FEATURES_SQL, CLEAN_TRACKS_SQL
 from cadenza.plans.catalog import Catalog
+from cadenza.session import join_path
 
 SILVER_CONTRACTS = [
     ("tracks", contracts.SILVER_TRACKS),
@@ -123,20 +124,19 @@ FROM v_{name}""".replace(f"FROM v_{name}", f"FROM (SELECT id FROM ({CONTRACT_VIO
     for name, _ in SILVER_CONTRACTS)
 
 
-def schema_drift(cat: Catalog) -> DataFrame:
-    tables = {
-        "tracks": (cat.silver_tracks.schema, contracts.SILVER_TRACKS),
-        "audio_features": (cat.silver_audio_features.schema, contracts.SILVER_AUDIO_FEATURES),
-        "artists": (cat.silver_artists.schema, contracts.SILVER_ARTISTS),
-        "dim_tracks": (cat.dim_tracks.schema, contracts.GOLD_DIM_TRACKS),
-        "dim_artists": (cat.dim_artists.schema, contracts.GOLD_DIM_ARTISTS),
-        "fact_audio_features": (cat.fact_audio_features.schema, contracts.GOLD_FACT_AUDIO_FEATURES),
-    }
-    return quality.schema_differences(cat.spark, tables)
+STORED_CONTRACTS = {**dict(SILVER_CONTRACTS), "dim_tracks": contracts.GOLD_DIM_TRACKS,
+                    "dim_artists": contracts.GOLD_DIM_ARTISTS, "fact_audio_features": contracts.GOLD_FACT_AUDIO_FEATURES}
 
 
-def stored_schema_drift(cat: Catalog, stored: dict[str, DataFrame]) -> DataFrame:
-    """Drift of tables read back from storage, keyed by contract name."""
-    registry = {c.name: c for c in contracts.REGISTRY.values()}
-    return quality.schema_differences(cat.spark, {n: (df.schema, registry[n]) for n, df in stored.items()})
+def store_tables(cat: Catalog, folder: str) -> None:
+    """Write every silver and gold table to ``folder``, whether or not it would pass its gate."""
+    gold = {name: getattr(cat, name) for name in ("dim_tracks", "dim_artists", "fact_audio_features")}
+    for name, df in (silver_tables(cat) | gold).items():
+        df.write.mode("overwrite").parquet(join_path(folder, name))
 
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the silver and gold tables stored in ``folder`` differ from their contracts."""
+    return quality.schema_differences(spark, {
+        name: (spark.read.parquet(join_path(folder, name)).schema, contract)
+        for name, contract in STORED_CONTRACTS.items()})

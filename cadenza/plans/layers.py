@@ -38,15 +38,16 @@ def _gate(df: DataFrame, contract: contracts.Contract, table_name: str, validate
     return not failures, info
 
 
-def run_silver(spark: SparkSession, tables_dir: str, silver_dir: str) -> tuple[DataFrame, dict]:
+def run_silver(cat: Catalog, silver_dir: str) -> tuple[DataFrame, dict]:
     """Clean, gate and overwrite the three silver tables in order.
 
     A type without landed rows is skipped; the first failing table is not
     written and blocks the rest; tables written before it stay written.
-    Returns the status rows and the per-table quality details.
+    The quality reports of the checked tables are stored beside them, as
+    ``quality_reports``.  Returns the status rows and the per-table details.
     """
+    spark = cat.spark
     ensure_checkpoint_dir(spark)
-    cat = Catalog(spark, tables_dir)
     builders = {"tracks": lambda: cat.silver_tracks, "audio_features": lambda: cat.silver_audio_features,
                 "artists": lambda: cat.silver_artists}
     rows, details, blocked = [], {}, False
@@ -67,6 +68,8 @@ def run_silver(spark: SparkSession, tables_dir: str, silver_dir: str) -> tuple[D
         else:
             rows.append((name, "failed", count))
             blocked = True
+    spark.createDataFrame([d["report"] for d in details.values()], quality.QUALITY_SCHEMA).write.mode("overwrite").parquet(
+        join_path(silver_dir, "quality_reports"))
     return spark.createDataFrame(rows, RUN_SCHEMA), details
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.sources.landed import SCHEMAS
+
 # A partition name must be entirely letters, digits, '_' or '-'.
 SAFE_PARTITION = re.compile(r"[a-zA-Z0-9_-]+")
 PARTITION_COLUMNS = ["data_type", "partition", "day", "batch_id"]
@@ -70,6 +72,29 @@ def read_bronze_files(spark: SparkSession, root: str, schema: T.StructType) -> D
     return spark.read.schema(full).json(root)
 
 
+class BronzeRecords:
+    """The record tables that silver cleans, read from the bronze files of ingest passes.
+
+    Only the folders of the record types in question are read.
+    """
+
+    TYPES = {"track_records": ("tracks", "user_top_tracks"),
+             "artist_records": ("artists", "user_top_artists", "followed_artists"),
+             "feature_records": ("audio_features",)}
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.TYPES:
+            raise AttributeError(name)
+        layout = {"data_type", "time_range", "batch_id"}
+        payload = T.StructType([f for f in SCHEMAS[name].fields if f.name not in layout])
+        rows = read_bronze_files(self.spark, self.root, payload).where(F.col("data_type").isin(*self.TYPES[name]))
+        rows = rows.withColumnRenamed("partition", "time_range")
+        return rows.select(*[c for c in SCHEMAS[name].names if c in rows.columns])
+
+
 def landed_summary(landed: DataFrame) -> DataFrame:
     """Records per (data_type, partition, day) as a reader finds them."""
     return landed.groupBy("data_type", "partition", "day").agg(F.count(F.lit(1)).alias("records"))

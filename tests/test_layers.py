@@ -1,21 +1,55 @@
 """Gated layer jobs: gates, blocking, skipping and written tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza import contracts
 from cadenza.operators import quality
+from cadenza.plans import model
 from cadenza.plans.catalog import Catalog
+from cadenza.plans.ingest import run_ingest
 from cadenza.plans.layers import run_gold, run_silver
+from cadenza.plans.serving import score_requests
+from cadenza.sources.bronze import BronzeRecords
+from cadenza.sources.landed import SCHEMAS, Landed
 
 
 def test_silver_run_blocks_after_failure(spark, sf001, tmp_path):
-    status, details = run_silver(spark, sf001, str(tmp_path / "silver"))
+    status, details = run_silver(Catalog(spark, sf001), str(tmp_path / "silver"))
     got = {r["table_name"]: (r["status"], r["rows"]) for r in status.collect()}
     assert got["tracks"][0] == "failed" and got["tracks"][1] > 0
     assert got["audio_features"] == ("blocked", None) and got["artists"] == ("blocked", None)
     assert details["tracks"]["validation"]["invalid"] > 0
     assert not (tmp_path / "silver" / "tracks").exists()
+    reports = spark.read.parquet(str(tmp_path / "silver" / "quality_reports")).collect()
+    assert [(r["table_name"], r["row_count"]) for r in reports] == [("tracks", got["tracks"][1])]
+
+
+def test_every_stage_reads_what_the_last_one_stored(spark, sf001, tmp_path):
+    """Ingest, silver, gold, training and serving over stored tables, with numbers that pass the gates."""
+    tables, lake = str(tmp_path / "tables"), str(tmp_path / "lake")
+    landed = Landed(spark, sf001)
+    for name in SCHEMAS:
+        df = getattr(landed, name)
+        if "popularity" in df.columns:
+            df = df.withColumn("popularity", F.least(F.greatest("popularity", F.lit(0)), F.lit(100)))
+        if "duration_ms" in df.columns:
+            df = df.withColumn("duration_ms", F.greatest("duration_ms", F.lit(0)))
+        df.write.parquet(f"{tables}/{name}.parquet")
+    spark.createDataFrame([], SCHEMAS["catalog_manifest"]).write.mode("overwrite").parquet(f"{tables}/catalog_manifest.parquet")
+    ids = run_ingest(spark, tables, lake, dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))
+    status, details = run_silver(Catalog(spark, landed=BronzeRecords(spark, f"{lake}/bronze")), f"{lake}/silver")
+    assert [r["status"] for r in status.collect()] == ["written"] * 3, details
+    silver = {name: spark.read.parquet(f"{lake}/silver/{name}") for name in ("tracks", "artists", "audio_features")}
+    found = ids.where("data_type = 'audio_features'").select("id")
+    assert silver["audio_features"].join(found, F.col("track_id") == F.col("id"), "left_anti").isEmpty()
+    run_gold(spark, silver["tracks"], silver["artists"], silver["audio_features"], f"{lake}/gold", database=None)
+    fact, dim = (spark.read.parquet(f"{lake}/gold/{name}") for name in ("fact_audio_features", "dim_tracks"))
+    model.save(model.fit(spark, fact, dim, landed.taste_weights), f"{lake}/model")
+    recs = score_requests(model.load(spark, f"{lake}/model"), landed.rec_requests).recommendations
+    assert not recs.isEmpty() and recs.join(dim, "track_id", "left_anti").isEmpty()
 
 
 def test_gold_run_writes_and_tests(spark, sf001, tmp_path):

@@ -1,9 +1,11 @@
 """Quality, contract and data-test queries against DuckDB SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza import jobs
 from cadenza.plans import checks, data_tests
+from cadenza.plans.catalog import Catalog
 from tests.compare import assert_same
 
 CASES = [
@@ -32,6 +34,16 @@ def test_schema_drift_empty_for_built_tables(spark, sf001):
     assert jobs.schema_drift(spark, sf001).count() == 0
 
 
+def test_schema_drift_finds_changed_stored_tables(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    checks.store_tables(Catalog(spark, sf001), folder)
+    artists = spark.read.parquet(f"{folder}/artists")
+    changed = artists.withColumn("popularity", F.col("popularity").cast("string")).drop("name").withColumn("note", F.lit("x"))
+    changed.checkpoint().write.mode("overwrite").parquet(f"{folder}/artists")
+    got = {(r["table_name"], r["column_name"], r["issue"]) for r in checks.schema_drift(spark, folder).collect()}
+    assert got == {("artists", "popularity", "retyped"), ("artists", "name", "missing"), ("artists", "note", "extra")}
+
+
 def test_test_suite_reports_every_declared_check(spark, sf001):
     rows = jobs.test_suite(spark, sf001).collect()
     assert len(rows) == 37

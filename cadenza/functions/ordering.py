@@ -47,8 +47,9 @@ def ordered_offsets(counts: DataFrame, order_cols: str | Sequence[str], count_co
     say) is split across range partitions by the later columns.
     """
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    parts = partitions or counts.sparkSession.sparkContext.defaultParallelism
-    tagged = (counts.repartitionByRange(parts, *[F.col(c) for c in cols])
+    # Without a number, Spark sizes the range partitions by their data.
+    number = [partitions] if partitions else []
+    tagged = (counts.repartitionByRange(*number, *[F.col(c) for c in cols])
               .withColumn("_part", F.spark_partition_id()).checkpoint())
     totals = tagged.groupBy("_part").agg(F.sum(count_col).alias("_pn"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

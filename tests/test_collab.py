@@ -158,3 +158,23 @@ def test_long_table_svd_near_optimal_for_full_rank(spark):
     best = np.linalg.norm(a - (u[:, :2] * s[:2]) @ vt[:2])
     got = np.linalg.norm(a - _rebuild(users, items, a.shape))
     assert got <= best * 1.01
+
+
+def test_interrupted_save_leaves_the_stored_model_in_use(spark, tmp_path):
+    def made(k):
+        one = spark.createDataFrame([(k,)], "k int")
+        return model_plan.Model(one, one, one, one, one)
+
+    def current():
+        stored = model_plan.load(spark, path)
+        return [getattr(stored, name).first()["k"] for name in (*model_plan.TABLES, "metadata")]
+
+    path = str(tmp_path / "model")
+    model_plan.save(made(1), path)
+    broken = made(2)
+    broken.item_factors = None
+    with pytest.raises(AttributeError):
+        model_plan.save(broken, path)
+    assert current() == [1] * 5
+    model_plan.save(made(3), path)
+    assert current() == [3] * 5

@@ -7,7 +7,6 @@ apart then makes the scores honest probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ SAMPLE = 4000
 #: Characters that are spread out to n-grams at once.
 SPAN = 1 << 20
 EPOCHS, ALPHA, BETA, L1, L2 = 3, 0.5, 1.0, 0.02, 0.05
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(text: str) -> Iterator[np.ndarray]:
@@ -68,7 +66,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, n = np.zeros(len(self.languages)), 0
         for part in grams(text):
@@ -110,11 +108,12 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
     All of them give the document frequencies; a share of about ``sample``, by a
     hash of the text, trains the weights, a fifth of it only the temperature.
+    Copies of a text count once there, so that the share stays as small as that.
     """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     seen, texts = document_frequencies(docs)
     idf = np.log((1 + texts) / (1 + seen))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(1, texts))) < sample)
+    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(1, texts))) < sample).distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

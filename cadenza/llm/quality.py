@@ -110,13 +110,13 @@ def fit_grades(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Grad
     """Learns grades from rated documents: toxic, else poor, else good.
 
     Of more than ``sample`` ratings, a share chosen by a hash of doc_id is used.
-    Ratings without a quality or a document do not count. Without any, every
+    Ratings without a quality or a document do not count, and repeated ones count once. Without any, every
     document gets the top grade.
     """
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    rated = labels.select(F.col("doc_id").cast("long"), grade.alias("grade")).where("grade IS NOT NULL AND doc_id IS NOT NULL")
+    rated = labels.select(F.col("doc_id").cast("long"), grade.alias("grade")).where("grade IS NOT NULL AND doc_id IS NOT NULL").distinct()
     chosen = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rated.count()))) < sample)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id").distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +125,7 @@ def fit_grades(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Grad
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([r.astype("<i4").tobytes() for r in rows], pa.binary())],
                                              ["grade", "features"])
 
-    found = texts.select("text", "grade").mapInArrow(extract, "grade int, features binary").toArrow()
+    found = texts.select("text", "grade").mapInArrow(extract, "grade int, features binary").toArrow().sort_by([("grade", "ascending"), ("features", "ascending")])
     if not len(found):
         return GradeModel(np.zeros(FEATURES), np.array([-30.0, -29.0]))
     rows = [np.frombuffer(f.as_py(), "<i4") for f in found["features"]]

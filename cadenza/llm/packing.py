@@ -21,8 +21,8 @@ from cadenza.session import ensure_checkpoint_dir
 RANKS = "byte_bpe_50k.tiktoken"
 WINDOW = 2048
 END_ID = 1
-#: Documents that share one level array; the number of arrays grows with the input.
-SHARD_DOCUMENTS = 8192
+#: Pieces that share one level array; the number of arrays grows with the input.
+SHARD_PIECES = 8192
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -101,14 +101,15 @@ def place(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.nda
 def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
     """Places every piece of every document: the columns of ``token_pieces``, sequence_id and offset.
 
-    Documents are dealt by a hash of their id to groups of about
-    ``SHARD_DOCUMENTS``; each group fills its own windows in order of doc_id.
+    Pieces are dealt by a hash to groups of about ``SHARD_PIECES``, which also splits
+    very long documents and rows without an id; each group fills its own windows in
+    order of doc_id.
     Repeated rows are packed as often as they occur. Columns besides doc_id and
     text are not looked at.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     pieces = token_pieces(docs, ranks_file, window, with_ids=with_ids).checkpoint()
-    shards = max(1, -(-pieces.where("start = 0").count() // SHARD_DOCUMENTS))
+    shards = max(1, -(-pieces.count() // SHARD_PIECES))
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "doc_tokens", "ids_crc32", "start"], kind="stable")
@@ -117,7 +118,7 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, with_ids: bool
         return group.drop(columns="shard")
 
     schema = PIECES + (", ids array<int>" if with_ids else "") + ", offset long, sequence_id long"
-    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shards)))
             .groupBy("shard").applyInPandas(fill, schema))
 
 

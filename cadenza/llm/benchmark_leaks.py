@@ -35,8 +35,7 @@ def _lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text_bytes(pc.utf8_lower(texts))
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    size = max(1, min(SHINGLE_WORDS, len(words)))
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
         total = (total ^ words[k : k + len(total)]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k)
@@ -58,14 +57,15 @@ class Items:
             if not len(words):
                 continue
             lengths = np.add.reduceat((TERMS[data] > 0).astype(float), starts)
-            weights = np.convolve(lengths, np.ones(min(SHINGLE_WORDS, len(words))), "valid")
+            length = min(SHINGLE_WORDS, len(words))
+            weights = np.convolve(lengths, np.ones(length), "valid")
             step = BLOCK_WORDS if len(words) >= 3 * BLOCK_WORDS else 1
             blocks = (len(words) - step + 1) // step
             for phase in range(step):
                 ones = _bits(words[phase : phase + blocks * step]).sum(axis=0)
                 mark = np.packbits(2 * ones >= blocks * step)
                 groups[step, blocks].append((mark, len(self.items), phase))
-            self.items.append((item_id, len(words), _shingles(words), weights))
+            self.items.append((item_id, len(words), _shingles(words, length), weights))
         self.groups = {}
         for key, rows in groups.items():
             marks = np.array([r[0] for r in rows])
@@ -99,14 +99,14 @@ class Items:
                         for i, entry in self._close(marks, step, size):
                             if at + i + size <= limit[at + i]:
                                 item, phase = entry
-                                near.add((int(word[at + i]) - phase, item))
+                                near.add((int(word[at + i]) - phase, int(word[at + i]), item))
         found: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, item in sorted(near):
-            row = int(np.searchsorted(bounds, start + BLOCK_WORDS, "right")) - 1
+        for start, inside, item in sorted(near):
+            row = int(np.searchsorted(bounds, inside, "right")) - 1
             low = max(int(bounds[row]), start - SHINGLE_WORDS)
             _, size, shingles, weights = self.items[item]
             high = min(int(bounds[row + 1]), start + size + SHINGLE_WORDS)
-            share = float(weights[np.isin(shingles, _shingles(words[low:high]))].sum() / weights.sum())
+            share = float(weights[np.isin(shingles, _shingles(words[low:high], min(SHINGLE_WORDS, size)))].sum() / weights.sum())
             if share >= SIMILARITY and share > found.get((row, item), (0, 0))[0]:
                 found[row, item] = share, max(0, start - int(bounds[row]))
         return found
@@ -149,7 +149,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and item found in it: doc_id, item_id, similarity, start_word.
 
     similarity is the share (0.8 to 1) of the item's five-word shingles, weighted
-    by their letters, that the passage holds; start_word is where it begins.
+    by their letters, that the passage holds; start_word is where it begins. An item
+    of fewer words is one shingle.
     Case, white space and punctuation do not matter. Null or empty texts and items match
     nothing. Repeated rows are reported as often as they occur.
     """

@@ -87,11 +87,14 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     edited = items[3][1].split()
     edited[30] = "changed"
     rows += [(500, fill(7) + " " + " ".join(edited)), (501, fill(400)), (502, items[0][1])]
-    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")
+    short = "zebra quagga okapi"
+    items.append((20, short))
+    rows += [(503, f"{fill(20)} {short}"), (504, short), (505, None), (506, fill(3))]
+    docs, benchmark = documents(spark, rows).repartition(1), spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(100 + 10 * i + k, i) for i in range(4) for k in range(5)} | {(500, 3), (502, 0)}
+    assert found == {(100 + 10 * i + k, i) for i in range(4) for k in range(5)} | {(500, 3), (502, 0), (503, 20), (504, 20)}
     kept = benchmark_leaks.without_leaks(docs, benchmark)
-    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 6, 7, 8, 501} and kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 6, 7, 8, 501, 505, 506} and kept.columns == docs.columns
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -116,7 +119,7 @@ def test_language_of_unseen_texts(spark):
     rng = random.Random(3)
     alphabet = {"aa": "abcde", "bb": "defgh", "cc": "éèàüö"}
     rows = [(i, " ".join("".join(rng.choices(alphabet[k], k=5)) for _ in range(12)), k) for i, k in enumerate(list(alphabet) * 150)]
-    docs = spark.createDataFrame(rows + [(-1, None, "aa"), (-2, "12 !", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(-1, None, "aa"), (-2, "12² !", None)], "doc_id long, text string, lang string")
     model = language.train(docs.where("doc_id < 300"))
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, model).collect()}
     assert got[-1] == got[-2] == ("und", 0.0)

@@ -8,7 +8,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +38,15 @@ def _encoding(ranks_file: str) -> tiktoken.Encoding:
     return _encodings[ranks_file]
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = END_ID,
-                 with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Token ids of every whole text, cut into full windows and a rest.
 
     One row per piece: doc_id, start (ids of the document before it), length,
     ids_crc32 over the little-endian 32-bit ids, doc_tokens, and the ids
-    themselves if asked for. ``end_id`` closes each document, so a null or empty
-    text has one token.
+    themselves, little-endian in 16 bits each if all of the piece fit, else in 32.
+    ``end_id`` closes each document, so a null or empty text has one token.
     """
-    schema = PIECES + (", ids array<int>" if with_ids else "")
+    schema = PIECES + ", ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks_file)
@@ -60,8 +58,9 @@ def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id:
                     ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start : start + window]
-                        rows.append((name, start, len(piece), zlib.crc32(piece), len(ids), piece)[: 5 + with_ids])
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.list_(pa.int32())])]
+                        short = piece.astype("<u2") if piece.max() < 1 << 16 else piece
+                        rows.append((name, start, len(piece), zlib.crc32(piece), len(ids), short.tobytes()))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in schema.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
@@ -99,30 +98,42 @@ def place(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.nda
 
 
 def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, with_ids: bool = False) -> DataFrame:
-    """Places every piece of every document: the columns of ``token_pieces``, sequence_id and offset.
+    """Moves every piece of every document into a sequence: the columns of ``token_pieces``, offset and sequence_id.
 
     Pieces are dealt by a hash to groups of about ``SHARD_PIECES``, which also splits
     very long documents and rows without an id; each group fills its own windows in
-    order of doc_id.
+    order of doc_id. The pieces of a sequence follow each other by offset.
+    ids_crc32 is taken from the filled sequence; the ids themselves are returned if asked for.
     Repeated rows are packed as often as they occur. Columns besides doc_id and
     text are not looked at.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    pieces = token_pieces(docs, ranks_file, window, with_ids=with_ids).checkpoint()
+    pieces = token_pieces(docs, ranks_file, window).checkpoint()
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "doc_tokens", "ids_crc32", "start"], kind="stable")
-        number, group["offset"] = place(group["length"].to_numpy(), window)
-        group["sequence_id"] = (int(group["shard"].iloc[0]) << 32) + number
-        return group.drop(columns="shard")
+    def fill(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("doc_id", "doc_tokens", "ids_crc32", "start")])
+        number, offset = place(group["length"].to_numpy(), window)
+        order = np.lexsort((offset, number))
+        group, number, offset = group.take(order), number[order], offset[order]
+        sequences = np.zeros((number[-1] + 1, window), "<i4")
+        parts = []
+        for k, at, size, ids in zip(number.tolist(), offset.tolist(), group["length"].to_pylist(), group["ids"]):
+            parts.append(sequences[k, at : at + size])
+            parts[-1][:] = np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // size}")
+        columns = {c: group[c] for c in ("doc_id", "start", "length")}
+        columns |= {"ids_crc32": pa.array([zlib.crc32(p) for p in parts], pa.int64()), "doc_tokens": group["doc_tokens"]}
+        if with_ids:
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            columns["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(parts))
+        return pa.table(columns | {"offset": offset, "sequence_id": (group["shard"][0].as_py() << 32) + number})
 
     schema = PIECES + (", ids array<int>" if with_ids else "") + ", offset long, sequence_id long"
     return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(fill, schema))
+            .groupBy("shard").applyInArrow(fill, schema))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole documents table packed into sequences of 2048 tokens."""
+    """The whole documents table packed into sequences of 2048 tokens, with a digest of each piece's ids."""
     return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"),
                 os.path.join(os.environ["TOKENIZER_DIR"], RANKS))

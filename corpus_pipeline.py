@@ -32,7 +32,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS), with_ids=True)
 
 
 STAGES = [

@@ -1,11 +1,13 @@
 """Text operators on small invented tables, odd rows included."""
 
+import os
 import random
 import zlib
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cadenza.llm import benchmark_leaks, exact_duplicates, language, language_model, line_duplicates, packing, quality
 from tests.compare import assert_same
 from tests.llm.tables import in_duckdb
@@ -78,6 +80,19 @@ def test_packing_round_trip(spark, ranks_file):
     assert packing.pack(documents(spark, rows).limit(0), ranks_file).count() == 0
 
 
+def test_packed_corpus_holds_the_texts(spark, ranks_file, monkeypatch):
+    folder, name = os.path.split(ranks_file)
+    monkeypatch.setenv("TOKENIZER_DIR", folder)
+    monkeypatch.setattr(packing, "RANKS", name)
+    docs = documents(spark, [(1, "one text"), (2, "long " * 1000), (3, None)])
+    packed = corpus_pipeline.packed(spark, docs, "")
+    texts = {}
+    for r in sorted(packed.collect(), key=lambda r: r.start):
+        texts[r.doc_id] = texts.get(r.doc_id, []) + r.ids
+    assert texts == {1: [*b"one text", 1], 2: [*b"long " * 1000, 1], 3: [1]}
+    assert sorted(packing.pack(docs, ranks_file).collect()) == sorted(packed.drop("ids").collect())
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 8)))

@@ -1,11 +1,9 @@
 """Finds passages of benchmark items in documents, and drops documents that hold any.
 
-Every item is compared with windows of its own size. A window's SimHash bit is
-the majority of that bit over its words; windows slide by blocks of words, and
-each item has one fingerprint per way in which blocks can fall on it, so the
-step loses no passage. Fingerprints within ``RADIUS`` bits agree in at least one
-of ``RADIUS + 1`` bytes, which index the items. What an index finds is decided
-by the share of the item's weighted five-word shingles in the passage.
+What counts is the share of an item's five-word shingles, weighted by their
+letters, that a passage holds. Of each item, shingles that weigh more than a
+passage may lack are indexed, the rarest first; so every passage that is similar
+enough holds an indexed one, wherever the item was cut or edited.
 """
 
 from __future__ import annotations
@@ -21,12 +19,10 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.words import SLICE, TERMS, hash_words, row_slices, text_bytes
 
-RADIUS = 7
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BLOCK_WORDS = 4
-#: Blocks of words that are spread out to single bits at once.
-SPAN = 1 << 15
+#: Bits of a shingle's hash that tell most shingles without an item apart from the others.
+TABLE_BITS = 24
 #: Characters of benchmark text that a task holds at once; more items take another pass over the documents.
 PASS_CHARACTERS = 1 << 24
 
@@ -42,12 +38,8 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def _bits(words: np.ndarray) -> np.ndarray:
-    return np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-
-
 class Items:
-    """Benchmark items by window size, with their fingerprints indexed by each byte."""
+    """Benchmark items with an index of some of their shingles, by shingle length."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, groups = [], defaultdict(list)
@@ -56,77 +48,77 @@ class Items:
             words, starts, _ = hash_words(data, offsets, TERMS)
             if not len(words):
                 continue
-            lengths = np.add.reduceat((TERMS[data] > 0).astype(float), starts)
+            letters = np.add.reduceat((TERMS[data] > 0).astype(float), starts)
             length = min(SHINGLE_WORDS, len(words))
-            weights = np.convolve(lengths, np.ones(length), "valid")
-            step = BLOCK_WORDS if len(words) >= 3 * BLOCK_WORDS else 1
-            blocks = (len(words) - step + 1) // step
-            for phase in range(step):
-                ones = _bits(words[phase : phase + blocks * step]).sum(axis=0)
-                mark = np.packbits(2 * ones >= blocks * step)
-                groups[step, blocks].append((mark, len(self.items), phase))
-            self.items.append((item_id, len(words), _shingles(words, length), weights))
-        self.groups = {}
-        for key, rows in groups.items():
-            marks = np.array([r[0] for r in rows])
-            index = []
-            for byte in range(RADIUS + 1):
-                order = np.argsort(marks[:, byte], kind="stable")
-                index.append((order, np.searchsorted(marks[order, byte], np.arange(257))))
-            self.groups[key] = marks.view(np.uint64).ravel(), np.array([r[1:] for r in rows]), index
+            shingles, first, which = np.unique(_shingles(words, length), return_index=True, return_inverse=True)
+            weights = np.bincount(which, np.convolve(letters, np.ones(length), "valid"))
+            groups[length].append(len(self.items))
+            self.items.append((item_id, len(words), shingles, weights, first))
+        self.longest = np.array([_longest(size) for _, size, *_ in self.items])
+        self.index = {length: self._indexed(members) for length, members in groups.items()}
+
+    def _indexed(self, members: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Indexed shingles in order, the item of each, and which hash prefixes occur."""
+        known, held = np.unique(np.concatenate([self.items[m][2] for m in members]), return_counts=True)
+        keys = []
+        for m in members:
+            _, _, shingles, weights, _ = self.items[m]
+            rarest = np.argsort(held[np.searchsorted(known, shingles)], kind="stable")
+            enough = np.cumsum(weights[rarest]) > (1 - SIMILARITY + 1e-9) * weights.sum()
+            keys.append(shingles[rarest[: int(np.argmax(enough)) + 1]])
+        owners, keys = np.repeat(members, [len(k) for k in keys]), np.concatenate(keys)
+        order, seen = np.argsort(keys, kind="stable"), np.zeros(1 << TABLE_BITS, bool)
+        seen[keys >> np.uint64(64 - TABLE_BITS)] = True
+        return keys[order], owners[order], seen
 
     def find(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """(row, position of the item) -> (similarity, first word of the passage)."""
-        near = set()
-        for step in {s for s, _ in self.groups}:
-            blocks = np.diff(bounds) // step
-            ends = np.cumsum(blocks)
-            first = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - blocks, blocks)
-            word = np.repeat(bounds[:-1], blocks) + first * step
-            limit = np.repeat(ends, blocks)
-            sizes = sorted(b for s, b in self.groups if s == step)
-            for at in range(0, len(word), SPAN):
-                part = word[at : at + SPAN + sizes[-1]]
-                sums = np.zeros((len(part) + 1, 64), np.uint16)
-                for k in range(step):
-                    sums[1:] += _bits(words[part + k])
-                np.cumsum(sums, axis=0, out=sums)
-                for size in sizes:
-                    starts = min(SPAN, len(part) - size + 1)
-                    if starts > 0:
-                        ones = sums[size : size + starts] - sums[:starts]
-                        marks = np.packbits(ones >= (size * step + 1) // 2, axis=1)
-                        for i, entry in self._close(marks, step, size):
-                            if at + i + size <= limit[at + i]:
-                                item, phase = entry
-                                near.add((int(word[at + i]) - phase, int(word[at + i]), item))
         found: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, inside, item in sorted(near):
-            row = int(np.searchsorted(bounds, inside, "right")) - 1
-            low = max(int(bounds[row]), start - SHINGLE_WORDS)
-            _, size, shingles, weights = self.items[item]
-            high = min(int(bounds[row + 1]), start + size + SHINGLE_WORDS)
-            share = float(weights[np.isin(shingles, _shingles(words[low:high], min(SHINGLE_WORDS, size)))].sum() / weights.sum())
-            if share >= SIMILARITY and share > found.get((row, item), (0, 0))[0]:
-                found[row, item] = share, max(0, start - int(bounds[row]))
+        for length, (keys, owners, seen) in self.index.items():
+            shingles = _shingles(words, length)
+            at = np.flatnonzero(seen[shingles >> np.uint64(64 - TABLE_BITS)])
+            rows = np.searchsorted(bounds, at, "right") - 1
+            inside = at + length <= bounds[rows + 1]
+            at, rows = at[inside], rows[inside]
+            low = np.searchsorted(keys, shingles[at])
+            n = np.searchsorted(keys, shingles[at], "right") - low
+            if not n.sum():
+                continue
+            items = owners[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)]
+            at, rows = np.repeat(at, n), np.repeat(rows, n)
+            order = np.lexsort((at, items))
+            at, rows, items = at[order], rows[order], items[order]
+            most = self.longest[items]
+            new = np.flatnonzero((np.diff(items) != 0) | (np.diff(rows) != 0) | (np.diff(at) > most[1:])) + 1
+            for a, b in zip([0, *new.tolist()], [*new.tolist(), len(at)]):
+                row, item = int(rows[a]), int(items[a])
+                start = max(int(bounds[row]), int(at[a] - most[a]))
+                end = min(int(bounds[row + 1]), int(at[b - 1] + most[a]))
+                share, first = self._best(item, shingles[start : end - length + 1], int(most[a]) - length + 1)
+                if share >= SIMILARITY and share > found.get((row, item), (0, 0))[0]:
+                    found[row, item] = share, max(0, start + first - int(bounds[row]))
         return found
 
-    def _close(self, marks: np.ndarray, step: int, size: int) -> Iterator[tuple[int, tuple[int, int]]]:
-        """Windows within the radius of an item's fingerprint, and that fingerprint's (item, phase)."""
-        prints, entries, index = self.groups[step, size]
-        whole = marks.view(np.uint64).ravel()
-        for byte, (order, starts) in enumerate(index):
-            value = marks[:, byte]
-            counts = np.diff(starts)[value]
-            rows = np.flatnonzero(counts)
-            n = counts[rows]
-            ends = np.cumsum(n)
-            if not len(ends):
-                continue
-            at = order[np.arange(ends[-1]) - np.repeat(ends - n - starts[value[rows]], n)]
-            rows = np.repeat(rows, n)
-            hit = np.bitwise_count(whole[rows] ^ prints[at]) <= RADIUS
-            yield from zip(rows[hit].tolist(), map(tuple, entries[at[hit]].tolist()))
+    def _best(self, item: int, shingles: np.ndarray, span: int) -> tuple[float, int]:
+        """Largest share of the item within ``span`` shingles in a row, each counted once, and where the item starts there."""
+        _, _, own, weights, first = self.items[item]
+        which = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        at = np.flatnonzero(own[which] == shingles)
+        which = which[at]
+        order = np.argsort(which, kind="stable")
+        before = np.full(len(at), -1)
+        again = np.flatnonzero(np.diff(which[order]) == 0)
+        before[order[again + 1]] = at[order[again]]
+        since = np.maximum(before, at - span) + 1
+        size = len(shingles) + 1
+        held = np.cumsum(np.bincount(np.maximum(since, 0), weights[which], size) - np.bincount(at + 1, weights[which], size))[at]
+        best = int(np.argmax(held))
+        return float(held[best] / weights.sum()), int(at[best] - first[which[best]])
+
+
+def _longest(words: int) -> int:
+    """Words that a passage of an item may span, since words can be put in between."""
+    return words + max(2 * SHINGLE_WORDS, words // 4)
 
 
 def _passes(benchmark: DataFrame) -> Iterator[Items]:

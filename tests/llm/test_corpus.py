@@ -113,6 +113,28 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     assert benchmark_leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_cut_and_edited_passages_are_found(spark):
+    rng = random.Random(6)
+    fill = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    items, rows, leaks = [], [], set()
+    for size in [20, 50, 100, 200, 500] * 8:
+        item, cut = fill(size), int(0.15 * size)
+        edited, longer = list(item), list(item)
+        for k in range(size // 30):
+            edited[30 * k + 15] = "changed"
+            longer.insert(31 * k + 15, "added")
+        variants = [item[:-cut] + fill(cut), fill(cut) + item[cut:], item[:-cut], item[cut:], edited, longer]
+        far = [item[: -2 * cut] + fill(2 * cut), item[: size // 2]]
+        for k, passage in enumerate(variants + far):
+            rows.append((len(rows), " ".join(fill(k) + passage + fill(30))))
+            if k < len(variants):
+                leaks.add((len(rows) - 1, len(items)))
+        items.append((len(items), " ".join(item)))
+    found = benchmark_leaks.benchmark_leaks(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == leaks
+    assert all(r.start_word == r.doc_id % 8 for r in found if r.doc_id % 8 in (0, 4, 5))
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(2)
     plain = [f"w{i}" for i in range(300)]

@@ -68,15 +68,25 @@ def merge_artists(artist_records: DataFrame) -> DataFrame:
 
 
 def seed_genres(artist_records: DataFrame, merged: DataFrame | None = None,
-                top: int = SEED_GENRE_COUNT, fallback: list[str] = FALLBACK_SEED_GENRES) -> DataFrame:
-    """Per run, the most common tags among its merged artists, or the fallback list."""
+                top: int = SEED_GENRE_COUNT, fallback: list[str] = FALLBACK_SEED_GENRES,
+                genres: list[str] | None = None) -> DataFrame:
+    """Per run, the most common tags among its merged artists, or the fallback list.
+
+    ``genres``, even if empty, replaces both in every run.
+    """
     merged = merged if merged is not None else merge_artists(artist_records)
     tags = (merged.select("batch_id", "artist_id", F.explode(F.array_distinct("genres")).alias("genre"))
             .where(F.col("genre").isNotNull()))
     counts = tags.groupBy("batch_id", "genre").agg(F.count(F.lit(1)).alias("artists"))
+    batches = artist_records.select("batch_id").distinct()
+    if genres is not None:
+        listed = F.array(*[F.lit(g) for g in genres]).cast("array<string>")
+        return (batches.select("batch_id", F.posexplode(listed).alias("_i", "genre"))
+                .join(counts, ["batch_id", "genre"], "left")
+                .select("batch_id", (F.col("_i") + 1).cast("int").alias("rank"), "genre",
+                        F.coalesce("artists", F.lit(0)).cast("bigint").alias("artists")))
     w = Window.partitionBy("batch_id").orderBy(F.col("artists").desc(), F.col("genre"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    batches = artist_records.select("batch_id").distinct()
     untagged = batches.join(counts.select("batch_id").distinct(), "batch_id", "left_anti")
     fallback_rows = untagged.select("batch_id", F.posexplode(F.array(*[F.lit(g) for g in fallback]))
                                     .alias("_i", "genre"))

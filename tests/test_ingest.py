@@ -175,3 +175,11 @@ def test_an_earlier_result_stays_readable(spark, sf001, odd):
     before = first.count()
     jobs.contract_violations(spark, odd)
     assert first.count() == before
+
+
+def test_given_genres_replace_derived_ones(spark):
+    records = spark.createDataFrame([("a",), ("b",)], "batch_id string")
+    merged = spark.createDataFrame([("a", "x", ["pop", "rock"])], "batch_id string, artist_id string, genres array<string>")
+    got = sorted(tuple(r) for r in ingest.seed_genres(records, merged, genres=["rock", "folk"]).collect())
+    assert got == [("a", 1, "rock", 1), ("a", 2, "folk", 0), ("b", 1, "rock", 0), ("b", 2, "folk", 0)]
+    assert ingest.seed_genres(records, merged, genres=[]).count() == 0

@@ -8,16 +8,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.genres import FALLBACK_SEED_GENRES
 from cadenza.operators import cleaning, collab, features, gold, ingest, reports, similarity
 from cadenza.operators import recommend as rec
 from cadenza.plans import checks, data_tests, serving
 from cadenza.plans import model as model_plan
 from cadenza.plans.catalog import Catalog
-from cadenza.plans.ingest import ManifestStore, run_ingest
+from cadenza.plans.ingest import grow_manifest, run_backfill, run_ingest
 from cadenza.plans.layers import run_gold, run_silver
+from cadenza.plans.refresh import refresh_catalog
 from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir, warehouse_dir
 from cadenza.sources import bronze
 from cadenza.sources.landed import Landed, TRACK_PAYLOAD, table_path
+from cadenza.sources.passes import PassStore
 from cadenza.streaming import jobs as streaming
 
 
@@ -345,6 +348,11 @@ def model_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_RUN_TIME = "2026-09-01T00:00:00+00:00"
 
 
+def _lake(spark: SparkSession) -> PassStore:
+    """Where ingest passes land their records; calls share it if ``cadenza.warehouse.dir`` is set."""
+    return PassStore(spark, join_path(warehouse_dir(spark), "lake"))
+
+
 def merge_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One artist row per ingest run from its listener lists."""
     return ingest.merge_artists(Landed(spark, tables_dir).artist_records)
@@ -372,18 +380,8 @@ def new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_manifest(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
-    """The manifest grown by the new ids; the new ids are appended to the stored manifest."""
-
-    ensure_checkpoint_dir(spark)
-    at = dt.datetime.fromisoformat(run_time)
-    landed = Landed(spark, tables_dir)
-    store = ManifestStore(spark, join_path(warehouse_dir(spark), "manifest"))
-    store.initialize(landed.catalog_manifest)
-    before = store.read().checkpoint(eager=True)
-    fresh = ingest.new_ids(landed.track_records, landed.artist_records, before)
-    result = ingest.update_manifest(before, fresh, at).checkpoint(eager=True)
-    store.append(fresh, at)
-    return result
+    """The manifest grown by the new ids, whose records are landed first."""
+    return grow_manifest(spark, Landed(spark, tables_dir), _lake(spark), dt.datetime.fromisoformat(run_time))
 
 
 def artist_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,28 +397,28 @@ def resolve_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.resolve_features(requested, landed.provider_matches, landed.provider_features)
 
 
-def backfill_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_features(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Resolve and land features for manifest tracks that have none."""
-
-    ensure_checkpoint_dir(spark)
-    landed = Landed(spark, tables_dir)
-    missing = ingest.missing_feature_ids(landed.catalog_manifest, landed.feature_records)
-    resolved = ingest.resolve_features(missing, landed.provider_matches, landed.provider_features
-                                       ).checkpoint(eager=True)
-    # Ingest runs have positive numbers; a backfill's is its negative time, so no two share a folder.
-    now = dt.datetime.now(dt.timezone.utc)
-    batch = resolved.withColumns({"batch_id": F.lit(-int(now.timestamp() * 1e6)).cast("bigint"),
-                                  "fetched_at": F.lit(now).cast("timestamp")})
-    written = bronze.write_bronze(batch, join_path(warehouse_dir(spark), "bronze", "backfill"), "audio_features")
-    spark.conf.set("cadenza.backfill.written", str(written))
-    return resolved
+    return run_backfill(spark, Landed(spark, tables_dir), _lake(spark), dt.datetime.fromisoformat(run_time))
 
 
 def ingest_run(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Whole incremental ingest: land new records per run and grow the manifest."""
+    landed = Landed(spark, tables_dir)
+    return run_ingest(spark, landed, _lake(spark), dt.datetime.fromisoformat(run_time), landed.catalog_manifest)
 
-    ensure_checkpoint_dir(spark)
-    return run_ingest(spark, tables_dir, scratch_dir(spark, "ingest"), dt.datetime.fromisoformat(run_time))
+
+def ingest_chosen_genres(spark: SparkSession, tables_dir: str, genres: list[str] | None = FALLBACK_SEED_GENRES,
+                         tracks_per_genre: int = ingest.TRACKS_PER_GENRE, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """The incremental ingest with the caller's own search genres in place of the derived ones."""
+    landed = Landed(spark, tables_dir)
+    return run_ingest(spark, landed, _lake(spark), dt.datetime.fromisoformat(run_time), landed.catalog_manifest,
+                      genres, tracks_per_genre)
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """The gold track dimension after ingest, cleaning and modelling, each over what the one before it stored."""
+    return refresh_catalog(spark, Landed(spark, tables_dir), _lake(spark), dt.datetime.fromisoformat(run_time))
 
 
 def _ingest_plan(landed: Landed) -> dict[str, DataFrame]:

@@ -109,6 +109,14 @@ def expand_catalog(track_records: DataFrame, tracks_per_genre: int = TRACKS_PER_
                     F.col("last.artists").alias("artists")))
 
 
+def hits_of_genres(track_records: DataFrame, genres: list[str] | None) -> DataFrame:
+    """The records without search hits of other genres than these; with None, all of them."""
+    if genres is None:
+        return track_records
+    chosen = F.coalesce(F.col("seed_genre").isin(list(genres)), F.lit(False)) if genres else F.lit(False)
+    return track_records.where((F.col("data_type") != "search_results") | chosen)
+
+
 EXPAND_CATALOG_COLUMNS = ["batch_id", "track_id", "name", "popularity", "seed_genre", "hits"]
 
 
@@ -231,8 +239,8 @@ def run_order(track_records: DataFrame, artist_records: DataFrame) -> DataFrame:
 
 
 def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: DataFrame,
-                provider_matches: DataFrame, provider_features: DataFrame,
-                materialize=None) -> dict[str, DataFrame]:
+                provider_matches: DataFrame, provider_features: DataFrame, materialize=None,
+                genres: list[str] | None = None, tracks_per_genre: int = TRACKS_PER_GENRE) -> dict[str, DataFrame]:
     """What a sequence of ingest runs lands, computed without a loop over runs.
 
     Runs are ordered by (earliest landing stamp, batch_id).  A run's new tracks
@@ -245,10 +253,13 @@ def ingest_plan(track_records: DataFrame, artist_records: DataFrame, manifest: D
     ``materialize`` (for example ``lambda df: df.checkpoint()``) is applied to
     the intermediate tables that several later steps read, so a job that
     writes every part computes each of them once.
+
+    ``genres``, if given, are the only ones whose search hits count; an empty list
+    leaves the listeners' top tracks. ``tracks_per_genre`` is how many hits count.
     """
     keep = materialize or (lambda df: df)
     order = run_order(track_records, artist_records)
-    merged = merge_tracks(track_records).join(order, "batch_id")
+    merged = merge_tracks(track_records, expand_catalog(hits_of_genres(track_records, genres), tracks_per_genre)).join(order, "batch_id")
     known_tracks = manifest.where(F.col("data_type") == "tracks").select(F.col("id").alias("track_id"))
     first_run = (merged.join(known_tracks, "track_id", "left_anti")
                  .groupBy("track_id").agg(F.min(F.struct("stamp", "batch_id", "file_path", "pos", "artists"))

@@ -172,6 +172,14 @@ def contract_violations(df: DataFrame, contract: Contract, table_name: str | Non
                     "v.column_name", "v.rule", "v.value"))
 
 
+def breaks_contract(df: DataFrame, contract: Contract) -> SparkColumn:
+    """Whether a row fails any check of the contract."""
+    bad = F.lit(False)
+    for _, _, failed, _ in _checks(df, contract):
+        bad = bad | failed
+    return bad
+
+
 VALIDATION_SCHEMA = "table_name string, total bigint, invalid bigint, samples array<string>"
 SAMPLE_SIZE = 10
 
@@ -183,11 +191,7 @@ def validate_contract(df: DataFrame, contract: Contract, table_name: str | None
     ordered projection, which Spark runs as a per-task top-10 followed by one
     merge of at most ten rows per task, never a sort of all invalid rows.
     """
-    checks = _checks(df, contract)
-    any_bad = F.lit(False)
-    for _, _, cond, _ in checks:
-        any_bad = any_bad | cond
-    flagged = df.select(F.col(contract.key).cast("string").alias("id"), any_bad.alias("bad"))
+    flagged = df.select(F.col(contract.key).cast("string").alias("id"), breaks_contract(df, contract).alias("bad"))
     counts = flagged.agg(F.count(F.lit(1)).alias("total"), F.count_if("bad").alias("invalid"),
                          F.lit(None).cast("string").alias("id"))
     samples = (flagged.where("bad").select("id").orderBy("id").limit(SAMPLE_SIZE)
@@ -200,15 +204,6 @@ def validate_contract(df: DataFrame, contract: Contract, table_name: str | None
                          F.col("total").cast("bigint"), F.col("invalid").cast("bigint"), "samples")
 
 
-def assert_valid(validation: DataFrame) -> dict:
-    """Contract gate: raise when any row is invalid."""
-    row = validation.collect()[0]
-    if row["invalid"]:
-        raise QualityError(f"contract check failed for {row['table_name']}: {row['invalid']} of "
-                           f"{row['total']} rows invalid, e.g. {list(row['samples'])}")
-    return row.asDict()
-
-
 # --- declared data tests ---------------------------------------------------------
 
 TEST_RESULT_SCHEMA = "model string, column_name string, failures bigint, passed boolean"

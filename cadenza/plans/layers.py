@@ -38,13 +38,15 @@ def _gate(df: DataFrame, contract: contracts.Contract, table_name: str, validate
     return not failures, info
 
 
-def run_silver(cat: Catalog, silver_dir: str) -> tuple[DataFrame, dict]:
+def run_silver(cat: Catalog, silver_dir: str, quarantine: bool = False) -> tuple[DataFrame, dict]:
     """Clean, gate and overwrite the three silver tables in order.
 
     A type without landed rows is skipped; the first failing table is not
     written and blocks the rest; tables written before it stay written.
     The quality reports of the checked tables are stored beside them, as
-    ``quality_reports``.  Returns the status rows and the per-table details.
+    ``quality_reports``.  With ``quarantine``, rows that break the contract go to
+    ``quarantine/<table>`` first, and only the rest is checked and written.
+    Returns the status rows and the per-table details.
     """
     spark = cat.spark
     ensure_checkpoint_dir(spark)
@@ -59,6 +61,10 @@ def run_silver(cat: Catalog, silver_dir: str) -> tuple[DataFrame, dict]:
             rows.append((name, "skipped", None))
             continue
         cleaned = builders[name]().checkpoint(eager=True)
+        if quarantine:
+            bad = quality.breaks_contract(cleaned, contract)
+            cleaned.where(bad).write.mode("overwrite").parquet(join_path(silver_dir, "quarantine", name))
+            cleaned = cleaned.where(~bad)
         count = cleaned.count()
         ok, info = _gate(cleaned, contract, name, validate=True)
         details[name] = info

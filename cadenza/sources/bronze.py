@@ -5,15 +5,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.session import join_path, path_exists
 from cadenza.sources.landed import SCHEMAS
+from cadenza.sources.passes import PassStore
 
 # A partition name must be entirely letters, digits, '_' or '-'.
 SAFE_PARTITION = re.compile(r"[a-zA-Z0-9_-]+")
 PARTITION_COLUMNS = ["data_type", "partition", "day", "batch_id"]
+CATALOG_TYPES = ("tracks", "audio_features", "artists")
+LANDED_TYPES = (*CATALOG_TYPES, "user_top_tracks", "user_top_artists", "followed_artists", "user_profile")
 
 
 class UnsafePartition(ValueError):
@@ -64,6 +68,25 @@ def write_bronze(records: DataFrame, root: str, data_type, partition: str | None
     return count
 
 
+def write_pass(records: DataFrame, folder: str) -> dict[str, int]:
+    """Land what one ingest pass brings under ``folder/data_type=../partition=../day=..``: records per type.
+
+    ``records`` has data_type, time_range (the partition), fetched_at and batch_id; runs
+    stay apart by that column, not by folders. The rows are computed once: names are
+    checked and records counted while they are written. A bad name stops the write
+    before any file appears.
+    """
+    name = F.col("time_range")
+    checked = F.when(name.isNull() | name.rlike(rf"^{SAFE_PARTITION.pattern}\z"), name).otherwise(
+        F.raise_error(F.concat(F.lit("unsafe partition name: "), name)).cast("string"))
+    counts = Observation()
+    (records.withColumns({"partition": checked, "day": F.to_date("fetched_at")}).drop("time_range")
+     .hint("rebalance", "data_type", "partition", "day")
+     .observe(counts, *[F.count_if(F.col("data_type") == t).alias(t) for t in LANDED_TYPES])
+     .write.partitionBy("data_type", "partition", "day").json(folder))
+    return counts.get
+
+
 def read_bronze_files(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read landed JSON-lines records back, with the folder layout as columns."""
     full = T.StructType(list(schema.fields) + [
@@ -73,25 +96,30 @@ def read_bronze_files(spark: SparkSession, root: str, schema: T.StructType) -> D
 
 
 class BronzeRecords:
-    """The record tables that silver cleans, read from the bronze files of ingest passes.
+    """The record tables that silver cleans, read from what committed ingest passes landed.
 
-    Only the folders of the record types in question are read.
+    Only the folders of the record types in question are read. With ``catalog_only``,
+    these are the new tracks, features and artists of each pass, without listeners' lists.
     """
 
     TYPES = {"track_records": ("tracks", "user_top_tracks"),
              "artist_records": ("artists", "user_top_artists", "followed_artists"),
              "feature_records": ("audio_features",)}
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, store: PassStore, catalog_only: bool = False):
+        self.store, self.catalog_only = store, catalog_only
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in self.TYPES:
             raise AttributeError(name)
+        types = [t for t in self.TYPES[name] if t in CATALOG_TYPES or not self.catalog_only]
         layout = {"data_type", "time_range", "batch_id"}
-        payload = T.StructType([f for f in SCHEMAS[name].fields if f.name not in layout])
-        rows = read_bronze_files(self.spark, self.root, payload).where(F.col("data_type").isin(*self.TYPES[name]))
-        rows = rows.withColumnRenamed("partition", "time_range")
+        payload = T.StructType([*[f for f in SCHEMAS[name].fields if f.name not in layout], T.StructField("pass", T.StringType())])
+        folder = join_path(self.store.root, "bronze")
+        if not path_exists(self.store.spark, folder):
+            return self.store.spark.createDataFrame([], SCHEMAS[name])
+        rows = self.store.committed(read_bronze_files(self.store.spark, folder, payload))
+        rows = rows.where(F.col("data_type").isin(types)).withColumnRenamed("partition", "time_range")
         return rows.select(*[c for c in SCHEMAS[name].names if c in rows.columns])
 
 

@@ -14,6 +14,7 @@ from cadenza.plans.layers import run_gold, run_silver
 from cadenza.plans.serving import score_requests
 from cadenza.sources.bronze import BronzeRecords
 from cadenza.sources.landed import SCHEMAS, Landed
+from cadenza.sources.passes import PassStore
 
 
 def test_silver_run_blocks_after_failure(spark, sf001, tmp_path):
@@ -39,8 +40,9 @@ def test_every_stage_reads_what_the_last_one_stored(spark, sf001, tmp_path):
             df = df.withColumn("duration_ms", F.greatest("duration_ms", F.lit(0)))
         df.write.parquet(f"{tables}/{name}.parquet")
     spark.createDataFrame([], SCHEMAS["catalog_manifest"]).write.mode("overwrite").parquet(f"{tables}/catalog_manifest.parquet")
-    ids = run_ingest(spark, tables, lake, dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))
-    status, details = run_silver(Catalog(spark, landed=BronzeRecords(spark, f"{lake}/bronze")), f"{lake}/silver")
+    store = PassStore(spark, lake)
+    ids = run_ingest(spark, Landed(spark, tables), store, dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))
+    status, details = run_silver(Catalog(spark, landed=BronzeRecords(store)), f"{lake}/silver")
     assert [r["status"] for r in status.collect()] == ["written"] * 3, details
     silver = {name: spark.read.parquet(f"{lake}/silver/{name}") for name in ("tracks", "artists", "audio_features")}
     found = ids.where("data_type = 'audio_features'").select("id")

@@ -3,25 +3,17 @@
 Content signal: cosine similarity between the mean content vector of the
 liked tracks and every track.  Collaborative signal: the reconstructed
 listener affinity, min-max scaled over all tracks.  Both are exact top-k
-searches, run as blocked pairwise products (see ``blocks``) that forward only
-each block's best candidates to the final per-request ranking.
+searches over an index that leaves out groups of tracks which cannot matter
+(see ``track_index``).
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.ordering import rank_score
-from cadenza.operators.blocks import block_count, block_pairs, matrix, top_candidates_rows, unit_rows
-
-def _parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
+from cadenza.operators.track_index import best_tracks, build_index, score_ranges
 
 DEFAULT_N = 10
 MAX_N = 100
@@ -62,33 +54,23 @@ def seed_centroids(accepted: DataFrame, vectors: DataFrame, dim: int) -> DataFra
         F.count(F.lit(1)).cast("int").alias("seeds"))
 
 
-def _content_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-    if len(lpdf) == 0 or len(rpdf) == 0:
-        return pd.DataFrame({"request_id": pd.Series([], dtype=np.int64), "track_id": pd.Series([], dtype=object),
-                             "cosine": pd.Series([], dtype=np.float64)})
-    sims = unit_rows(matrix(lpdf["centroid"])) @ unit_rows(matrix(rpdf["vector"])).T
-    rows, cols = top_candidates_rows(sims, lpdf["k"].to_numpy(), rpdf["track_id"].to_numpy())
-    return pd.DataFrame({"request_id": lpdf["request_id"].to_numpy()[rows],
-                         "track_id": rpdf["track_id"].to_numpy()[cols], "cosine": sims[rows, cols]})
+def unit_vector(vector: Column) -> Column:
+    """The vector with length one; a zero vector stays as it is, so its cosine with anything is 0."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    return F.when(length > 0, F.transform(vector, lambda x: x / length)).otherwise(vector)
 
 
-def content_scores(prepared: DataFrame, centroids: DataFrame, vectors: DataFrame,
-                   requests_count: int | None = None, tracks_count: int | None = None) -> DataFrame:
+def content_scores(prepared: DataFrame, centroids: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per request, the top ``min(3n + len(liked), tracks)`` tracks by cosine, minus liked tracks.
 
     Ranking uses the cosine rounded to nine places, then ``track_id``; the score
-    is ``max(0, cosine)``.  ``requests_count`` only sizes the blocks, so an
-    upper bound of the requests with a centroid will do.
+    is ``max(0, cosine)``.
     """
-    tracks_count = tracks_count if tracks_count is not None else vectors.count()
     req = (centroids.join(prepared.select("request_id", "n", "liked_ids"), "request_id")
-           .withColumn("k", F.least(F.lit(POOL_FACTOR) * F.col("n") + F.size("liked_ids"),
-                                    F.lit(tracks_count)).cast("int")))
-    requests_count = requests_count if requests_count is not None else req.count()
-    cands = block_pairs(req.select("request_id", "centroid", "k"), vectors.select("track_id", "vector"),
-                        "request_id", "track_id", block_count(requests_count),
-                        block_count(tracks_count, parallelism=_parallelism(vectors)),
-                        _content_fn, "request_id long, track_id string, cosine double")
+           .withColumn("k", (F.lit(POOL_FACTOR) * F.col("n") + F.size("liked_ids")).cast("int")).checkpoint())
+    index = build_index(vectors.select("track_id", unit_vector(F.col("vector")).alias("vector")), "vector")
+    cands = best_tracks(index, req.select("request_id", unit_vector(F.col("centroid")).alias("query"), "k"), "request_id"
+                        ).withColumnRenamed("score", "cosine")
     w = Window.partitionBy("request_id").orderBy(rank_score(F.col("cosine")).desc(), F.col("track_id"))
     ranked = (cands.join(req.select("request_id", "k", "liked_ids"), "request_id")
               .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("k")))
@@ -98,60 +80,32 @@ def content_scores(prepared: DataFrame, centroids: DataFrame, vectors: DataFrame
 
 # --- collaborative pool ------------------------------------------------------------------
 
-def _approx_range_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-    if len(lpdf) == 0 or len(rpdf) == 0:
-        return pd.DataFrame({"user_id": pd.Series([], dtype=object), "lo": [], "hi": []})
-    approx = matrix(lpdf["factors"]) @ matrix(rpdf["factors"]).T
-    return pd.DataFrame({"user_id": lpdf["user_id"].to_numpy(), "lo": approx.min(axis=1),
-                         "hi": approx.max(axis=1)})
-
-
-def _collab_fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-    if len(lpdf) == 0 or len(rpdf) == 0:
-        return pd.DataFrame({"user_id": pd.Series([], dtype=object), "track_id": pd.Series([], dtype=object),
-                             "cf": pd.Series([], dtype=np.float64)})
-    approx = matrix(lpdf["factors"]) @ matrix(rpdf["factors"]).T
-    lo = lpdf["lo"].to_numpy(dtype=np.float64)[:, None]
-    hi = lpdf["hi"].to_numpy(dtype=np.float64)[:, None]
-    spread = hi - lo
-    cf = np.where(spread > 0, (approx - lo) / np.where(spread > 0, spread, 1.0), 0.0)
-    rows, cols = top_candidates_rows(cf, lpdf["k"].to_numpy(), rpdf["track_id"].to_numpy())
-    return pd.DataFrame({"user_id": lpdf["user_id"].to_numpy()[rows], "track_id": rpdf["track_id"].to_numpy()[cols],
-                         "cf": cf[rows, cols]})
-
-
-def top_collab(wanted: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-               tracks_count: int | None = None, users_count: int | None = None) -> DataFrame:
+def top_collab(wanted: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Per listener in ``wanted (user_id, k)``, its top ``k`` tracks by scaled affinity.
 
-    Two blocked passes: the first finds each listener's min and max over all
-    tracks, the second scales and keeps only each block's candidates.  Returns
-    ``(user_id, track_id, cf, rank)``.  ``users_count`` only sizes the blocks,
-    so an upper bound of the matched listeners will do.
+    The first search finds each listener's least and highest affinity over all tracks,
+    the second the best tracks. A last component, 1 for every track, holds the shift, so
+    that scores come out scaled.  Returns ``(user_id, track_id, cf, rank)``.
     """
-    tracks_count = tracks_count if tracks_count is not None else item_factors.count()
-    users = wanted.join(user_factors, "user_id", "inner")
-    users_count = users_count if users_count is not None else users.count()
-    ub, tb = block_count(users_count), block_count(tracks_count, parallelism=_parallelism(item_factors))
-    ranges = (block_pairs(users.select("user_id", "factors"), item_factors, "user_id", "track_id", ub, tb,
-                          _approx_range_fn, "user_id string, lo double, hi double")
-              .groupBy("user_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    scoped = users.join(ranges, "user_id").select("user_id", "factors", "lo", "hi", "k")
-    cands = block_pairs(scoped, item_factors, "user_id", "track_id", ub, tb, _collab_fn,
-                        "user_id string, track_id string, cf double")
+    users = wanted.join(user_factors, "user_id", "inner").checkpoint()
+    index = build_index(item_factors.select("track_id", F.concat("factors", F.array(F.lit(1.0))).alias("factors")), "factors")
+    ranges = score_ranges(index, users.select("user_id", F.concat("factors", F.array(F.lit(0.0))).alias("query")), "user_id")
+    scale = F.when(F.col("hi") > F.col("lo"), 1 / (F.col("hi") - F.col("lo"))).otherwise(0.0)
+    scaled = users.join(ranges, "user_id").withColumn("_scale", scale).select(
+        "user_id", "k", F.concat(F.transform("factors", lambda x: x * F.col("_scale")), F.array(-F.col("lo") * F.col("_scale"))).alias("query"))
+    cands = best_tracks(index, scaled, "user_id").withColumnRenamed("score", "cf")
     w = Window.partitionBy("user_id").orderBy(rank_score(F.col("cf")).desc(), F.col("track_id"))
     return (cands.join(users.select("user_id", "k"), "user_id")
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
             .select("user_id", "track_id", "cf", "rank"))
 
 
-def collab_scores(prepared: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                  tracks_count: int | None = None, users_count: int | None = None) -> DataFrame:
+def collab_scores(prepared: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Per accepted request of a known listener, the top ``3n`` tracks by scaled affinity."""
     acc = prepared.where("accepted").select("request_id", "user_id",
                                             (F.lit(POOL_FACTOR) * F.col("n")).alias("pool"))
     wanted = acc.groupBy("user_id").agg(F.max("pool").cast("int").alias("k"))
-    top = top_collab(wanted, user_factors, item_factors, tracks_count, users_count)
+    top = top_collab(wanted, user_factors, item_factors)
     return (acc.join(top, "user_id").where(F.col("rank") <= F.col("pool"))
             .select("request_id", "track_id", F.col("cf").alias("cf_score")))
 
@@ -159,10 +113,11 @@ def collab_scores(prepared: DataFrame, user_factors: DataFrame, item_factors: Da
 def blend(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFrame:
     """Blend both pools per request, rank, keep ``n`` and round the scores."""
     acc = prepared.where("accepted").select("request_id", "n", "weight")
-    pools = content.join(collab, ["request_id", "track_id"], "full")
-    flags = pools.groupBy("request_id").agg(
-        F.bool_or(F.col("content_score").isNotNull()).alias("has_content"),
-        F.bool_or(F.col("cf_score").isNotNull()).alias("has_collab"))
+    # Windows over one request's pool, so that the searches behind both pools run once.
+    pool = Window.partitionBy("request_id")
+    pools = content.join(collab, ["request_id", "track_id"], "full").withColumns({
+        "has_content": F.bool_or(F.col("content_score").isNotNull()).over(pool),
+        "has_collab": F.bool_or(F.col("cf_score").isNotNull()).over(pool)})
     both = F.col("has_content") & F.col("has_collab")
     score = (F.when(both, F.col("weight") * F.coalesce("cf_score", F.lit(0.0))
                     + (F.lit(1.0) - F.col("weight")) * F.coalesce("content_score", F.lit(0.0)))
@@ -170,7 +125,7 @@ def blend(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFra
              .otherwise(F.col("cf_score")))
     reason = (F.when(both, F.lit("hybrid")).when(F.col("has_content"), F.lit("content_similarity"))
               .otherwise(F.lit("collaborative_filtering")))
-    scored = (pools.join(flags, "request_id").join(acc, "request_id")
+    scored = (pools.join(acc, "request_id")
               .withColumn("score", score).withColumn("reason", reason))
     w = Window.partitionBy("request_id").orderBy(rank_score(F.col("score")).desc(), F.col("track_id"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("n"))
@@ -181,9 +136,9 @@ def blend(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFra
 def enrich(recs: DataFrame, prepared: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach track details and the per-request count; unmatched tracks stay."""
     d = dim.select("track_id", "name", "primary_artist_name", "primary_genre", "composite_popularity")
-    counts = recs.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("count"))
-    return (recs.join(prepared.select("request_id", "user_id"), "request_id")
-            .join(d, "track_id", "left").join(counts, "request_id")
+    count = F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("int")
+    return (recs.withColumn("count", count).join(prepared.select("request_id", "user_id"), "request_id")
+            .join(d, "track_id", "left")
             .select("request_id", "user_id", "rank", "track_id", "score", "reason", "name",
                     "primary_artist_name", "primary_genre", "composite_popularity", "count"))
 
@@ -258,32 +213,16 @@ def genre_coverage(enriched: DataFrame, dim: DataFrame) -> DataFrame:
 
 # --- nearest neighbours ------------------------------------------------------------------
 
-def _similar_fn_factory(k: int):
-    def fn(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if len(lpdf) == 0 or len(rpdf) == 0:
-            return pd.DataFrame({"track_id": pd.Series([], dtype=object), "neighbor_id": pd.Series([], dtype=object),
-                                 "similarity": pd.Series([], dtype=np.float64)})
-        sims = unit_rows(matrix(lpdf["vector"])) @ unit_rows(matrix(rpdf["neighbor_vector"])).T
-        qids = lpdf["track_id"].to_numpy()
-        nids = rpdf["neighbor_id"].to_numpy()
-        sims = np.where(qids[:, None] == nids[None, :], -np.inf, sims)
-        rows, cols = top_candidates_rows(sims, np.full(len(qids), k), nids)
-        return pd.DataFrame({"track_id": qids[rows], "neighbor_id": nids[cols], "similarity": sims[rows, cols]})
-    return fn
-
-
-def similar_tracks(vectors: DataFrame, k: int = 10, tracks_count: int | None = None) -> DataFrame:
+def similar_tracks(vectors: DataFrame, k: int = 10) -> DataFrame:
     """Exact top-``k`` other tracks per track by cosine of content vectors."""
-    n = tracks_count if tracks_count is not None else vectors.count()
-    b = block_count(n, parallelism=math.isqrt(_parallelism(vectors)) + 1)
-    v = vectors.select("track_id", "vector")
-    # The candidate side is a renamed projection, so the self-pairing is unambiguous.
-    other = vectors.select(F.col("track_id").alias("neighbor_id"), F.col("vector").alias("neighbor_vector"))
-    cands = block_pairs(v, other, "track_id", "neighbor_id", b, b, _similar_fn_factory(k),
-                        "track_id string, neighbor_id string, similarity double")
-    w = Window.partitionBy("track_id").orderBy(rank_score(F.col("similarity")).desc(), F.col("neighbor_id"))
-    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("track_id", F.col("rank").cast("int"), "neighbor_id", "similarity"))
+    index = build_index(vectors.select("track_id", unit_vector(F.col("vector")).alias("vector")), "vector")
+    # One more than k, since a track finds itself.
+    asked = index.rows.select(F.col("track_id").alias("asked_id"), F.col("vector").alias("query"), F.lit(k + 1).alias("k"))
+    w = Window.partitionBy("asked_id").orderBy(rank_score(F.col("score")).desc(), F.col("track_id"))
+    return (best_tracks(index, asked, "asked_id").where("asked_id <> track_id")
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("asked_id").alias("track_id"), F.col("rank").cast("int"), F.col("track_id").alias("neighbor_id"),
+                    F.col("score").alias("similarity")))
 
 
 # --- DuckDB forms used to cross-check the exact queries -----------------------------------

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.genres import FALLBACK_SEED_GENRES
-from cadenza.operators import cleaning, collab, features, gold, ingest, reports, similarity
+from cadenza.operators import cleaning, collab, features, gold, ingest, lineage, reports, similarity
 from cadenza.operators import recommend as rec
 from cadenza.plans import checks, data_tests, serving
 from cadenza.plans import model as model_plan
 from cadenza.plans.catalog import Catalog
 from cadenza.plans.ingest import grow_manifest, run_backfill, run_ingest
+from cadenza.plans.listening import recommend_unheard, train_on_listening
 from cadenza.plans.layers import run_gold, run_silver
 from cadenza.plans.refresh import refresh_catalog
 from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir, warehouse_dir
@@ -84,6 +85,14 @@ def fact_audio_features_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.fact_audio_features(cat.silver_audio_features, cat.silver_tracks, how="left")
 
 
+def fact_user_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold fact table of listeners' top tracks, written and read back."""
+    cat = Catalog(spark, tables_dir)
+    out = join_path(warehouse_dir(spark), "gold", "fact_user_top_tracks")
+    gold.fact_user_top_tracks(cat.landed.track_records, cat.silver_tracks).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def genre_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks and mean composite popularity per genre."""
     return gold.genre_popularity(Catalog(spark, tables_dir).dim_tracks)
@@ -274,6 +283,45 @@ def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def diverse_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hybrid recommendations whose lists span at least four genres where they can."""
+    cat = Catalog(spark, tables_dir)
+    scored = serving.score_requests(_fit(cat), cat.landed.rec_requests)
+    return rec.diversify(rec.candidates(scored.prepared, scored.content, scored.collab), cat.dim_tracks)
+
+
+def _heard(cat: Catalog) -> DataFrame:
+    return gold.fact_user_top_tracks(cat.landed.track_records, cat.silver_tracks).select("user_id", "track_id")
+
+
+def listening_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten new tracks per listener, from a stored model of listeners' top tracks."""
+    ensure_checkpoint_dir(spark)
+    heard = _heard(Catalog(spark, tables_dir)).distinct().checkpoint()
+    store = PassStore(spark, join_path(warehouse_dir(spark), "listening_model"))
+    return recommend_unheard(heard, store, train_on_listening(heard, store))
+
+
+RECOMMENDERS = ["popularity", "taste", "listening"]
+
+
+def compare_recommenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Popularity, taste profiles and real listening, judged by what the same listeners later liked."""
+    cat = Catalog(spark, tables_dir)
+    lists = {"taste": serving.all_listener_recommendations(_fit(cat, content_only=False)), "listening": listening_model(spark, tables_dir)}
+    lists = {name: rows.select("user_id", "track_id").checkpoint() for name, rows in lists.items()}
+    likes, dim = cat.landed.held_out_likes, cat.dim_tracks.checkpoint()
+    judged = likes.select("user_id").distinct()
+    for rows in lists.values():
+        judged = judged.join(rows, "user_id", "left_semi")
+    popular = dim.orderBy(F.round("composite_popularity", 9).desc(), "track_id").limit(rec.DEFAULT_N).select("track_id").collect()
+    top = F.array(*[F.lit(row["track_id"]) for row in popular]).cast("array<string>")
+    every = judged.select(F.lit("popularity").alias("recommender"), "user_id", F.explode(top).alias("track_id"))
+    for name, rows in lists.items():
+        every = every.union(rows.join(judged, "user_id", "left_semi").select(F.lit(name), "user_id", "track_id"))
+    return rec.compare_lists(every.checkpoint(), likes, dim, RECOMMENDERS)
+
+
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON document of enriched recommendations per request."""
     enriched, _, _ = _enriched(Catalog(spark, tables_dir))
@@ -319,11 +367,24 @@ def approx_distinct_tracks_per_genre(spark: SparkSession, tables_dir: str) -> Da
 def data_freshness(spark: SparkSession, tables_dir: str, at: str = DEFAULT_FRESHNESS_AT) -> DataFrame:
     """Latest landing time and age per data type."""
 
-    landed = Landed(spark, tables_dir)
-    sources = [(landed.track_records, "data_type"), (landed.artist_records, "data_type"),
-               (landed.feature_records, "audio_features"), (landed.provider_matches, "provider_lookup"),
-               (landed.provider_features, "provider_features"), (landed.listener_profiles, "user_profile")]
-    return reports.data_freshness(sources, dt.datetime.fromisoformat(at))
+    return reports.data_freshness(_landed_types(Landed(spark, tables_dir)), dt.datetime.fromisoformat(at))
+
+
+def _landed_types(landed: Landed) -> list[tuple[DataFrame, str]]:
+    """All landed tables with the column or name that tells their data types."""
+    return [(landed.track_records, "data_type"), (landed.artist_records, "data_type"),
+            (landed.feature_records, "audio_features"), (landed.provider_matches, "provider_lookup"),
+            (landed.provider_features, "provider_features"), (landed.listener_profiles, "user_profile")]
+
+
+def landing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a data type landed far fewer records than before, or too late."""
+    return lineage.landing_alerts(_landed_types(Landed(spark, tables_dir)))
+
+
+def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fate of every landed record, counted per raw file."""
+    return lineage.file_lineage(Landed(spark, tables_dir))
 
 
 def artist_detail(spark: SparkSession, tables_dir: str) -> DataFrame:

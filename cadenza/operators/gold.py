@@ -100,6 +100,24 @@ FROM ({CLEAN_ARTISTS_SQL})
 """
 
 
+def fact_user_top_tracks(track_records: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Gold fact table of listeners' top tracks: one row per track in each landed top list, at its best rank.
+
+    Tracks that silver does not hold drop out. Lists of different runs stay apart.
+    """
+    lists = (track_records.where((F.col("data_type") == "user_top_tracks") & F.col("time_range").isin("short_term", "medium_term"))
+             .groupBy("user_id", "batch_id", "time_range", F.col("id").alias("track_id")).agg(F.min("list_rank").alias("list_rank")))
+    return lists.join(tracks.select("track_id", "primary_artist_id"), "track_id").select(
+        "user_id", "batch_id", "time_range", "track_id", "list_rank", "primary_artist_id")
+
+
+FACT_USER_TOP_TRACKS_SQL = f"""
+SELECT user_id, batch_id, time_range, id AS track_id, min(list_rank) AS list_rank, any_value(t.primary_artist_id) AS primary_artist_id
+FROM track_records JOIN ({CLEAN_TRACKS_SQL}) t ON id = t.track_id
+WHERE data_type = 'user_top_tracks' AND time_range IN ('short_term', 'medium_term') GROUP BY ALL
+"""
+
+
 def fact_audio_features(features: DataFrame, tracks: DataFrame | None, how: str = "inner") -> DataFrame:
     """Audio features with the track's artist and album keys.
 

@@ -110,8 +110,8 @@ def collab_scores(prepared: DataFrame, user_factors: DataFrame, item_factors: Da
             .select("request_id", "track_id", F.col("cf").alias("cf_score")))
 
 
-def blend(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFrame:
-    """Blend both pools per request, rank, keep ``n`` and round the scores."""
+def candidates(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFrame:
+    """Both pools of each request blended: request_id, n, track_id, score, reason and place (1 is best)."""
     acc = prepared.where("accepted").select("request_id", "n", "weight")
     # Windows over one request's pool, so that the searches behind both pools run once.
     pool = Window.partitionBy("request_id")
@@ -125,12 +125,35 @@ def blend(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFra
              .otherwise(F.col("cf_score")))
     reason = (F.when(both, F.lit("hybrid")).when(F.col("has_content"), F.lit("content_similarity"))
               .otherwise(F.lit("collaborative_filtering")))
-    scored = (pools.join(acc, "request_id")
-              .withColumn("score", score).withColumn("reason", reason))
     w = Window.partitionBy("request_id").orderBy(rank_score(F.col("score")).desc(), F.col("track_id"))
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("n"))
-            .select("request_id", F.col("rank").cast("int"), "track_id",
-                    F.round("score", SCORE_DIGITS).alias("score"), "reason"))
+    return (pools.join(acc, "request_id").select("request_id", "n", "track_id", score.alias("score"), reason.alias("reason"))
+            .withColumn("place", F.row_number().over(w)))
+
+
+def blend(prepared: DataFrame, content: DataFrame, collab: DataFrame) -> DataFrame:
+    """Blend both pools per request, rank, keep ``n`` and round the scores."""
+    return candidates(prepared, content, collab).where(F.col("place") <= F.col("n")).select(
+        "request_id", F.col("place").alias("rank"), "track_id", F.round("score", SCORE_DIGITS).alias("score"), "reason")
+
+
+LEAST_GENRES = 4
+
+
+def diversify(found: DataFrame, dim: DataFrame, genres: int = LEAST_GENRES) -> DataFrame:
+    """Lists of ``n`` from ``candidates`` that span at least ``genres`` genres, if the list and its candidates allow.
+
+    The best track of each genre competes for the first ``genres`` places; the best of
+    what remains fills the list. A list that spans enough genres anyway stays as it is.
+    """
+    request = Window.partitionBy("request_id")
+    in_genre = Window.partitionBy("request_id", "primary_genre").orderBy("place")
+    rows = found.join(dim.select("track_id", "primary_genre"), "track_id", "left").withColumn("_first", F.row_number().over(in_genre) == 1)
+    # Among the firsts of their genres, the place of each one.
+    leader = F.sum(F.col("_first").cast("int")).over(request.orderBy("place"))
+    rows = rows.withColumn("_seat", F.when(F.col("_first") & (leader <= F.least(F.lit(genres), F.col("n"))), 0).otherwise(1))
+    chosen = rows.withColumn("_turn", F.row_number().over(request.orderBy("_seat", "place"))).where(F.col("_turn") <= F.col("n"))
+    return chosen.select("request_id", F.row_number().over(request.orderBy("place")).alias("rank"), "track_id", "primary_genre",
+                         F.round("score", SCORE_DIGITS).alias("score"), "reason")
 
 
 def enrich(recs: DataFrame, prepared: DataFrame, dim: DataFrame) -> DataFrame:
@@ -211,6 +234,29 @@ def genre_coverage(enriched: DataFrame, dim: DataFrame) -> DataFrame:
                                        F.col("recommended_share") / F.col("catalog_share"))))
 
 
+def compare_lists(lists: DataFrame, likes: DataFrame, dim: DataFrame, names: list[str], length: int = DEFAULT_N) -> DataFrame:
+    """Judge recommenders on the same listeners, one row for each of ``names``.
+
+    ``lists`` has recommender, user_id and track_id. precision_at_10 is the share of hits in
+    a list of ``length``, recall_at_10 their share in the listener's distinct likes;
+    mean_genres counts a list's genres, and coverage is the share of the catalog that
+    appears in any list. Without listeners the measures are null.
+    """
+    likes = likes.select("user_id", "track_id").distinct()
+    liked = likes.groupBy("user_id").agg(F.count("*").alias("_likes"))
+    rows = (lists.join(likes.withColumn("_hit", F.lit(1)), ["user_id", "track_id"], "left")
+            .join(dim.select("track_id", "primary_genre"), "track_id", "left"))
+    each = rows.groupBy("recommender", "user_id").agg(F.count("_hit").alias("_hits"), F.count_distinct("primary_genre").alias("_genres"))
+    measures = each.join(liked, "user_id").groupBy("recommender").agg(
+        F.count("*").alias("listeners"), F.avg(F.col("_hits") / length).alias("precision_at_10"),
+        F.avg(F.col("_hits") / F.col("_likes")).alias("recall_at_10"), F.avg("_genres").alias("mean_genres"))
+    seen = lists.groupBy("recommender").agg(F.count_distinct("track_id").alias("_seen"))
+    named = lists.sparkSession.createDataFrame([(n,) for n in names], "recommender string")
+    return named.join(measures, "recommender", "left").join(seen, "recommender", "left").select(
+        "recommender", F.coalesce("listeners", F.lit(0)).alias("listeners"), "precision_at_10", "recall_at_10", "mean_genres",
+        (F.col("_seen") / dim.agg(F.count("*")).scalar()).alias("coverage"))
+
+
 # --- nearest neighbours ------------------------------------------------------------------
 
 def similar_tracks(vectors: DataFrame, k: int = 10) -> DataFrame:

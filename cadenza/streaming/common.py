@@ -41,10 +41,3 @@ def run_available(query_builder, checkpoint: str, name: str):
     if query.exception():
         raise query.exception()
     return query
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state off the JVM heap (RocksDB), unless a provider is already chosen."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cadenza.functions.ordering import first_per_key
 from cadenza.operators import cleaning, ingest
 from cadenza.session import ensure_checkpoint_dir, join_path
+from cadenza.sources.buckets import BucketTable
 from cadenza.sources.landed import SCHEMAS
-from cadenza.streaming.common import EPOCH, read_epochs, read_landing, run_available, use_rocksdb_state, write_epoch
+from cadenza.streaming.common import EPOCH, read_epochs, read_landing, run_available, write_epoch
 
 LATE_AFTER_SECONDS = 86400
 
@@ -73,44 +74,32 @@ _SILVER = {
 }
 
 
-def _earliest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Streaming keyed state: the row with the smallest (file_path, pos) per key."""
-    payload = [c for c in columns if c != key]
-    best = F.min(F.struct("file_path", "pos", *payload)).alias("b")
-    return rows.groupBy(key).agg(best).select(key, "b.file_path", "b.pos", *[f"b.{c}" for c in payload])
-
-
 def silver_incremental(spark: SparkSession, landing: dict[str, str], state: str,
                        files_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Keep the three silver tables current as landed files arrive.
 
-    Each record type is cleaned row by row, then reduced to the earliest valid
-    record per id by a streaming aggregation whose state lives in the state
-    store.  Because the state keeps a minimum, the result does not depend on
-    the order in which files arrive within or across triggers.  Each trigger
-    upserts the ids it changed by appending them under its epoch; the current
-    table is the earliest record per id over all epochs.
+    Each trigger cleans its rows and upserts the earliest valid record per id into
+    the stored table, of which only the buckets with changed ids are rewritten.
+    Because the earliest record wins, the result does not depend on the order in
+    which files arrive, and a trigger that is repeated changes nothing.
     """
     ensure_checkpoint_dir(spark)
-    use_rocksdb_state(spark)
     out = {}
-    for table, (source, key, valid, project, columns) in _SILVER.items():
+    for name, (source, key, valid, project, columns) in _SILVER.items():
         if source not in landing:
             continue
-        stream = read_landing(spark, landing[source], SCHEMAS[source], files_per_trigger)
-        rows = project(valid(stream), "file_path", "pos")
-        reduced = _earliest_per_key(rows, key, columns)
-        sink = join_path(state, table)
-        writer = reduced.writeStream.outputMode("update").foreachBatch(
-            lambda df, e, path=sink: write_epoch(df, e, path))
-        run_available(writer, join_path(state, "checkpoints"), table)
-        out[table] = current_silver(spark, sink, key, columns)
-    return out
+        table = BucketTable(spark, join_path(state, name), key, ["file_path", "pos"])
 
+        def upsert(rows: DataFrame, epoch_id: int, table=table, valid=valid, project=project) -> None:
+            table.update(project(valid(rows), "file_path", "pos"))
 
-def current_silver(spark: SparkSession, sink: str, key: str, columns: list[str]) -> DataFrame:
-    rows = spark.read.parquet(sink)
-    return first_per_key(rows, [key], ["file_path", "pos"]).select(*columns)
+        stream = read_landing(spark, landing[source], SCHEMAS[source], files_per_trigger)
+        run_available(stream.writeStream.foreachBatch(upsert), join_path(state, "checkpoints"), name)
+        rows = table.read()
+        if rows is None:
+            rows = project(valid(spark.createDataFrame([], SCHEMAS[source])))
+        out[name] = rows.select(*columns)
+    return out
 
 
 # --- incremental ingest ---------------------------------------------------------------------

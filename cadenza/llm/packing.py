@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ SHARD_PIECES = 8192
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Runs of white space (what ``\s`` matches in SPLIT) too long for the search to step back over.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
@@ -38,6 +41,17 @@ def _encoding(ranks_file: str) -> tiktoken.Encoding:
     return _encodings[ranks_file]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text of any kind.
+
+    Before a word, the last blank of a run goes with what follows and the others are one
+    piece. A text is cut there at long runs, which leaves its ids as they are.
+    """
+    cuts = [run.end() - 1 for run in LONG_BLANKS.finditer(text) if run.end() < len(text)]
+    parts = [encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    return np.concatenate(parts)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Token ids of every whole text, cut into full windows and a rest.
 
@@ -55,7 +69,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id:
             for a, b in row_slices(text_bytes(texts)[1]):
                 rows = []
                 for name, text in zip(names.slice(a, b - a).to_pylist(), texts.slice(a, b - a).to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(encoding, text or ""), end_id).astype("<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start : start + window]
                         short = piece.astype("<u2") if piece.max() < 1 << 16 else piece

@@ -135,8 +135,10 @@ def fit_grades(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Grad
 def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
     """The documents with expected_grade (0 toxic to 2 good) and p_good, the probability of the top grade.
 
-    A null or empty text has no feature and gets what the thresholds alone give.
+    A null or empty text has no feature and gets what the thresholds alone give. Columns
+    of the documents that have one of these two names are replaced.
     """
+    docs = docs.drop("expected_grade", "p_good")
     shared, text_at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +152,9 @@ def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, min_tail: float = MIN_TAIL) -> DataFrame:
-    """The documents, all columns, whose probability of the top grade reaches ``min_tail``."""
-    return graded(docs, fit_grades(docs, labels)).where(F.col("p_good") >= min_tail).select(*[f"`{c}`" for c in docs.columns])
+    """The documents, all columns as they are, whose probability of the top grade reaches ``min_tail``."""
+    rows = docs.select("text", F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+    return graded(rows, fit_grades(docs, labels)).where(F.col("p_good") >= min_tail).select("row.*")
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:

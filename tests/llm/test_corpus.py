@@ -150,6 +150,9 @@ def test_grades_hold_on_unseen_documents(spark):
     kept = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
     assert np.mean([(i in kept) == (grades[i] == 2) for i in range(1800, 2100)]) > 0.95
     assert quality.good_documents(docs, labels.limit(0)).count() == docs.count()
+    named = docs.withColumn("p_good", docs.doc_id).withColumn("row", docs.doc_id)
+    same = quality.good_documents(named, labels)
+    assert same.columns == named.columns and {r.p_good for r in same.collect()} == kept
 
 
 def test_language_of_unseen_texts(spark):

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.genres import FALLBACK_SEED_GENRES
-from cadenza.operators import cleaning, collab, features, gold, ingest, lineage, reports, similarity
+from cadenza.operators import cleaning, collab, features, gold, ingest, lineage, reports, similarity, taste
 from cadenza.operators import recommend as rec
-from cadenza.plans import checks, data_tests, serving
+from cadenza.operators.explain import explain
+from cadenza.plans import checks, data_tests, history, serving
 from cadenza.plans import model as model_plan
 from cadenza.plans.catalog import Catalog
 from cadenza.plans.ingest import grow_manifest, run_backfill, run_ingest
 from cadenza.plans.layers import run_gold, run_silver
-from cadenza.plans.listening import recommend_unheard, train_on_listening
+from cadenza.plans.listening import recommend_cold, recommend_unheard, train_on_listening
 from cadenza.plans.refresh import refresh_catalog
 from cadenza.session import ensure_checkpoint_dir, join_path, scratch_dir, warehouse_dir
 from cadenza.sources import bronze
@@ -302,6 +303,21 @@ def listening_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_unheard(heard, store, train_on_listening(heard, store))
 
 
+def cold_start_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten tracks for each listener that are in nobody's top list yet."""
+    cat = Catalog(spark, tables_dir)
+    return recommend_cold(_heard(cat), _content_vectors(cat))
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reasons for every hybrid recommendation: a similar liked track, a liked artist, a taste."""
+    cat = Catalog(spark, tables_dir)
+    scored = serving.score_requests(_fit(cat), cat.landed.rec_requests)
+    matrix = _feature_matrix(cat).checkpoint()
+    return explain(scored.recommendations.checkpoint(), scored.prepared, cat.dim_tracks, features.content_vectors(matrix),
+                   collab.taste_vectors(cat.landed.taste_weights), matrix)
+
+
 RECOMMENDERS = ["popularity", "taste", "listening"]
 
 
@@ -387,6 +403,18 @@ def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.file_lineage(Landed(spark, tables_dir))
 
 
+def listening_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre's monthly share of listeners' current favourites, and its change."""
+    cat = Catalog(spark, tables_dir)
+    return taste.listening_trends(cat.landed.track_records, cat.dim_tracks)
+
+
+def related_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten artists that share each artist's listeners most."""
+    cat = Catalog(spark, tables_dir)
+    return taste.related_artists(cat.landed.artist_records, cat.dim_artists)
+
+
 def artist_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows of the followed artists."""
     cat = Catalog(spark, tables_dir)
@@ -538,6 +566,30 @@ def gold_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status
 
 
+def track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each track's name and popularity, with newly landed files added to the stored history."""
+    store = PassStore(spark, join_path(warehouse_dir(spark), "track_history"))
+    history.add_to_history(Landed(spark, tables_dir).track_records, store)
+    return history.read_history(store)
+
+
+def date_backfill(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Silver tracks by day after cleaning a range of days again.
+
+    Without a range, every day is cleaned once, and then the last seven days that have tracks again.
+    """
+    landed = Landed(spark, tables_dir)
+    store = PassStore(spark, join_path(warehouse_dir(spark), "silver_by_day"))
+    if first and last:
+        ranges = [(first, last)]
+    else:
+        days, track_days = history.days_with_records(landed), history.days_with_records(landed, ["tracks"])
+        ranges = [(days[0], days[-1]), (track_days[-7:][0], track_days[-1])]
+    for start, end in ranges:
+        history.rebuild_days(landed, store, start, end)
+    return history.read_days(store, "tracks")
+
+
 def approx_similar_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten nearest tracks per track (hashing), with exact cosines."""
     return similarity.approx_similar_tracks(_content_vectors(Catalog(spark, tables_dir)))

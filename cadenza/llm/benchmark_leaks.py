@@ -1,9 +1,11 @@
 """Finds passages of benchmark items in documents, and drops documents that hold any.
 
-What counts is the share of an item's five-word shingles, weighted by their
-letters, that a passage holds. Of each item, shingles that weigh more than a
-passage may lack are indexed, the rarest first; so every passage that is similar
-enough holds an indexed one, wherever the item was cut or edited.
+Windows of words slide over documents and are compared with parts of the items by
+SimHash: each bit of a fingerprint is the one that most of the window's words have.
+Fingerprints within ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks, which index
+the parts. What the index finds is decided by the share of the item's five-word
+shingles, weighted by their letters, that the passage holds. Parts are so short that a passage
+of enough similarity holds one of them unchanged, wherever the item was cut or edited.
 """
 
 from __future__ import annotations
@@ -21,8 +23,12 @@ from cadenza.llm.words import SLICE, TERMS, hash_words, row_slices, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Bits of a shingle's hash that tell most shingles without an item apart from the others.
-TABLE_BITS = 24
+#: Words of a window. Parts of an item start three words apart, so that each has three shingles of its own.
+PART_WORDS = 7
+#: Fingerprints of four 16-bit blocks, of which three differing bits leave one alone.
+RADIUS = 3
+#: Windows looked up at once.
+SPAN = 1 << 15
 #: Characters of benchmark text that a task holds at once; more items take another pass over the documents.
 PASS_CHARACTERS = 1 << 24
 
@@ -38,8 +44,45 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def _most(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Every bit as at least two of three numbers have it."""
+    return (a & b) | (c & (a ^ b))
+
+
+def _fingerprints(words: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of every window of ``size`` words, seven at most; fewer are filled up with ones and zeros in turn."""
+    n = max(0, len(words) - size + 1)
+    fill = [np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(0)] * 3
+    a, b, c, d, e, f, g = [words[k : k + n] for k in range(size)] + fill[: PART_WORDS - size]
+    # Counts the ones of all 64 bits side by side: four or more of seven set the highest digit.
+    return _most(_most(a, b, c), _most(d, e, f), _most(a ^ b ^ c, d ^ e ^ f, g))
+
+
+class Parts:
+    """Fingerprints of items' parts of one size, found by any of their blocks."""
+
+    def __init__(self, prints: np.ndarray, owners: np.ndarray):
+        self.prints, self.owners, self.blocks = prints, owners, []
+        for block in prints.view(np.uint16).reshape(-1, RADIUS + 1).T:
+            self.blocks.append((np.argsort(block, kind="stable"), np.searchsorted(np.sort(block), np.arange((1 << 16) + 1))))
+
+    def near(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every window within the radius of a part, with the item of that part."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for first in range(0, len(windows), SPAN):
+            some = windows[first : first + SPAN]
+            for (order, starts), block in zip(self.blocks, some.view(np.uint16).reshape(-1, RADIUS + 1).T):
+                low, n = starts[block], starts[block.astype(np.int64) + 1] - starts[block]
+                at = np.repeat(np.arange(len(some)), n)
+                part = order[np.arange(len(at)) - np.repeat(np.cumsum(n) - n - low, n)]
+                close = np.bitwise_count(some[at] ^ self.prints[part]) <= RADIUS
+                found.append((first + at[close], self.owners[part[close]]))
+        at, items = (np.concatenate(column) for column in zip(*found))
+        return at, items
+
+
 class Items:
-    """Benchmark items with an index of some of their shingles, by shingle length."""
+    """Benchmark items with an index of their parts, by shingle length and part size."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, groups = [], defaultdict(list)
@@ -50,42 +93,26 @@ class Items:
                 continue
             letters = np.add.reduceat((TERMS[data] > 0).astype(float), starts)
             length = min(SHINGLE_WORDS, len(words))
+            placed = np.convolve(letters, np.ones(length), "valid")
             shingles, first, which = np.unique(_shingles(words, length), return_index=True, return_inverse=True)
-            weights = np.bincount(which, np.convolve(letters, np.ones(length), "valid"))
-            groups[length].append(len(self.items))
-            self.items.append((item_id, len(words), shingles, weights, first))
+            size, chosen = _parts(placed, length)
+            groups[length, size].append((_fingerprints(words, size)[chosen], len(self.items)))
+            self.items.append((item_id, len(words), shingles, np.bincount(which, placed), first))
         self.longest = np.array([_longest(size) for _, size, *_ in self.items])
-        self.index = {length: self._indexed(members) for length, members in groups.items()}
-
-    def _indexed(self, members: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Indexed shingles in order, the item of each, and which hash prefixes occur."""
-        known, held = np.unique(np.concatenate([self.items[m][2] for m in members]), return_counts=True)
-        keys = []
-        for m in members:
-            _, _, shingles, weights, _ = self.items[m]
-            rarest = np.argsort(held[np.searchsorted(known, shingles)], kind="stable")
-            enough = np.cumsum(weights[rarest]) > (1 - SIMILARITY + 1e-9) * weights.sum()
-            keys.append(shingles[rarest[: int(np.argmax(enough)) + 1]])
-        owners, keys = np.repeat(members, [len(k) for k in keys]), np.concatenate(keys)
-        order, seen = np.argsort(keys, kind="stable"), np.zeros(1 << TABLE_BITS, bool)
-        seen[keys >> np.uint64(64 - TABLE_BITS)] = True
-        return keys[order], owners[order], seen
+        self.index = {key: Parts(np.concatenate([prints for prints, _ in parts]), np.repeat([item for _, item in parts], [len(prints) for prints, _ in parts]))
+                      for key, parts in groups.items()}
 
     def find(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """(row, position of the item) -> (similarity, first word of the passage)."""
         found: dict[tuple[int, int], tuple[float, int]] = {}
-        for length, (keys, owners, seen) in self.index.items():
+        for (length, size), parts in self.index.items():
             shingles = _shingles(words, length)
-            at = np.flatnonzero(seen[shingles >> np.uint64(64 - TABLE_BITS)])
+            at, items = parts.near(_fingerprints(words, size))
             rows = np.searchsorted(bounds, at, "right") - 1
-            inside = at + length <= bounds[rows + 1]
-            at, rows = at[inside], rows[inside]
-            low = np.searchsorted(keys, shingles[at])
-            n = np.searchsorted(keys, shingles[at], "right") - low
-            if not n.sum():
+            inside = at + size <= bounds[rows + 1]
+            at, rows, items = at[inside], rows[inside], items[inside]
+            if not len(at):
                 continue
-            items = owners[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)]
-            at, rows = np.repeat(at, n), np.repeat(rows, n)
             order = np.lexsort((at, items))
             at, rows, items = at[order], rows[order], items[order]
             most = self.longest[items]
@@ -116,6 +143,20 @@ class Items:
         return float(held[best] / weights.sum()), int(at[best] - first[which[best]])
 
 
+def _parts(weights: np.ndarray, length: int) -> tuple[int, np.ndarray]:
+    """Size of an item's parts and where they start, given the weights of its shingles in order.
+
+    A passage that changes every part lacks a shingle of each. If that may leave it
+    similar enough, as in some short items, every shingle is a part.
+    """
+    own = PART_WORDS - length + 1
+    whole = len(weights) // own
+    least = weights[: whole * own].reshape(whole, own).min(axis=1).sum() if length == SHINGLE_WORDS else 0
+    if least > (1 - SIMILARITY + 1e-9) * weights.sum():
+        return PART_WORDS, np.arange(whole) * own
+    return length, np.arange(len(weights))
+
+
 def _longest(words: int) -> int:
     """Words that a passage of an item may span, since words can be put in between."""
     return words + max(2 * SHINGLE_WORDS, words // 4)

@@ -19,6 +19,8 @@ GRAMS = 1 << 16
 ORDERS = (1, 2, 3)
 #: At most about this many labelled texts train the weights; the n-gram statistics use all of them.
 SAMPLE = 4000
+#: Each language has about this many of them, or all it has, however rare it is.
+LEAST = 50
 #: Characters that are spread out to n-grams at once.
 SPAN = 1 << 20
 EPOCHS, ALPHA, BETA, L1, L2 = 3, 0.5, 1.0, 0.02, 0.05
@@ -106,14 +108,18 @@ def _ftrl(rows: list, truth: np.ndarray, idf: np.ndarray, classes: int) -> tuple
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learns from texts whose lang is known.
 
-    All of them give the document frequencies; a share of about ``sample``, by a
-    hash of the text, trains the weights, a fifth of it only the temperature.
-    Copies of a text count once there, so that the share stays as small as that.
+    All of them give the document frequencies; about ``sample`` of them, by a
+    hash of the text, train the weights, a fifth of these only the temperature.
+    Languages have their share of the sample, but at least ``LEAST`` texts if there are as many,
+    so each is learned. Copies of a text count once there, and the sample stays as small as that.
     """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     seen, texts = document_frequencies(docs)
     idf = np.log((1 + texts) / (1 + seen))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(1, texts))) < sample).distinct()
+    sizes = {r.lang: r.texts for r in docs.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
+    shares = [(lang, max(1, n), max(LEAST, sample * n // max(1, sum(sizes.values())))) for lang, n in sizes.items()]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, texts long, share long")
+    chosen = docs.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < F.col("share")).select("text", "lang").distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +140,8 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     truth = np.array([languages.index(x) for x in rows["lang"].to_pylist()])
     points = [(np.frombuffer(a.as_py(), "<i4").astype(np.int64), np.frombuffer(s.as_py(), "<f4").astype(float))
               for a, s in zip(rows["at"], rows["share"])]
-    apart = np.arange(len(points)) % 5 == 4
+    # Counted within each language, so that none is left to the temperature alone.
+    apart = (np.arange(len(points)) - np.searchsorted(truth, truth)) % 5 == 4
     weights, bias = _ftrl([p for p, out in zip(points, apart) if not out], truth[~apart], idf, len(languages))
     temperature = 1.0
     if apart.any():

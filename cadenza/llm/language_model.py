@@ -172,8 +172,9 @@ def log_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, base_score (log10 probability under add-one word frequencies)
     and score (log10 probability under the neural model). A null text is empty and
     has one token. Without any training text all scores come from smoothing alone.
+    Input columns named like these results are replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     ensure_checkpoint_dir(spark)
     counts = word_counts(training).checkpoint()
     sizes = {r.scale: r.words for r in counts.groupBy(F.floor(F.log2("n")).alias("scale")).agg(F.count("*").alias("words")).collect()}

@@ -205,9 +205,10 @@ class LineIndex:
         Texts split at newlines only. A null or empty text is one empty line, and
         empty lines always stay. Other columns pass unchanged. A filter can take
         another line for a frequent one; such lines are looked up among the exact
-        counts beforehand (about one in a billion) and stay.
+        counts beforehand (about one in a billion) and stay. Input columns named n_lines
+        or n_dropped are replaced.
         """
-        spark = docs.sparkSession
+        spark, docs = docs.sparkSession, docs.drop("n_lines", "n_dropped")
         spans = (F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
                  F.lit(0).cast("long").alias("n_dropped"))
         out = docs.select("*", *spans)

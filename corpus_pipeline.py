@@ -16,22 +16,27 @@ from cadenza.session import scratch_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leaves out documents that are graded as poor or toxic."""
     return quality.good_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one document of each text."""
     return exact_duplicates.drop_duplicates(docs)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one document of each group of near-copies."""
     return near_duplicates.one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leaves out documents that hold passages of benchmark items."""
     return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Packs the tokens of all documents into training sequences, with their ids."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS), with_ids=True)
 
 

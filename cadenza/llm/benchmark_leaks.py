@@ -131,6 +131,8 @@ class Items:
         _, _, own, weights, first = self.items[item]
         which = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
         at = np.flatnonzero(own[which] == shingles)
+        if not len(at):  # the same words in another order have the same fingerprint
+            return 0.0, 0
         which = which[at]
         order = np.argsort(which, kind="stable")
         before = np.full(len(at), -1)

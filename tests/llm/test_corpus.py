@@ -135,6 +135,13 @@ def test_cut_and_edited_passages_are_found(spark):
     assert all(r.start_word == r.doc_id % 8 for r in found if r.doc_id % 8 in (0, 4, 5))
 
 
+def test_same_words_in_another_order_are_no_leak(spark):
+    words = "zebra quagga okapi tapir gnu eland kudu".split()
+    item = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(reversed(words)))])
+    assert [(r.doc_id, r.similarity) for r in benchmark_leaks.benchmark_leaks(docs, item).collect()] == [(1, 1.0)]
+
+
 def test_grades_hold_on_unseen_documents(spark):
     rng = random.Random(2)
     plain = [f"w{i}" for i in range(300)]

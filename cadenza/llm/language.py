@@ -119,7 +119,8 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     sizes = {r.lang: r.texts for r in docs.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
     shares = [(lang, max(1, n), max(LEAST, sample * n // max(1, sum(sizes.values())))) for lang, n in sizes.items()]
     shares = docs.sparkSession.createDataFrame(shares, "lang string, texts long, share long")
-    chosen = docs.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < F.col("share")).select("text", "lang").distinct()
+    # One row per language, each of which has a column of weights in the driver anyway.
+    chosen = docs.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < F.col("share")).select("text", "lang").distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,9 +1,9 @@
-"""Finds personal data, and the terms near it that would still give it away.
+"""Finds personal data, and the terms that would still give it away.
 
 Addresses and numbers are found by pattern. Then the corpus tells which terms
-disclose them: a term does if the documents that hold it next to a protected value
-are a large share of all that hold it. Such terms are hidden as well, since
-blanking the value alone would leave them pointing at it.
+disclose them: a term does if knowing it leaves little doubt about a value that
+stands in the same texts. Such terms are hidden wherever they occur, also in texts
+without the value, since blanking the value alone would leave them pointing at it.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 #: Any text with personal data matches this.
 POSSIBLE = r"@|\+[0-9]|[0-9]\.[0-9]++\.[0-9]++\.[0-9]|[0-9](?:[\x20-]?[0-9]){12}"
-TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
-#: Characters on either side of a value in which terms count as next to it.
-NEARBY = 80
-#: Documents that must hold term and value together, and the share of the value's information that the term may give.
-MIN_TOGETHER, MAX_DISCLOSURE = 3, 0.6
+#: A run of at least two letters.
+TERM = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]++(?!\p{N})"
+#: Different texts that must hold term and value together, and the share of the value's information that the term may give.
+MIN_TOGETHER, MAX_DISCLOSURE = 3, 0.9
+#: Longest list of terms that every task holds; a longer one is joined by a shuffle.
+SHORT_LIST = 1 << 17
 
 
 def _valid(kind: Column, match: Column) -> Column:
@@ -40,16 +41,14 @@ def _valid(kind: Column, match: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
 
 
-def _found(rows: DataFrame, keys: list[str], text: str, pattern: str) -> DataFrame:
-    """Every match of a pattern with the text between it and its neighbours: keys, pos, match, before, after."""
-    gaps = F.split(text, pattern, -1)
-    return (rows.select(*keys, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("_m"), gaps.alias("_g"))
+def _found(rows: DataFrame, pattern: Column) -> DataFrame:
+    """Every match of a pattern in the rows' texts: row, pos, match, and gap, the length of the text since the match before."""
+    return (rows.select("row", F.regexp_extract_all("text", pattern, F.lit(0)).alias("_m"),
+                        F.transform(F.split("text", pattern, -1), F.length).alias("_g"))
             .where(F.size("_m") > 0)
-            .select(*keys, F.posexplode(F.arrays_zip("_m", "_g", F.slice("_g", F.lit(2), F.size("_m")).alias("_n"))))
+            .select("row", F.posexplode(F.arrays_zip("_m", "_g")))
             .where("col._m IS NOT NULL")
-            .select(*keys, "pos", F.col("col._m").alias("match"), F.length("col._g").alias("gap"),
-                    F.right("col._g", F.lit(NEARBY)).alias("before"), F.left("col._n", F.lit(NEARBY)).alias("after"),
-                    F.length("col._n").alias("next_gap")))
+            .select("row", "pos", F.col("col._m").alias("match"), F.col("col._g").alias("gap")))
 
 
 def _placed(found: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,52 +58,63 @@ def _placed(found: DataFrame, keys: list[str]) -> DataFrame:
     return found.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
 
-def disclosing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Pairs (term, value) in which the term gives away too much of the value.
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text, without those that only stand inside its e-mail addresses."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))
 
-    The disclosure is the pointwise mutual information of both, as a share of the
-    value's own information; it is 1 if the term occurs only with the value.
+
+def _listed_only(words: DataFrame, terms: DataFrame) -> DataFrame:
+    return words.join(F.broadcast(terms) if terms.count() <= SHORT_LIST else terms, "term", "left_semi")
+
+
+def disclosing_terms(rows: DataFrame, base: DataFrame) -> DataFrame:
+    """Terms (lower case) that give away too much of some value in ``base`` (row, match).
+
+    The disclosure is the pointwise mutual information of term and value, counted over
+    whole texts, as a share of the value's own information; it is 1 if the term occurs
+    only with the value. Copies of one text do not make a term and a value a pair.
     """
-    held = F.countDistinct("row")
-    together = nearby.groupBy("term", "value").agg(held.alias("both")).where(F.col("both") >= MIN_TOGETHER).checkpoint()
-    values = nearby.groupBy("value").agg(held.alias("with_value"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("total"))
-    shared = F.log(F.col("both") * F.col("total") / (F.col("with_term") * F.col("with_value")))
-    return (together.join(terms, "term").join(values, "value").join(F.broadcast(total))
-            .where(shared > MAX_DISCLOSURE * F.log((F.col("total") + 1) / F.col("with_value"))).select("term", "value"))
+    first = (rows.where("possible").groupBy(F.md5("text").alias("print")).agg(F.min("row").alias("row"))
+             .select("row", F.lit(1).alias("first")))
+    held = base.select("row", F.lower("match").alias("value")).distinct().join(first, "row", "left").checkpoint()
+    values = (held.groupBy("value").agg(F.count("*").alias("with_value"), F.count("first").alias("texts"))
+              .where(F.col("texts") >= MIN_TOGETHER).drop("texts").checkpoint())
+    lower = F.explode(_terms(F.lower("text"))).alias("term")
+    together = (held.join(values.select("value"), "value").groupBy("row", "first").agg(F.collect_list("value").alias("values"))
+                .join(rows.select("row", "text"), "row").select("first", "values", lower)
+                .select("first", "term", F.explode("values").alias("value"))
+                .groupBy("term", "value").agg(F.count("*").alias("both"), F.count("first").alias("texts"))
+                .where(F.col("texts") >= MIN_TOGETHER).checkpoint())
+    counts = (_listed_only(rows.select(lower), together.select("term").distinct().checkpoint())
+              .groupBy("term").agg(F.count("*").alias("with_term")))
+    total = float(rows.count())
+    shared = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
+    return (together.join(counts, "term").join(values, "value")
+            .where(shared > MAX_DISCLOSURE * F.log((total + 1) / F.col("with_value"))).select("term").distinct())
 
 
 def personal_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that may hold personal data (row, doc_id, text), and all spans in them (row, kind, start, end).
+    """All documents (row, doc_id, text, possible), and all spans in them (row, kind, start, end).
 
-    Spans of one kind do not overlap; those of different kinds may.
+    Spans of one kind do not overlap; those of different kinds may. No term starts inside an e-mail address.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = (docs.select("doc_id", "text").where(F.col("text").rlike(POSSIBLE))
-            .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(POSSIBLE), F.lit(False)).alias("possible"),
+                       F.monotonically_increasing_id().alias("row")).checkpoint()
     found = None
     for kind, pattern in PATTERNS.items():
-        part = _found(rows, ["row"], "text", pattern).withColumn("kind", F.lit(kind))
+        part = _found(rows.where("possible"), F.lit(pattern)).withColumn("kind", F.lit(kind))
         found = part if found is None else found.unionByName(part)
     base = _placed(found, ["row", "kind"]).where(_valid(F.col("kind"), F.col("match"))).checkpoint()
 
-    value = F.lower("match").alias("value")
-    sides = base.select("row", value, F.explode(F.array(
-        F.struct(F.col("before").alias("text"), (F.col("start") - F.length("before")).alias("at"),
-                 (F.col("gap") > NEARBY).alias("cut_left"), F.lit(False).alias("cut_right")),
-        F.struct(F.col("after").alias("text"), F.col("end").alias("at"),
-                 F.lit(False).alias("cut_left"), (F.col("next_gap") > NEARBY).alias("cut_right")))).alias("side"))
-    keys = ["row", "value", "at", "cut_left", "cut_right", "width"]
-    sides = sides.select("row", "value", "side.*", F.length("side.text").alias("width"))
-    nearby = (_placed(_found(sides, keys, "text", TERM), keys)
-              .where("NOT (cut_left AND start = 0) AND NOT (cut_right AND end = width)")
-              .select("row", "value", F.lower("match").alias("term"), (F.col("at") + F.col("start")).alias("start"),
-                      (F.col("at") + F.col("end")).alias("end")).checkpoint())
-    terms = nearby.join(disclosing_terms(docs, nearby).checkpoint(), ["term", "value"]).select(
-        "row", F.lit("term").alias("kind"), "start", "end").distinct()
-    return rows, base.select("row", "kind", "start", "end").union(terms)
+    # Each text is searched for its own disclosing terms; addresses are matched too, to pass over the terms in them.
+    words = rows.select("row", F.explode(_terms(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    own = (_listed_only(words, disclosing_terms(rows, base).checkpoint())
+           .groupBy("row").agg(F.array_join(F.collect_list("word"), "|").alias("words")))
+    pattern = F.concat(F.lit(PATTERNS["email"] + r"|(?<![\p{L}\p{M}\p{N}])(?:"), "words", F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    terms = _placed(_found(rows.join(own, "row"), pattern), ["row"]).where("NOT contains(match, '@')")
+    return rows, base.select("row", "kind", "start", "end").union(terms.select("row", F.lit("term"), "start", "end"))
 
 
 def _listed(spans: Column) -> Column:
@@ -126,11 +136,8 @@ def span_report(docs: DataFrame) -> DataFrame:
     number = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
     lists = (spans.select("row", F.struct(number.alias("kind"), "start", "end").alias("span"))
              .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("found")))
-    held = rows.select("row", "doc_id").join(lists, "row", "left").select("doc_id", "found")
-    clean = docs.where(~F.coalesce(F.col("text").rlike(POSSIBLE), F.lit(False))).select(
-        "doc_id", F.lit(None).cast(held.schema["found"].dataType).alias("found"))
-    found = F.coalesce("found", F.array().cast(held.schema["found"].dataType))
-    return held.union(clean).select("doc_id", found.alias("found")).select(
+    found = F.coalesce("found", F.array().cast(lists.schema["found"].dataType))
+    return rows.select("row", "doc_id").join(lists, "row", "left").select("doc_id", found.alias("found")).select(
         "doc_id", *[_number(k + 1).alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
         F.sha2(_listed(F.filter("found", lambda s: s["kind"] < len(KINDS))), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
@@ -150,8 +157,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
     hidden = F.concat(F.array_join(F.transform("s", lambda s, i: F.concat(
         F.substring(F.col("text"), before(s, i).cast("int") + 1, (s["from"] - before(s, i)).cast("int")), label(s))), ""),
         F.substring(F.col("text"), F.element_at("s", -1)["end"].cast("int") + 1, F.length("text")))
-    held = rows.join(pieces, "row", "left").select("doc_id", F.coalesce(hidden, "text").alias("text"))
-    return held.union(docs.where(~F.coalesce(F.col("text").rlike(POSSIBLE), F.lit(False))).select("doc_id", "text"))
+    return rows.join(pieces, "row", "left").select("doc_id", F.coalesce(hidden, "text").alias("text"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

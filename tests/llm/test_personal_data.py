@@ -54,3 +54,28 @@ def test_terms_that_point_at_a_value_are_hidden(spark):
     hidden = {r.doc_id: r.text for r in personal_data.sanitised(docs).collect()}
     assert hidden[0] == "the captain [...] wrote [...] [email] today 0"
     assert hidden[10] == rows[5][1]
+
+
+def test_disclosing_terms_are_hidden_in_whole_texts_and_in_texts_without_the_value(spark):
+    # Names and addresses are made up for the test.
+    far = " and so on" * 40
+    rows = [(i, f"Dear Xu,{far} {i} write to office@xu-trade.example") for i in range(4)]
+    rows += [(4, "XU met Anna. Xu2 and Xulong did not."), (5, "office@xu-trade.example"), (6, None), (7, "")]
+    rows += [(10 + i, f"Dear Anna,{far} we write about number {i}") for i in range(40)]
+    # Copies of one text say nothing about its words.
+    rows += [(60 + i, "Only Quentin wrote to q@copy.example") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in personal_data.sanitised(docs).collect()}
+    assert hidden[0] == f"Dear [...],{far} 0 write to [email]"
+    assert hidden[4] == "[...] met Anna. Xu2 and Xulong did not."
+    assert (hidden[5], hidden[6], hidden[7]) == ("[email]", None, "")
+    assert hidden[10] == rows[8][1] and hidden[60] == "Only Quentin wrote to [email]"
+
+
+def test_a_long_list_of_terms_gives_the_same_spans(spark, monkeypatch):
+    rows = [(i, f"Zebulon wrote from z@ship.example {i}") for i in range(5)] + [(9 + i, f"rain wrote {i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    short = sorted(personal_data.span_report(docs).collect())
+    monkeypatch.setattr(personal_data, "SHORT_LIST", -1)
+    assert sorted(personal_data.span_report(docs).collect()) == short
+    assert sum(r.n_term for r in short) == 10  # Zebulon and from

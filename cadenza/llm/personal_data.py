@@ -28,8 +28,8 @@ POSSIBLE = r"@|\+[0-9]|[0-9]\.[0-9]++\.[0-9]++\.[0-9]|[0-9](?:[\x20-]?[0-9]){12}
 TERM = r"(?<![\p{L}\p{M}\p{N}])\p{L}[\p{L}\p{M}]++(?!\p{N})"
 #: Different texts that must hold term and value together, and the share of the value's information that the term may give.
 MIN_TOGETHER, MAX_DISCLOSURE = 3, 0.9
-#: Longest list of terms that every task holds; a longer one is joined by a shuffle.
-SHORT_LIST = 1 << 17
+#: Bytes of the longest list of terms or rows that every task holds; a longer one is joined by a shuffle.
+SHORT_LIST = 1 << 24
 
 
 def _valid(kind: Column, match: Column) -> Column:
@@ -64,12 +64,15 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)))
 
 
-def _listed_only(words: DataFrame, terms: DataFrame) -> DataFrame:
-    return words.join(F.broadcast(terms) if terms.count() <= SHORT_LIST else terms, "term", "left_semi")
+def _listed_only(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in the list."""
+    keys = listed.select(key).distinct().checkpoint()
+    size = keys.agg(F.coalesce(F.sum(F.octet_length(F.col(key).cast("string")) + 16), F.lit(0))).first()[0]
+    return rows.join(F.broadcast(keys) if size <= SHORT_LIST else keys, key, "left_semi")
 
 
 def disclosing_terms(rows: DataFrame, base: DataFrame) -> DataFrame:
-    """Terms (lower case) that give away too much of some value in ``base`` (row, match).
+    """Terms (lower case, some more than once) that give away too much of some value in ``base`` (row, match).
 
     The disclosure is the pointwise mutual information of term and value, counted over
     whole texts, as a share of the value's own information; it is 1 if the term occurs
@@ -81,17 +84,18 @@ def disclosing_terms(rows: DataFrame, base: DataFrame) -> DataFrame:
     values = (held.groupBy("value").agg(F.count("*").alias("with_value"), F.count("first").alias("texts"))
               .where(F.col("texts") >= MIN_TOGETHER).drop("texts").checkpoint())
     lower = F.explode(_terms(F.lower("text"))).alias("term")
-    together = (held.join(values.select("value"), "value").groupBy("row", "first").agg(F.collect_list("value").alias("values"))
-                .join(rows.select("row", "text"), "row").select("first", "values", lower)
+    own = (held.join(values.select("value"), "value").groupBy("row", "first")
+           .agg(F.collect_list("value").alias("values")).checkpoint())
+    together = (_listed_only(rows.where("possible").select("row", "text"), own, "row").join(own, "row").select("first", "values", lower)
                 .select("first", "term", F.explode("values").alias("value"))
                 .groupBy("term", "value").agg(F.count("*").alias("both"), F.count("first").alias("texts"))
                 .where(F.col("texts") >= MIN_TOGETHER).checkpoint())
-    counts = (_listed_only(rows.select(lower), together.select("term").distinct().checkpoint())
+    counts = (_listed_only(rows.select(lower), together, "term")
               .groupBy("term").agg(F.count("*").alias("with_term")))
     total = float(rows.count())
     shared = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
     return (together.join(counts, "term").join(values, "value")
-            .where(shared > MAX_DISCLOSURE * F.log((total + 1) / F.col("with_value"))).select("term").distinct())
+            .where(shared > MAX_DISCLOSURE * F.log((total + 1) / F.col("with_value"))).select("term"))
 
 
 def personal_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,10 +114,10 @@ def personal_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     # Each text is searched for its own disclosing terms; addresses are matched too, to pass over the terms in them.
     words = rows.select("row", F.explode(_terms(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
-    own = (_listed_only(words, disclosing_terms(rows, base).checkpoint())
-           .groupBy("row").agg(F.array_join(F.collect_list("word"), "|").alias("words")))
+    own = (_listed_only(words, disclosing_terms(rows, base), "term")
+           .groupBy("row").agg(F.array_join(F.collect_list("word"), "|").alias("words")).checkpoint())
     pattern = F.concat(F.lit(PATTERNS["email"] + r"|(?<![\p{L}\p{M}\p{N}])(?:"), "words", F.lit(r")(?![\p{L}\p{M}\p{N}])"))
-    terms = _placed(_found(rows.join(own, "row"), pattern), ["row"]).where("NOT contains(match, '@')")
+    terms = _placed(_found(_listed_only(rows, own, "row").join(own, "row"), pattern), ["row"]).where("NOT contains(match, '@')")
     return rows, base.select("row", "kind", "start", "end").union(terms.select("row", F.lit("term"), "start", "end"))
 
 

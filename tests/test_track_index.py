@@ -51,6 +51,15 @@ def test_most_blocks_are_never_scored(spark, monkeypatch, clustered):
     assert len(met) < 0.3 * len({row.home for row in met}) * index.parts.sum()
 
 
+def test_few_queries_share_one_copy_of_the_tracks(spark, monkeypatch, clustered):
+    monkeypatch.setattr(ti, "GROUP", 20)
+    index = ti.build_index(spark.createDataFrame(clustered, "track_id string, vector array<double>"), "vector")
+    queries = index.rows.selectExpr("track_id AS asked_id", "vector AS query", "10 AS k")
+    asked, _ = ti._deal(ti._settle(index, queries, ["asked_id"]).checkpoint(), ["asked_id"])
+    found = asked.selectExpr("count(distinct home) AS homes", "count(distinct crowd) AS crowds", "count(*) AS n").first()
+    assert found.homes > 10 and (found.crowds, found.n) == (1, len(clustered))
+
+
 def test_empty_index(spark):
     index = ti.build_index(spark.createDataFrame([], "track_id string, vector array<double>"), "vector")
     queries = spark.createDataFrame([(1, [1.0], 2)], "request_id long, query array<double>, k int")

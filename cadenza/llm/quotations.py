@@ -8,7 +8,7 @@ out of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cadenza.functions.ordering import ordered_offsets
@@ -17,9 +17,6 @@ from cadenza.session import ensure_checkpoint_dir
 #: Quote marks at the start of a line, with blanks between them.
 MARKS = r"^ *(?:> ?)*+"
 
-#: Messages that may compete for a reply because of one paragraph or line.
-HOLDERS = 64
-
 
 def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), " ", ""))
@@ -76,24 +73,56 @@ def _units(messages: DataFrame, quoted: bool) -> DataFrame:
             .select("message_id", "level", "part", "unit.whole", F.md5("unit.text").alias("key"), F.length("unit.text").alias("size")).distinct())
 
 
+def _alike(own: DataFrame, holders: DataFrame) -> DataFrame:
+    """The messages that may cover most of a quote whose rarest passage in them is ``key``: key, parent_id.
+
+    What such a message covers depends on the more frequent passages it holds besides. Of
+    those that hold the same ones, only the earliest can be the parent.
+    """
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("holders")).alias("order"), "key")))
+    keys = own.join(holders.select("key", "holders"), "key").groupBy("parent_id").agg(ranked.alias("keys"))
+    chain = F.aggregate("keys", F.array().cast("array<string>"), lambda done, k: F.concat(
+        done, F.array(F.md5(F.concat(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit("")), k["key"])))))
+    return (keys.select("parent_id", F.explode(F.arrays_zip(F.col("keys.key").alias("key"), chain.alias("held"))).alias("k"))
+            .groupBy("k.key", "k.held").agg(F.min("parent_id").alias("parent_id")).select("key", "parent_id"))
+
+
+def _covered(whole: Column, size: Column, over: WindowSpec | None = None) -> Column:
+    """Characters of one part of a quote that its given paragraphs or its given lines make up."""
+    sums = [F.sum(F.when(whole == kind, size).otherwise(0)) for kind in (True, False)]
+    return F.greatest(*[x.over(over) if over else x for x in sums])
+
+
 def _quoted_in_part(replies: DataFrame, messages: DataFrame) -> DataFrame:
     """Earlier messages that hold paragraphs or lines of a quote, with the characters they cover: message_id, level, weight, parent_id.
 
-    All holders of a paragraph or line are compared on the whole quote, or the
-    earliest if there are more than HOLDERS.
+    Those that cover most are among them. The earliest holders of each passage show how much
+    can be covered. Whoever covers as much must hold one of the rarer passages, since all
+    the frequent ones together are shorter.
     """
     quotes = _units(replies, True).checkpoint()
     own = (_units(messages, False).join(quotes.select("key").distinct(), "key", "left_semi")
            .select(F.col("message_id").alias("parent_id"), "key").distinct().checkpoint())
-    held = own.groupBy("key").agg(F.count("*").alias("_n"), F.min("parent_id").alias("parent_id"))
-    rare = own.join(held.where(F.col("_n") <= HOLDERS).select("key"), "key").select("key", "parent_id")
-    first = rare.union(held.where(F.col("_n") > HOLDERS).select("key", "parent_id"))
-    rivals = quotes.join(first, "key").where("parent_id < message_id").select("message_id", "level", "parent_id").distinct()
-    size = lambda whole: F.coalesce(F.sum(F.when(F.col("whole") == whole, F.col("size"))), F.lit(0))
-    return (rivals.join(quotes, ["message_id", "level"]).join(own, ["parent_id", "key"])
-            .groupBy("message_id", "level", "parent_id", "part").agg(F.greatest(size(True), size(False)).alias("size"))
-            .groupBy("message_id", "level", "parent_id").agg(F.sum("size").alias("weight"))
-            .select("message_id", "level", "weight", "parent_id"))
+    holders = own.groupBy("key").agg(F.count("*").alias("holders"), F.min("parent_id").alias("parent_id")).checkpoint()
+
+    def weighed(rivals: DataFrame) -> DataFrame:
+        return (rivals.where("parent_id < message_id").select("message_id", "level", "parent_id").distinct()
+                .join(quotes, ["message_id", "level"]).join(own, ["parent_id", "key"])
+                .groupBy("message_id", "level", "parent_id", "part").agg(_covered(F.col("whole"), F.col("size")).alias("size"))
+                .groupBy("message_id", "level", "parent_id").agg(F.sum("size").alias("weight"))
+                .select("message_id", "level", "weight", "parent_id"))
+
+    first = weighed(quotes.join(holders, "key")).checkpoint()
+    # What a message covers at most if it holds this passage and only more frequent ones besides.
+    order, quote = [F.col("holders").desc(), F.col("key")], Window.partitionBy("message_id", "level")
+    part = Window.partitionBy("message_id", "level", "part").orderBy(*order)
+    reach = (quotes.join(holders.select("key", "holders"), "key").withColumn("_all", _covered(F.col("whole"), F.col("size"), part))
+             .withColumn("_more", F.col("_all") - F.lag("_all", 1, 0).over(part))
+             .withColumn("reach", F.sum("_more").over(quote.orderBy(*order))).withColumn("place", F.dense_rank().over(quote.orderBy(*order))))
+    known = first.groupBy("message_id", "level").agg(F.max("weight").alias("_known"))
+    # A message with nothing but the most frequent passage comes after that one's earliest holder.
+    rarer = reach.join(known, ["message_id", "level"]).where("reach >= _known AND place > 1").select("message_id", "level", "key").distinct()
+    return first.union(weighed(rarer.join(_alike(own, holders), "key")))
 
 
 def _parents(parsed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -138,9 +167,7 @@ def reply_chains(messages: DataFrame) -> DataFrame:
     the earlier message whose text is the outermost quote and whose own quotes agree
     with the most levels below it; else the one that covers most of that quote by
     paragraphs and lines; else the same for the next deeper quote. Of equal ones the earliest counts. It is
-    null for a message without quotes or whose original is not there. A paragraph or
-    line that more than HOLDERS messages hold speaks for the others of them only if
-    something rarer in the quote does, too. A thread is
+    null for a message without quotes or whose original is not there. A thread is
     named by its smallest message_id and ordered by message_id. A null text is
     empty. Rows that repeat a message_id share parent and thread; a row without one
     is left out of all threads. Input columns named like the results are replaced.

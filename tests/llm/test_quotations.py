@@ -59,3 +59,24 @@ def test_parent_covers_most_of_the_quote(spark):
     rows = [(i, "\n\n".join(own)) for i, own in originals.items()]
     rows += [(i, "\n>\n".join(f"> {line}" for line in quote) + f"\nanswer {i}") for i, quote in quotes.items()]
     assert parents(spark, rows) == expected
+
+
+def test_parent_among_many_holders_of_the_same_lines(spark):
+    # Messages made up for the test.
+    rows = [(i, f"Thanks a lot for your help.\n\nnote {i}") for i in range(100)]
+    rows += [(i, f"See you on Monday.\n\nnote {i}") for i in range(100, 200)]
+    rows += [(i, f"Thanks a lot for your help.\n\nSee you on Monday.\n\nnote {i}") for i in range(200, 300)]
+    rows += [(300, "> Thanks a lot for your help.\n>\n> See you on Monday.\nFine."), (301, "> See you on Monday.\n> never sent\nWhen?")]
+    assert parents(spark, rows) == {300: 200, 301: 100}
+
+
+def test_parent_covers_most_of_quotes_made_of_frequent_lines(spark):
+    # Messages made up for the test; every line stands in far more than 64 of them.
+    rng = random.Random(5)
+    lines = [f"line {'x' * (7 * k % 10)}{k}" for k in range(10)]
+    originals = {i: rng.sample(lines, rng.randrange(1, 6)) for i in range(400)}
+    quotes = {i: rng.sample(lines, rng.randrange(2, 9)) for i in range(1000, 1060)}
+    covered = {reply: {i: sum(len(line) for line in quote if line in own) for i, own in originals.items()} for reply, quote in quotes.items()}
+    rows = [(i, "\n\n".join([*own, f"note {i}"])) for i, own in originals.items()]
+    rows += [(i, "\n>\n".join(f"> {line}" for line in quote) + f"\nanswer {i}") for i, quote in quotes.items()]
+    assert parents(spark, rows) == {reply: min(sizes, key=lambda i: (-sizes[i], i)) for reply, sizes in covered.items()}

@@ -1,10 +1,11 @@
 """Reports and approximate statistics against DuckDB or exact answers."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
-from cadenza.operators import reports
+from cadenza.operators import reports, similarity
 from tests.compare import assert_same
 
 CASES = [
@@ -156,3 +157,12 @@ def test_rec_coverage_by_genre_totals(spark, sf001):
     assert sum(r["recommended_share"] for r in rows) == pytest.approx(1.0)
     assert sum(r["catalog_share"] for r in rows) == pytest.approx(1.0)
     assert sum(r["recommended"] for r in rows) == jobs.recommend(spark, sf001).count()
+
+
+def test_approximate_search_moves_vectors_once_per_hash_table(spark, capsys):
+    rng = np.random.default_rng(3)
+    rows = [(f"t{i:03d}", [float(x) for x in rng.standard_normal(4)]) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "track_id string, vector array<double>")
+    similarity.approx_similar_tracks(vectors, k=3).explain("formatted")
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part and "vector#" in part and "sig#" in part]
+    assert len(moved) == 1

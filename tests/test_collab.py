@@ -160,6 +160,19 @@ def test_long_table_svd_near_optimal_for_full_rank(spark):
     assert got <= best * 1.01
 
 
+def test_long_table_svd_in_blocks_that_starts_anew(spark, monkeypatch):
+    """Many blocks of tracks and parts of listeners, and a basis that is cut back on the way."""
+    monkeypatch.setattr(collab, "BLOCK_ENTRIES", 900)
+    monkeypatch.setattr(collab, "PART_LISTENERS", 16)
+    monkeypatch.setattr(collab, "BASIS_BLOCKS", 4)
+    rng = np.random.default_rng(8)
+    u, v = np.linalg.qr(rng.normal(size=(40, 40)))[0], np.linalg.qr(rng.normal(size=(60, 40)))[0]
+    a = (u * 0.8 ** np.arange(40)) @ v.T
+    users, items, sigma = collab.truncated_svd(_long(spark, a), k=3, oversample=3)
+    assert np.allclose(sigma, 0.8 ** np.arange(3), rtol=1e-10)
+    assert np.abs(_rebuild(users, items, a.shape) - (u[:, :3] * sigma) @ v.T[:3]).max() < 1e-9
+
+
 def test_interrupted_save_leaves_the_stored_model_in_use(spark, tmp_path):
     def made(k):
         one = spark.createDataFrame([(k,)], "k int")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza import jobs
 from cadenza.operators import collab, features
@@ -173,6 +174,13 @@ def test_long_table_svd_in_blocks_that_starts_anew(spark, monkeypatch):
     assert np.abs(_rebuild(users, items, a.shape) - (u[:, :3] * sigma) @ v.T[:3]).max() < 1e-9
 
 
+def test_unit_vectors_work_out_each_length_once(spark):
+    from cadenza.operators.recommend import unit_vector
+    rows = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "v array<double>").select(unit_vector(F.col("v")).alias("u"))
+    assert [r.u for r in rows.collect()] == [[0.6, 0.8], [0.0, 0.0]]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
+
+
 def test_interrupted_save_leaves_the_stored_model_in_use(spark, tmp_path):
     def made(k):
         one = spark.createDataFrame([(k,)], "k int")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.ordering import rank_score, top_per_group
 from cadenza.operators.cleaning import CLEAN_ARTISTS_SQL
 from cadenza.operators.gold import DIM_TRACKS_SQL
+from cadenza.session import ensure_checkpoint_dir
 
 
 def listening_trends(track_records: DataFrame, dim: DataFrame) -> DataFrame:
@@ -50,23 +51,27 @@ def related_artists(artist_records: DataFrame, artists: DataFrame, min_shared: i
     Similarity is the cosine between two artists' sets of fans, that is, of listeners with the
     artist in a top list or among those they follow. Two artists need ``min_shared``
     common fans. Artists with fewer fans, and listeners of one artist, can't add anything and go
-    first; each pair is counted in one direction, partly before the shuffle.
+    first; each pair is counted in one direction, partly before the shuffle. Pairs are many, so
+    they go by numbers in the order of the artists' ids.
     """
+    ensure_checkpoint_dir(artist_records.sparkSession)
     fans = (artist_records.where(F.col("data_type").isin("user_top_artists", "followed_artists"))
             .select("user_id", F.col("id").alias("artist_id")).distinct()
             .join(artists.select("artist_id"), "artist_id", "left_semi"))
-    sizes = fans.groupBy("artist_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_shared)
-    known = fans.join(sizes, "artist_id")
-    one = known.select("user_id", "artist_id", "fans")
-    other = known.select("user_id", F.col("artist_id").alias("related_id"), F.col("fans").alias("_fans"))
-    pairs = (one.join(other, "user_id").where("artist_id < related_id").groupBy("artist_id", "related_id", "fans", "_fans")
+    sizes = fans.groupBy("artist_id").agg(F.count("*").cast("int").alias("fans")).where(F.col("fans") >= min_shared)
+    # Stored, since both artists of a pair must get their ids back from the same numbers.
+    ids = sizes.orderBy("artist_id").withColumn("artist", F.monotonically_increasing_id()).checkpoint()
+    one = fans.join(ids, "artist_id").select("user_id", "artist", "fans")
+    other = one.select("user_id", F.col("artist").alias("related"), F.col("fans").alias("_fans"))
+    pairs = (one.join(other, "user_id").where("artist < related").groupBy("artist", "related", "fans", "_fans")
              .agg(F.count("*").alias("shared_fans")).where(F.col("shared_fans") >= min_shared)
-             .withColumn("similarity", F.col("shared_fans") / F.sqrt(F.col("fans") * F.col("_fans"))))
-    ways = F.explode(F.array(F.struct("artist_id", "related_id"),
-                             F.struct(F.col("related_id").alias("artist_id"), F.col("artist_id").alias("related_id"))))
+             .withColumn("similarity", F.col("shared_fans") / F.sqrt(F.col("fans").cast("long") * F.col("_fans"))))
+    ways = F.explode(F.array(F.struct("artist", "related"), F.struct(F.col("related").alias("artist"), F.col("artist").alias("related"))))
     both = pairs.select(ways.alias("way"), "shared_fans", "similarity").select("way.*", "shared_fans", "similarity")
-    order = [rank_score(F.col("similarity")).desc(), F.col("shared_fans").desc(), F.col("related_id")]
-    return top_per_group(both, ["artist_id"], order, n).select("artist_id", "rank", "related_id", "shared_fans", "similarity")
+    order = [rank_score(F.col("similarity")).desc(), F.col("shared_fans").desc(), F.col("related")]
+    names = ids.select(F.col("artist").alias("related"), F.col("artist_id").alias("related_id"))
+    return (top_per_group(both, ["artist"], order, n).join(ids.select("artist", "artist_id"), "artist").join(names, "related")
+            .select("artist_id", "rank", "related_id", "shared_fans", "similarity"))
 
 
 RELATED_ARTISTS_SQL = f"""

@@ -65,3 +65,13 @@ def test_explanations(spark, sf001):
         taste_of = weights.get(requests[r.request_id].user_id, {})
         top = min(((-round(taste_of.get(f, 0.0) * x, 9), f) for f, x in zip(FEATURE_NAMES, values[r.track_id])))
         assert r.taste_feature == (top[1] if top[0] < 0 else None)
+
+
+def test_pairs_of_artists_are_counted_by_number(spark):
+    fans = [(f"u{u}", f"artist-{a}", "followed_artists") for u in range(3) for a in range(4)]
+    artists = spark.createDataFrame([(f"artist-{a}",) for a in range(4)], "artist_id string")
+    found = taste.related_artists(spark.createDataFrame(fans, "user_id string, id string, data_type string"), artists)
+    assert sorted((r.artist_id, r.rank, r.related_id) for r in found.collect())[:3] == [
+        ("artist-0", 1, "artist-1"), ("artist-0", 2, "artist-2"), ("artist-0", 3, "artist-3")]
+    counted = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "AS shared_fans" in line]
+    assert counted and "artist_id" not in counted[0]

@@ -32,6 +32,10 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     assert "seed_genre" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_content_vectors_do_not_clean_the_landed_tables_again(spark, sf001):
+    assert "FileScan" not in _plan(jobs.content_vectors(spark, sf001))
+
+
 def test_first_record_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.clean_tracks(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan

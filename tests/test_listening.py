@@ -7,7 +7,7 @@ import pytest
 
 from cadenza import jobs
 from cadenza.operators import collab, gold, recommend
-from cadenza.plans.listening import recommend_unheard, train_on_listening
+from cadenza.plans.listening import recommend_cold, recommend_unheard, train_on_listening
 from cadenza.sources.passes import PassStore
 
 
@@ -87,3 +87,18 @@ def test_compare_lists(spark):
     liked = spark.createDataFrame(likes, "user_id string, track_id string")
     found = {r.recommender: tuple(r)[1:] for r in recommend.compare_lists(rows, liked, dim, ["a", "b", "c"]).collect()}
     assert found == {"a": (2, 0.05, 0.25, 1.0, 0.5), "b": (2, 0.05, 0.5, 1.5, 0.5), "c": (0, None, None, None, None)}
+
+
+def test_cold_tracks_need_the_listening_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    heard = spark.createDataFrame([("u1", "t1"), ("u1", "t1"), ("u2", "t2"), ("u2", "t9")], "user_id string, track_id string")
+    vectors = spark.createDataFrame([(f"t{i}", [float(i == j) + 0.1 * (i == j + 4) for j in range(22)]) for i in range(1, 7)], "track_id string, vector array<double>")
+    found = recommend_cold(heard.mapInPandas(counted, heard.schema), vectors, n=1).collect()
+    assert {(r.user_id, r.rank, r.track_id) for r in found} == {("u1", 1, "t5"), ("u2", 1, "t6")}
+    assert read.value == 4

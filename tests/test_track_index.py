@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.operators import track_index as ti
 
@@ -60,6 +61,16 @@ def test_few_queries_share_one_copy_of_the_tracks(spark, monkeypatch, clustered)
     assert found.homes > 10 and (found.crowds, found.n) == (1, len(clustered))
 
 
+def test_only_few_tracks_compete_for_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(ti, "SAMPLE", 200)
+    tracks = spark.range(20000).selectExpr("concat('t', id) AS track_id")
+    assert 200 <= ti._low_hashed(tracks, 20000).count() < 800
+    plain = tracks.orderBy(F.xxhash64("track_id"), "track_id").limit(200).collect()
+    assert ti._first_hashed(tracks, 20000).collect() == plain
+    alike = spark.range(20000).selectExpr("'t1' AS track_id")
+    assert ti._first_hashed(alike, 20000).count() == 200
+
+
 def test_empty_index(spark):
     index = ti.build_index(spark.createDataFrame([], "track_id string, vector array<double>"), "vector")
     queries = spark.createDataFrame([(1, [1.0], 2)], "request_id long, query array<double>, k int")
